@@ -31,7 +31,11 @@ def day_text(text: Column) -> Column:
 
 def make_date_or_null(year: Column, month: Column, day: Column) -> Column:
     """The calendar date of three ints, or NULL if any is NULL or no such
-    date exists (month 13, 30 February).  Never raises, ANSI mode or not."""
+    date exists (month 13, 30 February).  Never raises, ANSI mode or not.
+
+    Each part is referenced once, which keeps the expression small when the
+    optimizer inlines it into filters pushed below the projection.
+    """
     return F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0),
                                     F.lit(0)).cast("date")
 
@@ -42,17 +46,15 @@ def month_start_of(year: Column, month: Column) -> Column:
 
 
 def repair_dates(df: DataFrame, text_col: str = "event_text") -> DataFrame:
-    """Add ``year``, ``month`` (ints), ``event_date`` and ``month_start``
-    (dates) read from ``text_col``.  Drops no row."""
+    """Add ``year``, ``month``, ``day`` (ints), ``event_date`` and
+    ``month_start`` (dates) read from ``text_col``.  Drops no row."""
     text = F.col(text_col)
-    year, month = int_or_null(year_text(text)), int_or_null(month_text(text))
-    day = int_or_null(day_text(text))
-    return df.withColumns({
-        "year": year,
-        "month": month,
-        "event_date": make_date_or_null(year, month, day),
-        "month_start": month_start_of(year, month),
-    })
+    parts = df.withColumns({"year": int_or_null(year_text(text)),
+                            "month": int_or_null(month_text(text)),
+                            "day": int_or_null(day_text(text))})
+    y, m, d = F.col("year"), F.col("month"), F.col("day")
+    return parts.withColumns({"event_date": make_date_or_null(y, m, d),
+                              "month_start": month_start_of(y, m)})
 
 
 def period_label(month_start: Column) -> Column:

@@ -30,6 +30,18 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def _paired(value: str, other: str) -> Column:
+    """``value`` on rows where ``other`` is present too (else NULL)."""
+    return F.when(F.col(other).isNotNull(), F.col(value))
+
+
+def is_constant(value: str, other: str) -> Column:
+    """Aggregate: true when ``value`` takes a single value over the pairs
+    with both present.  Exact, unlike a test of a centred sum against zero,
+    which floating-point rounding can leave a little above it."""
+    return F.min(_paired(value, other)) == F.max(_paired(value, other))
+
+
 def pearson_r(y: str, x: str) -> Column:
     """Aggregate: Pearson r over rows where both are present.
 
@@ -37,7 +49,7 @@ def pearson_r(y: str, x: str) -> Column:
     ``corr`` under ANSI mode) and never leaves [-1, 1].
     """
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return clamp(r, -1.0, 1.0)
+    return F.when(~(is_constant(y, x) | is_constant(x, y)), clamp(r, -1.0, 1.0))
 
 
 def fit_moments(y: str, x: str) -> list[Column]:
@@ -45,10 +57,11 @@ def fit_moments(y: str, x: str) -> list[Column]:
     return [F.regr_count(y, x).cast("long").alias("_n"),
             F.regr_avgx(y, x).alias("_mean_x"), F.regr_avgy(y, x).alias("_mean_y"),
             F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"),
-            F.regr_sxy(y, x).alias("_sxy")]
+            F.regr_sxy(y, x).alias("_sxy"),
+            is_constant(x, y).alias("_flat_x"), is_constant(y, x).alias("_flat_y")]
 
 
-MOMENT_COLUMNS = ["_n", "_mean_x", "_mean_y", "_sxx", "_syy", "_sxy"]
+MOMENT_COLUMNS = ["_n", "_mean_x", "_mean_y", "_sxx", "_syy", "_sxy", "_flat_x", "_flat_y"]
 
 
 def student_t_two_sided_p(r: Column, dof: Column) -> Column:
@@ -81,8 +94,8 @@ def fit_from_moments() -> dict[str, Column]:
     p 0.
     """
     n, sxx, syy, sxy = F.col("_n"), F.col("_sxx"), F.col("_syy"), F.col("_sxy")
-    no_fit = n.isNull() | (n < 2) | sxx.isNull() | (sxx == 0)
-    flat_y = syy == 0
+    no_fit = n.isNull() | (n < 2) | sxx.isNull() | F.col("_flat_x")
+    flat_y = F.col("_flat_y")
     slope = F.when(no_fit, None).when(flat_y, 0.0).otherwise(sxy / sxx)
     r = (F.when(no_fit, None).when(flat_y, 0.0)
          .otherwise(clamp(sxy / F.sqrt(sxx * syy), -1.0, 1.0)))

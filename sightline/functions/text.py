@@ -20,9 +20,22 @@ def number_or_null(text: Column) -> Column:
     return F.when(reads_as_number(text), F.trim(text).try_cast("double"))
 
 
+# A decimal number with a fraction part, the only numbers the integer cast
+# does not read itself.
+FRACTION_PATTERN = r"^\s*[+-]?(\d+\.\d*|\.\d+)\s*$"
+
+
 def int_or_null(text: Column) -> Column:
-    """The text's value as an int (fraction dropped), or NULL."""
-    return number_or_null(text).try_cast("int")
+    """The text's value as an int (fraction dropped), or NULL.
+
+    Whole numbers with optional sign and surrounding white space are read by
+    the integer cast directly, which needs no pattern match; the pattern is
+    only tried on text the cast rejects.  This keeps the expression cheap
+    even where the optimizer repeats it inside pushed-down filters.
+    """
+    return F.coalesce(text.try_cast("int"),
+                      F.when(text.rlike(FRACTION_PATTERN),
+                             F.trim(text).try_cast("double").try_cast("int")))
 
 
 def label_or_id(label: Column, key: Column) -> Column:

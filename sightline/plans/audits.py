@@ -15,13 +15,18 @@ from sightline.sources.tables import read_table
 LOOKUPS = ["taxon_names", "areas", "area_stats", "countries"]
 
 
-def approx_key_uniqueness(df: DataFrame, key: str, rsd: float = 0.005) -> DataFrame:
-    """Exact row count against a HyperLogLog++ estimate of distinct keys
-    (a NULL key counts as one value); one fixed-size sketch per task."""
+def approx_key_uniqueness(df: DataFrame, key: str, lg_k: int = 18) -> DataFrame:
+    """Exact row count against a HyperLogLog estimate of distinct keys (a
+    NULL key counts as one value).
+
+    Each task builds one compact, mergeable sketch of 2^lg_k registers
+    (relative error about 1.04 / sqrt(2^lg_k), 0.2% at the default) whatever
+    the input volume; only sketches cross the network.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(key), lg_k))
+    has_null = F.coalesce(F.max(F.col(key).isNull().cast("int")), F.lit(0))
     return df.agg(F.count(F.lit(1)).alias("n_rows"),
-                  (F.approx_count_distinct(key, rsd)
-                   + F.max(F.col(key).isNull().cast("int"))).cast("double")
-                  .alias("n_distinct_ids_est"))
+                  (estimate + has_null).cast("double").alias("n_distinct_ids_est"))
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -66,4 +71,4 @@ def area_lookup_key_audit_job(spark, data_dir):
 
 
 def taxon_names_tail_job(spark, data_dir):
-    return tail_rows(read_table(spark, data_dir, "taxon_names"), 20, ["taxon_id"])
+    return tail_rows(read_table(spark, data_dir, "taxon_names"), 20, ["taxon_id", "taxon_name"])

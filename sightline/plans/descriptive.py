@@ -130,12 +130,17 @@ def taxon_richness_by_area_year(prepared: DataFrame) -> DataFrame:
     return out.select("area", "area_code", "year", "n_taxa", "n_obs")
 
 
-def approx_distinct_taxa_by_area(prepared: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct taxa per area;
-    each task keeps one fixed-size sketch per area, whatever its volume."""
+def approx_distinct_taxa_by_area(prepared: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact rows and a HyperLogLog estimate of distinct taxa per area.
+
+    Each task keeps one compact sketch per area (relative error about
+    1.04 / sqrt(2^lg_k), under 1% at the default), so a hot area costs no
+    more memory than a quiet one and no per-taxon rows are shuffled.
+    """
     return complete_years(prepared).groupBy("area").agg(
         F.count(F.lit(1)).alias("n_obs"),
-        F.approx_count_distinct("taxon_id", rsd).cast("double").alias("n_taxa_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("taxon_id", lg_k)).cast("double")
+        .alias("n_taxa_est"))
 
 
 def approx_taxon_month_quantiles(prepared: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -41,7 +41,7 @@ STEPS = ["raw", "valid_month", "study_start", "taxon_and_coordinates",
 REJECTED_COLUMNS = ["obs_id", "event_text", "area", "taxon_id", "lat", "lon", "reason"]
 
 
-def has_month(start: dt.date) -> Column:
+def has_month() -> Column:
     return F.col("month_start").isNotNull()
 
 
@@ -64,7 +64,7 @@ def passes_date_and_content(start: dt.date = STUDY_START) -> Column:
 
 def first_failed_step(start: dt.date, area_matched: Column) -> Column:
     """Name of the first step a repaired row fails, NULL if it is kept."""
-    return (F.when(F.col("month_start").isNull(), "valid_month")
+    return (F.when(~has_month(), "valid_month")
             .when(~from_study_start(start), "study_start")
             .when(~has_taxon_and_coordinates(), "taxon_and_coordinates")
             .when(~has_day(), "valid_day")
