@@ -9,13 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Column holding how many original rows a pre-counted row stands for.  Tables
+# that carry it (such as the count cube of the report runs) are counted by
+# summing it, so every count below works unchanged on raw or pre-counted rows.
+ROWS = "_rows"
+
+
+def row_count(df: DataFrame) -> Column:
+    """Aggregate: number of original rows in a group of ``df``."""
+    if ROWS in df.columns:
+        return F.sum(ROWS).cast("long")
+    return F.count(F.lit(1))
+
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "n_obs") -> DataFrame:
     """Rows per group; NULL is a group of its own."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(*keys).agg(row_count(df).alias(name))
 
 
 def sum_by(df: DataFrame, keys: Sequence[str], weight: str,
@@ -33,7 +45,7 @@ def count_and_distinct(df: DataFrame, keys: Sequence[str], distinct_col: str,
     Spark plans this as an aggregate on (keys, value) first, so only
     distinct pairs are shuffled to the group's task.
     """
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name),
+    return df.groupBy(*keys).agg(row_count(df).alias(count_name),
                                  F.count_distinct(distinct_col).alias(distinct_name))
 
 
@@ -44,7 +56,7 @@ def mean_of_counts(df: DataFrame, cell_keys: Sequence[str], by: Sequence[str],
     Empty cells have no row, so they are left out of the mean rather than
     counted as zero.
     """
-    cells = df.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_cell"))
+    cells = df.groupBy(*cell_keys).agg(row_count(df).alias("_cell"))
     return cells.groupBy(*by).agg(F.count(F.lit(1)).alias(n_name),
                                   F.avg("_cell").alias(mean_name))
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from sightline.functions.dates import as_date
 from sightline.functions.stats import pearson_r
 from sightline.operators.aggregate import (count_and_distinct, count_by,
-                                           mean_of_counts, with_group_scale,
-                                           with_scale)
+                                           mean_of_counts, row_count,
+                                           with_group_scale, with_scale)
 from sightline.operators.lookup import broadcast_if_bounded
 from sightline.operators.ranking import head_rows, top_k, top_k_per_group
 from sightline.operators.summary import box_stats, summarize
@@ -37,10 +37,16 @@ BOX_COLUMNS = ["q1", "median", "q3", "lower_whisker", "upper_whisker", "is_outli
 # ------------------------------------------------------------------ row filters
 
 def complete_years(prepared: DataFrame, end: str | dt.date = COMPLETE_END) -> DataFrame:
-    """Rows dated before ``end`` (the complete years of the study)."""
+    """Rows dated before ``end`` (the complete years of the study).
+
+    ``year`` is the year of ``event_date``, so a year boundary is a test on
+    ``year`` alone, which also prunes year partitions and works on the
+    count cube.
+    """
     end = as_date(end)
-    last_year = end.year - 1 if (end.month, end.day) == (1, 1) else end.year
-    return prepared.where((F.col("year") <= last_year) & (F.col("event_date") < F.lit(end)))
+    if (end.month, end.day) == (1, 1):
+        return prepared.where(F.col("year") < end.year)
+    return prepared.where((F.col("year") <= end.year) & (F.col("event_date") < F.lit(end)))
 
 
 def in_year(prepared: DataFrame, year: int = FOCUS_YEAR) -> DataFrame:
@@ -130,6 +136,21 @@ def taxon_richness_by_area_year(prepared: DataFrame) -> DataFrame:
     return out.select("area", "area_code", "year", "n_taxa", "n_obs")
 
 
+# Keys of the count cube: everything the descriptive reports group or filter
+# on, without the per-sighting detail.
+CUBE_KEYS = ["taxon_id", "taxon_name", "area", "area_code", "year", "month", "month_start"]
+
+
+def count_cube(prepared: DataFrame) -> DataFrame:
+    """Prepared rows counted per taxon, area and month (column ``_rows``).
+
+    Every descriptive report except the row samples can be computed from
+    this table instead of the sightings, and it is orders of magnitude
+    smaller: its size is bounded by taxa x areas x months, not by volume.
+    """
+    return count_by(prepared, CUBE_KEYS, name="_rows")
+
+
 def approx_distinct_taxa_by_area(prepared: DataFrame, lg_k: int = 14) -> DataFrame:
     """Exact rows and a HyperLogLog estimate of distinct taxa per area.
 
@@ -138,7 +159,7 @@ def approx_distinct_taxa_by_area(prepared: DataFrame, lg_k: int = 14) -> DataFra
     more memory than a quiet one and no per-taxon rows are shuffled.
     """
     return complete_years(prepared).groupBy("area").agg(
-        F.count(F.lit(1)).alias("n_obs"),
+        row_count(prepared).alias("n_obs"),
         F.hll_sketch_estimate(F.hll_sketch_agg("taxon_id", lg_k)).cast("double")
         .alias("n_taxa_est"))
 

@@ -5,7 +5,7 @@ inferred, and columns bind by position: the header text (with or without a
 byte-order mark) is never used for names.  In permissive mode a field that
 does not read as the declared number type, or is empty, becomes NULL; short
 lines are padded with NULLs and extra fields are dropped.  Text is kept
-exactly, white space included.
+exactly, white space included; a quoted empty field is an empty string.
 """
 
 from __future__ import annotations
@@ -17,6 +17,12 @@ from pyspark.sql.types import StructType
 
 from sightline.sources.schemas import EXPORTS
 
+# No text value stands for NULL: only an absent (unquoted, empty) field is
+# NULL, while a quoted empty field stays an empty string.  The NUL character
+# never occurs in the exports' text, so it serves as the "no such text"
+# marker the CSV reader needs.
+NO_NULL_TEXT = "\u0000"
+
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType,
                    sep: str) -> DataFrame:
@@ -32,6 +38,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType,
             .option("quote", '"')
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
+            .option("nullValue", NO_NULL_TEXT)
             .option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
