@@ -90,3 +90,22 @@ def with_group_scale_joined(df: DataFrame, value: str, by: Sequence[str],
     """
     scales = df.groupBy(*by).agg(F.max(value).alias(name))
     return df.join(scales, on=list(by), how="left")
+
+
+def calendar_counts(df: DataFrame, grain: str, by: Sequence[str] = (),
+                    weight: str | None = None, date_col: str = "event_date",
+                    name: str = "n_obs") -> DataFrame:
+    """A calendar series: rows (or summed ``weight``) per period.
+
+    ``grain`` is ``year``, ``month`` (first of each calendar month) or
+    ``month_of_year`` (1-12, pooled over years).  Empty periods have no row.
+    """
+    period = {"year": F.year(date_col).alias("year"),
+              "month": F.trunc(date_col, "month").alias("month_start"),
+              "month_of_year": F.month(date_col).alias("month")}[grain]
+    keyed = df.select(*by, period, *([weight] if weight else []),
+                      *([ROWS] if ROWS in df.columns and not weight else []))
+    keys = [*by, keyed.columns[len(by)]]
+    if weight:
+        return sum_by(keyed, keys, weight, name)
+    return count_by(keyed, keys, name)

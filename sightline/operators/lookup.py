@@ -80,3 +80,16 @@ def key_multiplicity(dim: DataFrame, key: str, name: str = "_matches") -> DataFr
     """
     return (dim.where(F.col(key).isNotNull()).groupBy(key)
             .agg(F.count(F.lit(1)).alias(name)))
+
+
+def counts_with_covariates(facts: DataFrame, keys: Sequence[str], dim: DataFrame,
+                           left_key: str, right_key: str,
+                           name: str = "n_obs") -> DataFrame:
+    """Rows per group of ``keys``, then an inner join to a covariate table.
+
+    Counting first keeps the join at one row per group; facts are never
+    joined row by row.
+    """
+    counts = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    side = broadcast_if_bounded(dim)
+    return counts.join(side, counts[left_key] == side[right_key], "inner")
