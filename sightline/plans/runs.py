@@ -184,3 +184,31 @@ def run_world_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = scratch_folder(spark, "world-reports")
     return run_world_reports(spark, read_table(spark, data_dir, "monthly_counts"),
                              read_table(spark, data_dir, "countries"), out_dir)
+
+
+def prepare_sightings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the prepared table, its quarantine and the cleaning audits into
+    a new folder; return the prepared table as written."""
+    out_dir = scratch_folder(spark, "prepared-sightings")
+    return _prepared_table(spark, data_dir, out_dir)
+
+
+def rejected_sightings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run preparation and return the quarantine table written beside the
+    prepared one."""
+    out_dir = scratch_folder(spark, "prepared-sightings")
+    _prepared_table(spark, data_dir, out_dir)
+    return spark.read.parquet(table_path(out_dir, "rejected_sightings")).select(
+        *pr.REJECTED_COLUMNS)
+
+
+def prepare_monthly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the prepared world counts and the country join audit; return
+    the prepared counts as written."""
+    out_dir = scratch_folder(spark, "prepared-monthly-counts")
+    counts = read_table(spark, data_dir, "monthly_counts")
+    countries = read_table(spark, data_dir, "countries")
+    write_table(w.prepare_monthly_counts(counts, countries),
+                table_path(out_dir, "prepared_monthly_counts"))
+    write_table(w.country_join_audit(counts, countries), table_path(out_dir, "country_join_audit"))
+    return read_table(spark, out_dir, "prepared_monthly_counts").select(*w.PREPARED_COUNT_COLUMNS)
