@@ -127,27 +127,70 @@ def rejected_sightings(raw: DataFrame, areas: DataFrame,
     return flag_steps(raw, areas, start).where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
 
 
-def cleaning_funnel(raw: DataFrame, areas: DataFrame,
-                    start: dt.date = STUDY_START) -> DataFrame:
-    """Rows left and removed per step, from one aggregation over the flags.
-
-    The last step's rows left is the size of the exact-name inner join, so a
-    name listed twice in the lookup shows up as added rows.
+def cleaning_summary(raw: DataFrame, taxon_names: DataFrame | None, areas: DataFrame,
+                     start: dt.date = STUDY_START) -> DataFrame:
+    """One row with every count the cleaning audits need, from one scan.
+
+    Each raw row is flagged once (first failed step, number of area lookup
+    rows it matches, whether its taxon has a name), then a single
+    aggregation counts rows left after each step, the size of the exact
+    area inner join, unmatched areas, and named and unnamed taxa (NULL
+    when no name lookup is given).
     """
     flags = flag_steps(raw, areas, start)
+    if taxon_names is not None:
+        names = name_table(taxon_names).select("taxon_id", F.lit(True).alias("_named"))
+        flags = flags.join(names, "taxon_id", "left")
+    else:
+        flags = flags.withColumn("_named", F.lit(None).cast("boolean"))
     reason = F.col("reason")
+    screened_rows = reason.isNull() | (reason == "known_area")
     aggs = [F.count(F.lit(1)).alias("left_1")]
-    for i, step in enumerate(STEPS[1:5], start=2):
+    for i in range(2, 6):
         aggs.append(F.count_if(reason.isNull() | ~reason.isin(*STEPS[1:i])).alias(f"left_{i}"))
-    aggs.append(F.coalesce(F.sum(F.when(reason.isNull(), F.col("_matches"))),
-                           F.lit(0)).cast("long").alias("left_6"))
-    totals = flags.agg(*aggs)
+    aggs += [
+        F.coalesce(F.sum(F.when(screened_rows, F.col("_matches"))), F.lit(0))
+        .cast("long").alias("left_6"),
+        F.count_if(screened_rows & F.col("_matches").isNull()).alias("unmatched"),
+    ]
+    if taxon_names is not None:
+        aggs += [F.count_if(screened_rows & F.col("_named").isNotNull()).alias("named"),
+                 F.count_if(screened_rows & F.col("_named").isNull()).alias("unnamed")]
+    else:
+        aggs += [F.lit(None).cast("long").alias("named"), F.lit(None).cast("long").alias("unnamed")]
+    return flags.agg(*aggs)
+
+
+def funnel_from_summary(summary: DataFrame) -> DataFrame:
+    """Rows left and removed per step, from :func:`cleaning_summary`.
+
+    The last step's rows left is the size of the exact-name inner join, so a
+    name listed twice in the lookup shows up as added rows.
+    """
     rows = [F.struct(F.lit(i + 1).alias("step_no"), F.lit(step).alias("step"),
                      F.col(f"left_{i + 1}").alias("rows_left"),
                      (F.col(f"left_{i}") - F.col(f"left_{i + 1}") if i else F.lit(0).cast("long"))
                      .alias("rows_removed"))
             for i, step in enumerate(STEPS)]
-    return totals.select(F.inline(F.array(*rows)))
+    return summary.select(F.inline(F.array(*rows)))
+
+
+def coverage_from_summary(summary: DataFrame) -> DataFrame:
+    return summary.select(F.col("named").alias("n_named"), F.col("unnamed").alias("n_unnamed"))
+
+
+def area_audit_from_summary(summary: DataFrame) -> DataFrame:
+    before, after, lost = F.col("left_5"), F.col("left_6"), F.col("unmatched")
+    return summary.select(before.alias("rows_before"), after.alias("rows_after"),
+                          lost.alias("rows_unmatched"),
+                          (after - (before - lost)).alias("rows_added"),
+                          (before == after).alias("same_count"))
+
+
+def cleaning_funnel(raw: DataFrame, areas: DataFrame,
+                    start: dt.date = STUDY_START) -> DataFrame:
+    """Rows left and removed per step, from one aggregation over the flags."""
+    return funnel_from_summary(cleaning_summary(raw, None, areas, start))
 
 
 def name_coverage(raw: DataFrame, taxon_names: DataFrame,
@@ -176,12 +219,9 @@ def area_join_audit(raw: DataFrame, areas: DataFrame,
     rows = screened(raw, start)
     joined = rows.join(matches, rows["area"] == matches["area_name"], "left")
     out = joined.agg(F.count(F.lit(1)).alias("rows_before"),
-                     F.coalesce(F.sum("_matches"), F.lit(0)).cast("long").alias("rows_after"),
-                     F.count_if(F.col("_matches").isNull()).alias("rows_unmatched"))
-    return out.select(
-        "rows_before", "rows_after", "rows_unmatched",
-        (F.col("rows_after") - (F.col("rows_before") - F.col("rows_unmatched"))).alias("rows_added"),
-        (F.col("rows_before") == F.col("rows_after")).alias("same_count"))
+                     F.coalesce(F.sum("_matches"), F.lit(0)).cast("long").alias("left_6"),
+                     F.count_if(F.col("_matches").isNull()).alias("unmatched"))
+    return area_audit_from_summary(out.withColumnRenamed("rows_before", "left_5"))
 
 
 def unmatched_area_values(raw: DataFrame, areas: DataFrame,

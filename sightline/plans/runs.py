@@ -60,9 +60,11 @@ def run_preparation(spark: SparkSession, raw: DataFrame, taxon_names: DataFrame,
                 table_path(out_dir, "prepared_sightings"),
                 partition_by=["year"], sort_within=["taxon_id"])
     write_table(pr.rejected_sightings(raw, areas), table_path(out_dir, "rejected_sightings"))
-    audits = {"cleaning_funnel": pr.cleaning_funnel(raw, areas),
-              "taxon_name_coverage": pr.name_coverage(raw, taxon_names),
-              "area_join_audit": pr.area_join_audit(raw, areas)}
+    write_table(pr.cleaning_summary(raw, taxon_names, areas), table_path(out_dir, "cleaning_summary"))
+    summary = read_table(spark, out_dir, "cleaning_summary")
+    audits = {"cleaning_funnel": pr.funnel_from_summary(summary),
+              "taxon_name_coverage": pr.coverage_from_summary(summary),
+              "area_join_audit": pr.area_audit_from_summary(summary)}
     listing = write_reports(spark, audits, out_dir)
     for name in ("prepared_sightings", "rejected_sightings"):
         one = spark.read.parquet(table_path(out_dir, name)).agg(F.count(F.lit(1)).alias("n_rows")) \

@@ -50,3 +50,26 @@ def test_cube_is_much_smaller_and_sums_to_rows(inputs):
     n = prepared.count()
     assert cube.agg({"_rows": "sum"}).first()[0] == n
     assert cube.count() < n
+
+
+def test_preparation_run_writes_tables_and_matching_audits(spark, data_root):
+    import tempfile
+
+    from sightline.plans import prepare_sql
+    from sightline.plans.runs import read_prepared, run_preparation
+    from tests.compare import assert_same_rows, duck
+
+    data_dir = f"{data_root}/odd"
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    listing = {r.table_name: r.n_rows for r in run_preparation(
+        spark, read_table(spark, data_dir, "sightings"), read_table(spark, data_dir, "taxon_names"),
+        read_table(spark, data_dir, "areas"), out).collect()}
+    con = duck(data_dir)
+    assert_same_rows(read_prepared(spark, f"{out}/prepared_sightings.parquet"), con,
+                     prepare_sql.PREPARED_SIGHTINGS_SQL)
+    for name, sql in [("cleaning_funnel", prepare_sql.CLEANING_FUNNEL_SQL),
+                      ("taxon_name_coverage", prepare_sql.TAXON_NAME_COVERAGE_SQL),
+                      ("area_join_audit", prepare_sql.AREA_JOIN_AUDIT_SQL)]:
+        assert_same_rows(read_table(spark, out, name), con, sql)
+    raw_rows = read_table(spark, data_dir, "sightings").count()
+    assert listing["prepared_sightings"] + listing["rejected_sightings"] == raw_rows
