@@ -139,7 +139,8 @@ def cleaning_summary(raw: DataFrame, taxon_names: DataFrame | None, areas: DataF
     """
     flags = flag_steps(raw, areas, start)
     if taxon_names is not None:
-        names = name_table(taxon_names).select("taxon_id", F.lit(True).alias("_named"))
+        names = name_table(taxon_names).select(
+            "taxon_id", F.when(F.col("taxon_name").isNotNull(), F.lit(True)).alias("_named"))
         flags = flags.join(names, "taxon_id", "left")
     else:
         flags = flags.withColumn("_named", F.lit(None).cast("boolean"))
