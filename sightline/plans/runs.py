@@ -196,12 +196,12 @@ def prepare_sightings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_sightings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run preparation and return the quarantine table written beside the
-    prepared one."""
+    """Write the quarantine table (the layout of :func:`run_preparation`,
+    where it sits beside the prepared table) and return it as written."""
     out_dir = scratch_folder(spark, "prepared-sightings")
-    _prepared_table(spark, data_dir, out_dir)
-    return spark.read.parquet(table_path(out_dir, "rejected_sightings")).select(
-        *pr.REJECTED_COLUMNS)
+    raw, areas = read_table(spark, data_dir, "sightings"), read_table(spark, data_dir, "areas")
+    write_table(pr.rejected_sightings(raw, areas), table_path(out_dir, "rejected_sightings"))
+    return read_table(spark, out_dir, "rejected_sightings").select(*pr.REJECTED_COLUMNS)
 
 
 def prepare_monthly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
