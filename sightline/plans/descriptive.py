@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.dates import as_date
@@ -179,6 +179,25 @@ def first_prepared_rows(prepared: DataFrame, n: int = 20) -> DataFrame:
     return head_rows(prepared, n, ["obs_id"])
 
 
+def family_area_counts(prepared: DataFrame) -> DataFrame:
+    """Sightings and distinct taxa per family and area over complete years
+    (a NULL family is a group of its own)."""
+    out = count_and_distinct(complete_years(prepared), ["family", "area", "area_code"], "taxon_id")
+    return out.select("family", "area", "area_code", "n_obs", "n_taxa")
+
+
+def taxon_peak_months(prepared: DataFrame) -> DataFrame:
+    """Each taxon's busiest month of the year, pooled over complete years,
+    with its count and its share of the taxon's sightings.  Ties go to the
+    earliest month.  A taxon has at most twelve month rows, so the window
+    over a taxon is small whatever the volume."""
+    monthly = count_by(complete_years(prepared), ["taxon_id", "month"])
+    with_total = monthly.withColumn("n_total", F.sum("n_obs").over(Window.partitionBy("taxon_id")))
+    peak = top_k_per_group(with_total, ["taxon_id"], "n_obs", ["month"], 1)
+    return peak.select("taxon_id", F.col("month").alias("peak_month"), "n_obs", "n_total",
+                       (F.col("n_obs") / F.col("n_total")).alias("share"))
+
+
 # ------------------------------------------------------------ focus taxon
 
 def taxon_by_area(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
@@ -439,3 +458,11 @@ def all_taxa_month_means_summary_job(spark, data_dir):
 
 def all_taxa_area_means_job(spark, data_dir):
     return all_taxa_area_means(prepared_from(spark, data_dir))
+
+
+def family_area_counts_job(spark, data_dir):
+    return family_area_counts(prepared_from(spark, data_dir))
+
+
+def taxon_peak_months_job(spark, data_dir):
+    return taxon_peak_months(prepared_from(spark, data_dir))

@@ -234,3 +234,18 @@ FROM (SELECT taxon_id, area, area_code, month, count(*) AS n FROM {_ALL_2022}
       GROUP BY taxon_id, area, area_code, month)
 GROUP BY taxon_id, area, area_code
 """
+
+FAMILY_AREA_COUNTS_SQL = f"""
+SELECT family, area, area_code, CAST(count(*) AS BIGINT) AS n_obs,
+       CAST(count(DISTINCT taxon_id) AS BIGINT) AS n_taxa
+FROM {_COMPLETE} GROUP BY family, area, area_code
+"""
+
+TAXON_PEAK_MONTHS_SQL = f"""
+SELECT taxon_id, month AS peak_month, n_obs, n_total, n_obs / n_total AS share FROM (
+  SELECT taxon_id, month, n_obs, sum(n_obs) OVER (PARTITION BY taxon_id) AS n_total,
+         row_number() OVER (PARTITION BY taxon_id ORDER BY n_obs DESC, month) AS rk
+  FROM (SELECT taxon_id, month, CAST(count(*) AS BIGINT) AS n_obs FROM {_COMPLETE}
+        GROUP BY taxon_id, month))
+WHERE rk = 1
+"""

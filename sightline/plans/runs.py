@@ -82,6 +82,7 @@ CUBE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "taxon_richness_by_area_year": d.taxon_richness_by_area_year,
     "approx_distinct_taxa_by_area": d.approx_distinct_taxa_by_area,
     "approx_taxon_month_quantiles": d.approx_taxon_month_quantiles,
+    "taxon_peak_months": d.taxon_peak_months,
     "taxon_by_area": d.taxon_by_area, "taxon_top_areas": d.taxon_top_areas,
     "taxon_by_year": d.taxon_by_year, "taxon_by_month": d.taxon_by_month,
     "taxon_year_frames": d.taxon_year_frames, "taxon_season_frames": d.taxon_season_frames,
@@ -115,6 +116,7 @@ def run_descriptive_reports(spark: SparkSession, prepared: DataFrame,
     reports = {name: build(cube) for name, build in CUBE_REPORTS.items()}
     reports.update({name: build(cube, area_stats) for name, build in STATS_REPORTS.items()})
     reports["first_prepared_rows"] = d.first_prepared_rows(prepared)
+    reports["family_area_counts"] = d.family_area_counts(prepared)
     return write_reports(spark, reports, out_dir)
 
 
