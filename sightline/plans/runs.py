@@ -58,7 +58,7 @@ def run_preparation(spark: SparkSession, raw: DataFrame, taxon_names: DataFrame,
     of rejected rows beside it, and the cleaning audits."""
     write_table(pr.prepare_sightings(raw, taxon_names, areas),
                 table_path(out_dir, "prepared_sightings"),
-                partition_by=["year"], sort_within=["taxon_id"])
+                partition_by=["year"], sort_within=["taxon_id"], rebalance=True)
     write_table(pr.rejected_sightings(raw, areas), table_path(out_dir, "rejected_sightings"))
     write_table(pr.cleaning_summary(raw, taxon_names, areas), table_path(out_dir, "cleaning_summary"))
     summary = read_table(spark, out_dir, "cleaning_summary")

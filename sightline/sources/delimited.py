@@ -46,14 +46,20 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType,
 
 
 def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (),
-                sort_within: Iterable[str] = ()) -> None:
+                sort_within: Iterable[str] = (), rebalance: bool = False) -> None:
     """Write ``df`` as Parquet, replacing any earlier output at ``path``.
 
     Overwrite makes a rerun after a failure produce the same table rather
     than a doubled one.  ``sort_within`` sorts each task's rows before the
-    write so row-group statistics can skip data on later filters.
+    write so row-group statistics can skip data on later filters.  With
+    ``rebalance`` the rows are first regrouped by the partition columns with
+    Spark's rebalance hint: adaptive execution splits a partition value
+    holding many rows and merges small ones, so each folder gets a few
+    evenly sized files instead of one small file per input task.
     """
     partition_by, sort_within = list(partition_by), list(sort_within)
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     if partition_by or sort_within:
         df = df.sortWithinPartitions(*partition_by, *sort_within)
     writer = df.write.mode("overwrite")
