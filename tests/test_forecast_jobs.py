@@ -41,9 +41,9 @@ def close(a, b, tol):
     return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
 
 
-@pytest.fixture(scope="module")
-def tables(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def test_all_taxa_annual_trends(spark, tables):
