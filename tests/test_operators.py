@@ -123,3 +123,23 @@ def test_profile_numbers_and_text(spark):
     assert (rows["x"].n_present, rows["x"].mean, rows["x"].max_number) == (3, 3.0, 5.0)
     assert (rows["t"].n_present, rows["t"].mean, rows["t"].min_text, rows["t"].max_text) == (
         3, 7.5, " 3 ", "zz")
+
+
+def test_date_repair_and_fits_do_not_depend_on_ansi_mode(spark):
+    from sightline.operators.trends import linear_trend
+
+    texts = [("2021-02-30",), ("2021-13-01",), ("junk",), ("2020-02-29",), (" 202-1-1",)]
+    df = spark.createDataFrame(texts, "event_text string")
+    points = spark.createDataFrame([(2017, 1.0), (2018, 1.0), (2019, 1.0)], "x int, y double")
+    results = []
+    original = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            dates = sorted((r.event_text, r.event_date, r.month_start)
+                           for r in repair_dates(df).collect())
+            fit = tuple(linear_trend(points, "x", "y").first())
+            results.append((dates, fit))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", original)
+    assert results[0] == results[1]
