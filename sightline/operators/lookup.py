@@ -19,6 +19,22 @@ from pyspark.sql import functions as F
 # and codes, so this stays well under the broadcast size limit.
 MAX_BROADCAST_ROWS = 200_000
 
+# Verdicts of earlier checks, keyed by the probe's plan and its exact input
+# files.  Spark writes new part-file names whenever a table is rewritten, so
+# a changed lookup is checked again.
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _within(probe: DataFrame, max_rows: int) -> bool:
+    files = tuple(sorted(probe.inputFiles()))
+    key = (probe.semanticHash(), files, max_rows) if files else None
+    if key is not None and key in _CHECKED:
+        return _CHECKED[key]
+    verdict = probe.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _CHECKED[key] = verdict
+    return verdict
+
 
 def broadcast_if_bounded(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                          bound: DataFrame | None = None) -> DataFrame:
@@ -26,10 +42,11 @@ def broadcast_if_bounded(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
 
     ``bound`` is a table at least as large as the lookup (for example the
     raw table a deduplicated lookup came from); it defaults to the lookup.
-    The check is one cheap job that stops after ``max_rows + 1`` rows.
+    The check is one cheap job that stops after ``max_rows + 1`` rows, run
+    once per lookup version.
     """
     probe = lookup if bound is None else bound
-    if probe.limit(max_rows + 1).count() <= max_rows:
+    if _within(probe, max_rows):
         return F.broadcast(lookup)
     return lookup
 

@@ -143,3 +143,15 @@ def test_date_repair_and_fits_do_not_depend_on_ansi_mode(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", original)
     assert results[0] == results[1]
+
+
+def test_broadcast_check_sees_a_rewritten_lookup(spark):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lookup"
+    spark.createDataFrame([("A",), ("B",)], "code string").write.parquet(path)
+    first = spark.read.parquet(path)
+    assert broadcast_if_bounded(first, max_rows=1) is first
+    spark.createDataFrame([("A",)], "code string").write.mode("overwrite").parquet(path)
+    second = spark.read.parquet(path)
+    assert broadcast_if_bounded(second, max_rows=1) is not second
