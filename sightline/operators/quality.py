@@ -19,15 +19,29 @@ PROFILE_COLUMNS = ["column_name", "n_present", "mean", "stddev", "min_number",
                    "max_number", "min_text", "max_text"]
 
 
-def profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def profile(df: DataFrame, cols: Sequence[str] | None = None,
+            columns_per_pass: int = 3) -> DataFrame:
     """One row per column: values present, mean, sample deviation, extremes.
 
     Number columns are profiled over non-null, non-NaN values.  Text columns
     get their extremes by code point order, and a mean and deviation over
-    the values that read as decimal numbers.  Every statistic of every
-    column is computed in one aggregation, then unpivoted.
+    the values that read as decimal numbers.
+
+    Columns are profiled a few at a time, each group one aggregation over a
+    columnar scan of only its own columns: together the scans read the same
+    bytes as one scan of every column, while each aggregation stays small
+    enough to compile quickly.
     """
     cols = list(cols or df.columns)
+    out = None
+    for start in range(0, len(cols), columns_per_pass):
+        part = _profile_pass(df, cols[start:start + columns_per_pass])
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _profile_pass(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Every statistic of ``cols`` in one aggregation, unpivoted."""
     kinds = {f.name: f.dataType for f in df.schema.fields}
     aggs, rows = [], []
     for i, name in enumerate(cols):
