@@ -7,6 +7,7 @@ from sightline.plans import descriptive as d
 from sightline.plans import forecast as fc
 from sightline.plans import prepare as pr
 from sightline.sources.tables import read_table
+from tests.compare import _close
 
 
 @pytest.fixture(scope="module")
@@ -17,9 +18,19 @@ def odd(spark, data_root):
 
 
 def rows_of(df):
-    return sorted((tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in r)
-                   for r in df.collect()),
-                  key=lambda t: [(v is None, str(v)) for v in t])
+    """Rows sorted on their non-float values (floats differ in last bits
+    with the summation order)."""
+    return sorted((tuple(r) for r in df.collect()),
+                  key=lambda t: [(v is None, str(v)) for v in t if not isinstance(v, float)])
+
+
+def same(a, b):
+    # Points exactly on a line have r = 1 and p = 0 in exact arithmetic;
+    # floating-point sums leave noise of about 1e-7 in p and the standard
+    # error whose size depends on the summation order.
+    return len(a) == len(b) and all(
+        len(x) == len(y) and all(_close(u, v, 1e-9, 1e-6) for u, v in zip(x, y))
+        for x, y in zip(a, b))
 
 
 def test_totals_add_up(odd):
@@ -49,4 +60,4 @@ def test_results_ignore_input_partitioning(odd, report):
     raw, names, areas = odd
     one = report(pr.prepare_sightings(raw.coalesce(1), names, areas))
     many = report(pr.prepare_sightings(raw.repartition(13), names, areas))
-    assert rows_of(one) == rows_of(many)
+    assert same(rows_of(one), rows_of(many))
