@@ -52,16 +52,42 @@ def pearson_r(y: str, x: str) -> Column:
     return F.when(~(is_constant(y, x) | is_constant(x, y)), clamp(r, -1.0, 1.0))
 
 
-def fit_moments(y: str, x: str) -> list[Column]:
-    """Aggregates a least-squares fit of ``y`` on ``x`` needs."""
-    return [F.regr_count(y, x).cast("long").alias("_n"),
-            F.regr_avgx(y, x).alias("_mean_x"), F.regr_avgy(y, x).alias("_mean_y"),
-            F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"),
-            F.regr_sxy(y, x).alias("_sxy"),
-            is_constant(x, y).alias("_flat_x"), is_constant(y, x).alias("_flat_y")]
+def _exact_centred(n: Column, s_ab: Column, s_a: Column, s_b: Column) -> Column:
+    """n * sum(a*b) - sum(a) * sum(b) in exact decimal arithmetic, as a
+    double; NULL if an intermediate value overflows 38 digits."""
+    return F.try_subtract(F.try_multiply(n, s_ab), F.try_multiply(s_a, s_b)).cast("double")
 
 
-MOMENT_COLUMNS = ["_n", "_mean_x", "_mean_y", "_sxx", "_syy", "_sxy", "_flat_x", "_flat_y"]
+def fit_moments(y: str, x: str, exact: bool = False) -> list[Column]:
+    """Aggregates a least-squares fit of ``y`` on ``x`` needs.
+
+    The fit only uses ratios of the centred sums, so they may carry a common
+    factor.  With ``exact`` (integer x and y, such as years and counts) the
+    sums are n times the centred sums computed from exact integer sums:
+    points exactly on a line then give r = 1 and a zero standard error
+    exactly, instead of rounding noise.  Sums that would overflow 38 digits
+    fall back to the one-pass ``regr_*`` aggregates.
+    """
+    moments = [F.regr_count(y, x).cast("long").alias("_n"),
+               F.regr_avgx(y, x).alias("_mean_x"), F.regr_avgy(y, x).alias("_mean_y"),
+               is_constant(x, y).alias("_flat_x"), is_constant(y, x).alias("_flat_y")]
+    if not exact:
+        return moments + [F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"),
+                          F.regr_sxy(y, x).alias("_sxy")]
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    xd = F.when(both, F.col(x).cast("decimal(38,0)"))
+    yd = F.when(both, F.col(y).cast("decimal(38,0)"))
+    n = F.count_if(both).cast("decimal(38,0)")
+    sx, sy = F.sum(xd), F.sum(yd)
+    sxx, syy, sxy = (F.sum(F.try_multiply(xd, xd)), F.sum(F.try_multiply(yd, yd)),
+                     F.sum(F.try_multiply(xd, yd)))
+    return moments + [
+        F.coalesce(_exact_centred(n, sxx, sx, sx), F.regr_sxx(y, x)).alias("_sxx"),
+        F.coalesce(_exact_centred(n, syy, sy, sy), F.regr_syy(y, x)).alias("_syy"),
+        F.coalesce(_exact_centred(n, sxy, sx, sy), F.regr_sxy(y, x)).alias("_sxy")]
+
+
+MOMENT_COLUMNS = ["_n", "_mean_x", "_mean_y", "_flat_x", "_flat_y", "_sxx", "_syy", "_sxy"]
 
 
 def student_t_two_sided_p(r: Column, dof: Column) -> Column:

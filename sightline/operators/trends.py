@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from sightline.functions.dates import as_date
 from sightline.functions.stats import (MOMENT_COLUMNS, fit_from_moments,
@@ -24,8 +25,10 @@ FIT_COLUMNS = ["slope", "intercept", "r", "p_value", "std_err"]
 def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = (),
                  n_name: str = "n_years", keep_moments: bool = False) -> DataFrame:
     """Fit ``y`` on ``x`` per group of ``by``: count, slope, intercept, r,
-    two-sided p-value and standard error of the slope."""
-    fits = (df.groupBy(*by).agg(*fit_moments(y, x))
+    two-sided p-value and standard error of the slope.  Integer inputs
+    (years, counts) use exact centred sums."""
+    integral = all(isinstance(df.schema[c].dataType, IntegralType) for c in (x, y))
+    fits = (df.groupBy(*by).agg(*fit_moments(y, x, exact=integral))
             .withColumns(fit_from_moments())
             .withColumn(n_name, F.col("_n")))
     cols = [*by, n_name, *FIT_COLUMNS]
