@@ -81,6 +81,8 @@ def fit_moments(y: str, x: str, exact: bool = False) -> list[Column]:
     sx, sy = F.sum(xd), F.sum(yd)
     sxx, syy, sxy = (F.sum(F.try_multiply(xd, xd)), F.sum(F.try_multiply(yd, yd)),
                      F.sum(F.try_multiply(xd, yd)))
+    moments[1] = F.coalesce(sx.cast("double") / n.cast("double"), F.regr_avgx(y, x)).alias("_mean_x")
+    moments[2] = F.coalesce(sy.cast("double") / n.cast("double"), F.regr_avgy(y, x)).alias("_mean_y")
     return moments + [
         F.coalesce(_exact_centred(n, sxx, sx, sx), F.regr_sxx(y, x)).alias("_sxx"),
         F.coalesce(_exact_centred(n, syy, sy, sy), F.regr_syy(y, x)).alias("_syy"),
