@@ -25,11 +25,9 @@ def rows_of(df):
 
 
 def same(a, b):
-    # Points exactly on a line have r = 1 and p = 0 in exact arithmetic;
-    # floating-point sums leave noise of about 1e-7 in p and the standard
-    # error whose size depends on the summation order.
+    # sums of doubles may differ in their last bits with the summation order
     return len(a) == len(b) and all(
-        len(x) == len(y) and all(_close(u, v, 1e-9, 1e-6) for u, v in zip(x, y))
+        len(x) == len(y) and all(_close(u, v, 1e-9, 1e-9) for u, v in zip(x, y))
         for x, y in zip(a, b))
 
 
