@@ -158,6 +158,7 @@ def run_world_reports(spark: SparkSession, counts: DataFrame, countries: DataFra
         "world_migration_frames_all_taxa": w.migration_frames(prepared),
         "world_top_countries_per_taxon": w.world_top_countries_per_taxon(prepared),
         "world_count_duplicates": w.world_count_duplicates(counts),
+        "world_country_month_share": w.world_country_month_share(prepared),
     }
     return write_reports(spark, reports, out_dir)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.operators.aggregate import sum_by, with_group_scale_joined
@@ -84,6 +84,21 @@ def world_top_countries_per_taxon(prepared: DataFrame, k: int = 20) -> DataFrame
         "taxon_id", "country_name", "n_obs")
 
 
+def world_country_month_share(prepared: DataFrame) -> DataFrame:
+    """Each country's share of a taxon's world count per month.
+
+    Counts are summed per (taxon, month, country name) first; the month
+    total is a window over those sums, so a window group holds at most one
+    row per country whatever the volume.  Months whose total is NULL or 0
+    get a NULL share.
+    """
+    sums = sum_by(prepared, ["taxon_id", "month_label", "country_name"], "n_obs")
+    total = F.sum("n_obs").over(Window.partitionBy("taxon_id", "month_label"))
+    return (sums.withColumn("month_total", total)
+            .withColumn("share", F.try_divide(F.col("n_obs").cast("double"),
+                                              F.col("month_total").cast("double"))))
+
+
 def world_count_duplicates(counts: DataFrame) -> DataFrame:
     return repeated_cells(counts, ["country_code", "taxon_id", "month_label"], "n_obs")
 
@@ -137,3 +152,7 @@ def world_top_countries_per_taxon_job(spark, data_dir):
 
 def world_count_duplicates_job(spark, data_dir):
     return world_count_duplicates(read_table(spark, data_dir, "monthly_counts"))
+
+
+def world_country_month_share_job(spark, data_dir):
+    return world_country_month_share(prepared_counts_from(spark, data_dir))

@@ -64,3 +64,13 @@ SELECT country_code, taxon_id, month_label, CAST(count(*) AS BIGINT) AS n_rows,
        count(DISTINCT n_obs) + max(CASE WHEN n_obs IS NULL THEN 1 ELSE 0 END) = 1 AS exact_repeats
 FROM monthly_counts GROUP BY country_code, taxon_id, month_label HAVING count(*) >= 2
 """
+
+WORLD_COUNTRY_MONTH_SHARE_SQL = f"""
+WITH sums AS (SELECT taxon_id, month_label, country_name, CAST(sum(n_obs) AS BIGINT) AS n_obs
+              FROM {_PREPARED} GROUP BY taxon_id, month_label, country_name)
+SELECT taxon_id, month_label, country_name, n_obs,
+       CAST(sum(n_obs) OVER (PARTITION BY taxon_id, month_label) AS BIGINT) AS month_total,
+       CAST(n_obs AS DOUBLE)
+         / NULLIF(CAST(sum(n_obs) OVER (PARTITION BY taxon_id, month_label) AS DOUBLE), 0) AS share
+FROM sums
+"""

@@ -60,6 +60,7 @@ CASES = [
     (world.world_taxon_month_totals_job, world_sql.WORLD_TAXON_MONTH_TOTALS_SQL),
     (world.world_top_countries_per_taxon_job, world_sql.WORLD_TOP_COUNTRIES_PER_TAXON_SQL),
     (world.world_count_duplicates_job, world_sql.WORLD_COUNT_DUPLICATES_SQL),
+    (world.world_country_month_share_job, world_sql.WORLD_COUNTRY_MONTH_SHARE_SQL),
     (audits.sightings_id_uniqueness_job, audits_sql.SIGHTINGS_ID_UNIQUENESS_SQL),
     (audits.duplicate_obs_ids_job, audits_sql.DUPLICATE_OBS_IDS_SQL),
     (audits.taxon_name_duplicates_job, audits_sql.TAXON_NAME_DUPLICATES_SQL),
