@@ -24,6 +24,7 @@ from sightline.sources.tables import read_table
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one command."""
     parser = argparse.ArgumentParser(prog="sightline")
     sub = parser.add_subparsers(dest="command", required=True)
     ing = sub.add_parser("ingest", help="delimited exports -> typed Parquet tables")

@@ -18,14 +18,17 @@ from sightline.functions.text import int_or_null
 
 
 def year_text(text: Column) -> Column:
+    """Characters 1-4: the year part."""
     return F.substring(text, 1, 4)
 
 
 def month_text(text: Column) -> Column:
+    """Characters 6-7: the month part."""
     return F.substring(text, 6, 2)
 
 
 def day_text(text: Column) -> Column:
+    """Characters 9-10: the day part."""
     return F.substring(text, 9, 2)
 
 

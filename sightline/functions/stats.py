@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
+    """``value`` limited to [low, high]."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 

@@ -18,6 +18,7 @@ def present(col: str, is_double: bool = False) -> Column:
 
 
 def all_present(cols: Sequence[str], doubles: Sequence[str] = ()) -> Column:
+    """Every column present (doubles also not NaN)."""
     cond = F.lit(True)
     for col in cols:
         cond = cond & present(col, col in doubles)
@@ -36,4 +37,5 @@ def in_period(col: str, start: str | dt.date | None = None,
 
 
 def filter_period(df: DataFrame, col: str, start=None, end=None) -> DataFrame:
+    """Rows with ``start <= col < end``."""
     return df.where(in_period(col, start, end))

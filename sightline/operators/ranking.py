@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 
 def measure_order(measure: str, keys: Sequence[str]) -> list[Column]:
+    """Largest measure first, ties on the keys ascending."""
     return [F.col(measure).desc_nulls_last()] + [F.col(k).asc_nulls_last() for k in keys]
 
 

@@ -22,6 +22,7 @@ SUMMARY_COLUMNS = ["n_values", "mean", "stddev", "min", "q1", "median", "q3", "m
 
 
 def summary_aggregates(value: str) -> list[Column]:
+    """Count, mean, deviation, extremes and exact quartiles of ``value``."""
     q = F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return [F.count(value).alias("n_values"), F.avg(value).alias("mean"),
             F.stddev_samp(value).alias("stddev"), F.min(value).cast("double").alias("min"),

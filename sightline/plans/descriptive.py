@@ -50,28 +50,34 @@ def complete_years(prepared: DataFrame, end: str | dt.date = COMPLETE_END) -> Da
 
 
 def in_year(prepared: DataFrame, year: int = FOCUS_YEAR) -> DataFrame:
+    """Rows of one calendar year (``year`` is the year of ``event_date``)."""
     return prepared.where(F.col("year") == year)
 
 
 def of_taxon(df: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
+    """Rows of one taxon."""
     return df.where(F.col("taxon_id") == F.lit(taxon).cast("long"))
 
 
 # ------------------------------------------------------------- area reports
 
 def top_areas(prepared: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` areas with the most sightings in complete years."""
     return top_k(count_by(complete_years(prepared), ["area"]), "n_obs", ["area"], k)
 
 
 def area_counts(prepared: DataFrame) -> DataFrame:
+    """Sightings per area and area code in complete years."""
     return count_by(complete_years(prepared), ["area", "area_code"])
 
 
 def area_counts_map(prepared: DataFrame) -> DataFrame:
+    """Map table: sightings per area with a colour scale from 0 to the largest count."""
     return with_scale(area_counts(prepared), "n_obs")
 
 
 def stats_table(area_stats: DataFrame) -> DataFrame:
+    """Area statistics (surface, population), broadcast when small."""
     return broadcast_if_bounded(area_stats.select("stats_code", "surface", "population"))
 
 
@@ -85,6 +91,7 @@ def area_covariates(prepared: DataFrame, area_stats: DataFrame) -> DataFrame:
 
 
 def area_correlations(prepared: DataFrame, area_stats: DataFrame) -> DataFrame:
+    """Pearson r of per-area sightings with population and with surface."""
     cov = area_covariates(prepared, area_stats)
     return cov.agg(F.count(F.lit(1)).alias("n_areas"),
                    pearson_r("n_obs", "population").alias("r_population"),
@@ -92,6 +99,7 @@ def area_correlations(prepared: DataFrame, area_stats: DataFrame) -> DataFrame:
 
 
 def population_map(prepared: DataFrame, area_stats: DataFrame) -> DataFrame:
+    """Map table: population of each area with sightings and a stats row, one scale."""
     cov = area_covariates(prepared, area_stats).select("area", "area_code", "population")
     return with_scale(cov, "population")
 
@@ -102,22 +110,26 @@ def area_taxon_counts(prepared: DataFrame) -> DataFrame:
 
 
 def top_taxa(prepared: DataFrame, k: int = 25) -> DataFrame:
+    """The ``k`` most sighted taxa in complete years, with their names."""
     counts = count_by(complete_years(prepared), ["taxon_id", "taxon_name"])
     return top_k(counts, "n_obs", ["taxon_id"], k)
 
 
 def top_taxa_per_area(prepared: DataFrame, k: int = 25) -> DataFrame:
+    """The ``k`` most sighted taxa of each area, numbered by rank."""
     ranked = top_k_per_group(area_taxon_counts(prepared), ["area"], "n_obs",
                              ["taxon_id"], k, rank_col="rank_in_area")
     return ranked.select("area", "taxon_id", "n_obs", "rank_in_area")
 
 
 def top_areas_per_taxon(prepared: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` areas where each taxon was sighted most."""
     ranked = top_k_per_group(area_taxon_counts(prepared), ["taxon_id"], "n_obs", ["area"], k)
     return ranked.select("taxon_id", "area", "area_code", "n_obs")
 
 
 def taxon_area_correlations(prepared: DataFrame, area_stats: DataFrame) -> DataFrame:
+    """Per taxon, Pearson r of its per-area counts with population and surface."""
     counts = area_taxon_counts(prepared)
     stats = stats_table(area_stats)
     joined = counts.join(stats, counts["area_code"] == stats["stats_code"], "inner")
@@ -128,10 +140,12 @@ def taxon_area_correlations(prepared: DataFrame, area_stats: DataFrame) -> DataF
 
 
 def area_monthly_series(prepared: DataFrame) -> DataFrame:
+    """Sightings and distinct taxa per area and calendar month, all prepared rows."""
     return count_and_distinct(prepared, ["area", "area_code", "month_start"], "taxon_id")
 
 
 def taxon_richness_by_area_year(prepared: DataFrame) -> DataFrame:
+    """Distinct taxa and sightings per area and year in complete years."""
     out = count_and_distinct(complete_years(prepared), ["area", "area_code", "year"], "taxon_id")
     return out.select("area", "area_code", "year", "n_taxa", "n_obs")
 
@@ -176,6 +190,7 @@ def approx_taxon_month_quantiles(prepared: DataFrame, accuracy: int = 10000) ->
 
 
 def first_prepared_rows(prepared: DataFrame, n: int = 20) -> DataFrame:
+    """Inspection sample: the ``n`` prepared rows with the smallest ids."""
     return head_rows(prepared, n, ["obs_id"])
 
 
@@ -201,47 +216,57 @@ def taxon_peak_months(prepared: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ focus taxon
 
 def taxon_by_area(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
+    """Sightings of one taxon per area in complete years."""
     return count_by(of_taxon(complete_years(prepared), taxon), ["area", "area_code"])
 
 
 def taxon_top_areas(prepared: DataFrame, taxon: int = FOCUS_TAXON, k: int = 20) -> DataFrame:
+    """The ``k`` areas with the most sightings of one taxon."""
     return top_k(taxon_by_area(prepared, taxon), "n_obs", ["area"], k)
 
 
 def taxon_by_year(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
+    """Sightings of one taxon per year in complete years (empty years absent)."""
     return count_by(of_taxon(complete_years(prepared), taxon), ["year"])
 
 
 def taxon_by_month(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
+    """Sightings of one taxon per calendar month in complete years."""
     return count_by(of_taxon(complete_years(prepared), taxon), ["month_start"])
 
 
 def taxon_year_frames(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
+    """Animated map data: one taxon per year and area, one scale for all years."""
     counts = count_by(of_taxon(complete_years(prepared), taxon), ["year", "area", "area_code"])
     return with_scale(counts, "n_obs")
 
 
 def taxon_season_frames(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
+    """Animated map data: one taxon per month of the year and area, years pooled."""
     counts = count_by(of_taxon(complete_years(prepared), taxon), ["month", "area", "area_code"])
     return with_scale(counts, "n_obs")
 
 
 def taxon_year_map(prepared: DataFrame, taxon: int = FOCUS_TAXON,
                    year: int = FOCUS_YEAR) -> DataFrame:
+    """Map data for one taxon in one year, scaled on that year alone."""
     counts = count_by(of_taxon(in_year(prepared, year), taxon), ["area", "area_code"])
     return with_scale(counts, "n_obs")
 
 
 def taxon_months_in_year(prepared: DataFrame, taxon: int = FOCUS_TAXON,
                          year: int = FOCUS_YEAR) -> DataFrame:
+    """Sightings of one taxon per month of one year."""
     return count_by(of_taxon(in_year(prepared, year), taxon), ["month"])
 
 
 def taxon_by_year_and_month(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
+    """Sightings of one taxon per year and month of the year."""
     return count_by(of_taxon(complete_years(prepared), taxon), ["year", "month"])
 
 
 def taxon_seasonality_box(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
+    """Box-plot data: spread across years of each month's count of one taxon."""
     points = taxon_by_year_and_month(prepared, taxon)
     return box_stats(points, "n_obs", ["month"], ["year"]).select(
         "year", "month", "n_obs", *BOX_COLUMNS)
@@ -249,17 +274,20 @@ def taxon_seasonality_box(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> Data
 
 def taxon_month_means(prepared: DataFrame, taxon: int = FOCUS_TAXON,
                       year: int = FOCUS_YEAR) -> DataFrame:
+    """Per month of one year, one taxon's mean count over the areas that saw it."""
     rows = of_taxon(in_year(prepared, year), taxon)
     return mean_of_counts(rows, ["area", "month"], ["month"], "n_areas", "mean_per_area")
 
 
 def taxon_month_means_summary(prepared: DataFrame, taxon: int = FOCUS_TAXON,
                               year: int = FOCUS_YEAR) -> DataFrame:
+    """Summary statistics of :func:`taxon_month_means`."""
     return summarize(taxon_month_means(prepared, taxon, year), "mean_per_area")
 
 
 def taxon_area_means(prepared: DataFrame, taxon: int = FOCUS_TAXON,
                      year: int = FOCUS_YEAR) -> DataFrame:
+    """Per area, one taxon's mean monthly count in one year over months with sightings."""
     rows = of_taxon(in_year(prepared, year), taxon)
     return mean_of_counts(rows, ["area", "area_code", "month"], ["area", "area_code"],
                           "n_months", "mean_per_month")
@@ -267,37 +295,44 @@ def taxon_area_means(prepared: DataFrame, taxon: int = FOCUS_TAXON,
 
 def taxon_area_means_summary(prepared: DataFrame, taxon: int = FOCUS_TAXON,
                              year: int = FOCUS_YEAR) -> DataFrame:
+    """Summary statistics of :func:`taxon_area_means`."""
     return summarize(taxon_area_means(prepared, taxon, year), "mean_per_month")
 
 
 # --------------------------------------------------------------- every taxon
 
 def all_taxa_year_frames(prepared: DataFrame) -> DataFrame:
+    """Per taxon, year and area counts with one colour scale per taxon."""
     counts = count_by(complete_years(prepared), ["taxon_id", "year", "area", "area_code"])
     return with_group_scale(counts, "n_obs", ["taxon_id"])
 
 
 def all_taxa_season_frames(prepared: DataFrame) -> DataFrame:
+    """Per taxon, month-of-year and area counts with one colour scale per taxon."""
     counts = count_by(complete_years(prepared), ["taxon_id", "month", "area", "area_code"])
     return with_group_scale(counts, "n_obs", ["taxon_id"])
 
 
 def all_taxa_seasonality_box(prepared: DataFrame) -> DataFrame:
+    """Box-plot data of every taxon's monthly counts across years."""
     points = count_by(complete_years(prepared), ["taxon_id", "year", "month"])
     return box_stats(points, "n_obs", ["taxon_id", "month"], ["year"]).select(
         "taxon_id", "year", "month", "n_obs", *BOX_COLUMNS)
 
 
 def all_taxa_month_means(prepared: DataFrame, year: int = FOCUS_YEAR) -> DataFrame:
+    """Per taxon and month of one year, the mean count over areas that saw it."""
     return mean_of_counts(in_year(prepared, year), ["taxon_id", "area", "month"],
                           ["taxon_id", "month"], "n_areas", "mean_per_area")
 
 
 def all_taxa_month_means_summary(prepared: DataFrame, year: int = FOCUS_YEAR) -> DataFrame:
+    """Per taxon, summary statistics of its monthly mean-per-area values."""
     return summarize(all_taxa_month_means(prepared, year), "mean_per_area", by=["taxon_id"])
 
 
 def all_taxa_area_means(prepared: DataFrame, year: int = FOCUS_YEAR) -> DataFrame:
+    """Per taxon and area, the mean monthly count in one year over months seen."""
     return mean_of_counts(in_year(prepared, year), ["taxon_id", "area", "area_code", "month"],
                           ["taxon_id", "area", "area_code"], "n_months", "mean_per_month")
 

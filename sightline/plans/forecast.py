@@ -39,11 +39,13 @@ def _with_prediction(fits: DataFrame, year: int, name: str) -> DataFrame:
 # ------------------------------------------------------------ focus taxon
 
 def taxon_annual_fit(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
+    """One taxon's yearly counts fitted on the year, with the fit's moments."""
     return linear_trend(taxon_by_year(prepared, taxon), "year", "n_obs", keep_moments=True)
 
 
 def taxon_annual_trend(prepared: DataFrame, taxon: int = FOCUS_TAXON,
                        target_year: int = ANNUAL_TARGET_YEAR) -> DataFrame:
+    """One taxon's yearly trend, its significance and the projected next-year value."""
     fit = _with_prediction(taxon_annual_fit(prepared, taxon), target_year,
                            f"predicted_{target_year}")
     return fit.select("n_years", *FIT_COLUMNS, f"predicted_{target_year}")
@@ -51,6 +53,7 @@ def taxon_annual_trend(prepared: DataFrame, taxon: int = FOCUS_TAXON,
 
 def taxon_monthly_history(prepared: DataFrame, taxon: int = FOCUS_TAXON,
                           cutoff: str | dt.date = FORECAST_START) -> DataFrame:
+    """One taxon's monthly counts before the first projected month."""
     counts = count_by(of_taxon(_before(prepared, cutoff), taxon), ["month_start"])
     return counts.select("month_start", F.year("month_start").alias("year"),
                          F.month("month_start").alias("month"), "n_obs")
@@ -58,18 +61,21 @@ def taxon_monthly_history(prepared: DataFrame, taxon: int = FOCUS_TAXON,
 
 def taxon_monthly_fits(prepared: DataFrame, taxon: int = FOCUS_TAXON,
                        cutoff: str | dt.date = FORECAST_START) -> DataFrame:
+    """Twelve fits of one taxon's count on the year, one per month of the year."""
     history = taxon_monthly_history(prepared, taxon, cutoff)
     return linear_trend(history, "year", "n_obs", by=["month"], keep_moments=True)
 
 
 def taxon_monthly_trends(prepared: DataFrame, taxon: int = FOCUS_TAXON,
                          cutoff: str | dt.date = FORECAST_START) -> DataFrame:
+    """The twelve monthly fits of one taxon, without their moments."""
     return taxon_monthly_fits(prepared, taxon, cutoff).select("month", "n_years", *FIT_COLUMNS)
 
 
 def taxon_monthly_forecast(prepared: DataFrame, taxon: int = FOCUS_TAXON,
                            cutoff: str | dt.date = FORECAST_START,
                            horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """Each month after the history projected from its own month's fit."""
     fits = taxon_monthly_fits(prepared, taxon, cutoff)
     return seasonal_forecast(fits, cutoff, horizon)
 
@@ -114,6 +120,7 @@ def taxon_trend_lines(prepared: DataFrame, taxon: int = FOCUS_TAXON,
 
 def all_taxa_annual_trends(prepared: DataFrame,
                            target_year: int = ANNUAL_TARGET_YEAR) -> DataFrame:
+    """Yearly trend, significance and projection of every taxon in one job."""
     yearly = count_by(complete_years(prepared), ["taxon_id", "year"])
     fits = linear_trend(yearly, "year", "n_obs", by=["taxon_id"], keep_moments=True)
     return (_with_prediction(fits, target_year, f"predicted_{target_year}")
@@ -122,18 +129,21 @@ def all_taxa_annual_trends(prepared: DataFrame,
 
 def all_taxa_monthly_history(prepared: DataFrame,
                              cutoff: str | dt.date = FORECAST_START) -> DataFrame:
+    """Monthly counts of every taxon before the first projected month."""
     counts = count_by(_before(prepared, cutoff), ["taxon_id", "month_start"])
     return counts.withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
 
 
 def all_taxa_monthly_fits(prepared: DataFrame,
                           cutoff: str | dt.date = FORECAST_START) -> DataFrame:
+    """Per taxon and month of the year, the fit of count on year."""
     return linear_trend(all_taxa_monthly_history(prepared, cutoff), "year", "n_obs",
                         by=["taxon_id", "month"], keep_moments=True)
 
 
 def all_taxa_monthly_trends(prepared: DataFrame,
                             cutoff: str | dt.date = FORECAST_START) -> DataFrame:
+    """Every taxon's twelve monthly fits, without their moments."""
     return all_taxa_monthly_fits(prepared, cutoff).select(
         "taxon_id", "month", "n_years", *FIT_COLUMNS)
 
@@ -141,6 +151,7 @@ def all_taxa_monthly_trends(prepared: DataFrame,
 def all_taxa_monthly_forecast(prepared: DataFrame,
                               cutoff: str | dt.date = FORECAST_START,
                               horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """Every taxon's next twelve months projected from its monthly fits."""
     fits = all_taxa_monthly_fits(prepared, cutoff)
     return seasonal_forecast(fits, cutoff, horizon, by=["taxon_id"]).select(
         "taxon_id", "month_start", "projected")
@@ -148,6 +159,7 @@ def all_taxa_monthly_forecast(prepared: DataFrame,
 
 def all_taxa_timeline(prepared: DataFrame, cutoff: str | dt.date = FORECAST_START,
                       horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """Every taxon's observed months followed by its projected months."""
     observed = all_taxa_monthly_history(prepared, cutoff).select(
         "taxon_id", period_label(F.col("month_start")).alias("month_label"),
         F.col("n_obs").alias("observed"), F.lit(None).cast("double").alias("projected"))

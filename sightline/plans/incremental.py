@@ -51,4 +51,5 @@ def append_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
 
 
 def read_incremental_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The prepared table built from every appended batch."""
     return read_batches(spark, table_dir, pr.PREPARED_COLUMNS)

@@ -42,18 +42,22 @@ REJECTED_COLUMNS = ["obs_id", "event_text", "area", "taxon_id", "lat", "lon", "r
 
 
 def has_month() -> Column:
+    """Step 2: the date text gives a year and a month 1-12."""
     return F.col("month_start").isNotNull()
 
 
 def from_study_start(start: dt.date) -> Column:
+    """Step 3: the month is on or after the study start."""
     return F.col("month_start") >= F.lit(start)
 
 
 def has_taxon_and_coordinates() -> Column:
+    """Step 4: taxon, latitude and longitude present, coordinates not NaN."""
     return all_present(["taxon_id", "lat", "lon"], doubles=["lat", "lon"])
 
 
 def has_day() -> Column:
+    """Step 5: the date text gives a real calendar day."""
     return F.col("event_date").isNotNull()
 
 
@@ -78,6 +82,7 @@ def name_table(taxon_names: DataFrame) -> DataFrame:
 
 
 def area_table(areas: DataFrame) -> DataFrame:
+    """Exact area names with their codes, broadcast when small."""
     lookup = areas.where(F.col("area_name").isNotNull()).select("area_name", "area_code")
     return broadcast_if_bounded(lookup)
 
@@ -177,10 +182,12 @@ def funnel_from_summary(summary: DataFrame) -> DataFrame:
 
 
 def coverage_from_summary(summary: DataFrame) -> DataFrame:
+    """Named and unnamed screened rows, from :func:`cleaning_summary`."""
     return summary.select(F.col("named").alias("n_named"), F.col("unnamed").alias("n_unnamed"))
 
 
 def area_audit_from_summary(summary: DataFrame) -> DataFrame:
+    """Rows before and after the area match, from :func:`cleaning_summary`."""
     before, after, lost = F.col("left_5"), F.col("left_6"), F.col("unmatched")
     return summary.select(before.alias("rows_before"), after.alias("rows_after"),
                           lost.alias("rows_unmatched"),

@@ -25,6 +25,7 @@ FRAME_COLUMNS = ["taxon_id", "month_label", "country_code", "iso3", "country_nam
 
 
 def prepare_monthly_counts(counts: DataFrame, countries: DataFrame) -> DataFrame:
+    """Attach country codes and names; unknown countries stay with NULL names."""
     lookup = broadcast_if_bounded(countries.select("iso2", "iso3", "country_name"))
     joined = counts.join(lookup, counts["country_code"] == lookup["iso2"], "left")
     return joined.select(*PREPARED_COUNT_COLUMNS)
@@ -49,10 +50,12 @@ def _of_taxa(df: DataFrame, taxa: Sequence[int]) -> DataFrame:
 
 
 def world_by_country(prepared: DataFrame, taxon: int = WORLD_FOCUS_TAXON) -> DataFrame:
+    """Summed world counts of one taxon per country name."""
     return sum_by(_of_taxa(prepared, [taxon]), ["country_name"], "n_obs")
 
 
 def world_by_month(prepared: DataFrame, taxon: int = WORLD_FOCUS_TAXON) -> DataFrame:
+    """Summed world counts of one taxon per month label."""
     return sum_by(_of_taxa(prepared, [taxon]), ["month_label"], "n_obs")
 
 
@@ -67,18 +70,22 @@ def migration_frames(prepared: DataFrame) -> DataFrame:
 
 def world_migration_frames(prepared: DataFrame,
                            taxa: Sequence[int] = WORLD_TAXA) -> DataFrame:
+    """Map frames of the chosen taxa, each with its own colour scale."""
     return migration_frames(_of_taxa(prepared, taxa))
 
 
 def world_by_country_all_taxa(prepared: DataFrame) -> DataFrame:
+    """Summed world counts per taxon and country name."""
     return sum_by(prepared, ["taxon_id", "country_name"], "n_obs")
 
 
 def world_taxon_month_totals(prepared: DataFrame) -> DataFrame:
+    """Summed world counts per taxon and month label."""
     return sum_by(prepared, ["taxon_id", "month_label"], "n_obs")
 
 
 def world_top_countries_per_taxon(prepared: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` countries with the largest summed counts of each taxon."""
     sums = world_by_country_all_taxa(prepared).where(F.col("n_obs").isNotNull())
     return top_k_per_group(sums, ["taxon_id"], "n_obs", ["country_name"], k).select(
         "taxon_id", "country_name", "n_obs")
@@ -100,6 +107,7 @@ def world_country_month_share(prepared: DataFrame) -> DataFrame:
 
 
 def world_count_duplicates(counts: DataFrame) -> DataFrame:
+    """Count cells held by several rows, and whether their counts agree."""
     return repeated_cells(counts, ["country_code", "taxon_id", "month_label"], "n_obs")
 
 
@@ -111,6 +119,7 @@ def _raw(spark: SparkSession, data_dir: str):
 
 
 def prepared_counts_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared world counts built from the raw tables of ``data_dir``."""
     return prepare_monthly_counts(*_raw(spark, data_dir))
 
 

@@ -42,12 +42,14 @@ def start_cell_counts(prepared: DataFrame, cell: Sequence[str], updates_dir: str
 def start_taxon_month_counts(stream: DataFrame, taxon_names: DataFrame, areas: DataFrame,
                              updates_dir: str, checkpoint_dir: str,
                              available_now: bool = True) -> StreamingQuery:
+    """Start the running count per taxon and month of cleaned sightings."""
     return start_cell_counts(prepared_stream(stream, taxon_names, areas),
                              ["taxon_id", "month_start"], updates_dir, checkpoint_dir,
                              available_now)
 
 
 def current_taxon_month_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
+    """Current count per taxon and month from the stream's update log."""
     return latest_per_key(spark, updates_dir, ["taxon_id", "month_start"], ["n_obs"])
 
 
@@ -62,6 +64,7 @@ def start_area_day_counts(stream: DataFrame, taxon_names: DataFrame, areas: Data
 
 
 def current_area_day_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
+    """Current sightings and distinct taxa per area code and day."""
     cells = latest_per_key(spark, updates_dir, ["area_code", "event_date", "taxon_id"], ["n_obs"])
     return cells.groupBy("area_code", "event_date").agg(
         F.sum("n_obs").cast("long").alias("n_obs"),

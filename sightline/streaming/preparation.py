@@ -64,8 +64,10 @@ def start_preparation_stream(stream: DataFrame, taxon_names: DataFrame, areas: D
 
 
 def read_prepared_stream_output(spark: SparkSession, prepared_dir: str) -> DataFrame:
+    """All prepared rows the stream has written."""
     return read_batches(spark, prepared_dir, pr.PREPARED_COLUMNS)
 
 
 def read_quarantine_output(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """All rejected rows the stream has written, with their reasons."""
     return read_batches(spark, quarantine_dir, pr.REJECTED_COLUMNS)

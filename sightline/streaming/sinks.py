@@ -11,6 +11,7 @@ BATCH_COLUMN = "batch_id"
 
 
 def batch_path(root: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output."""
     return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id:012d}"
 
 
