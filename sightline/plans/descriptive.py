@@ -213,6 +213,19 @@ def taxon_peak_months(prepared: DataFrame) -> DataFrame:
                        (F.col("n_obs") / F.col("n_total")).alias("share"))
 
 
+def area_season_peaks(prepared: DataFrame) -> DataFrame:
+    """For each area and taxon, the month of the year with the most
+    sightings, pooled over complete years (ties go to the earliest month),
+    with its count and the area's total for the taxon.  Groups hold at most
+    twelve month rows."""
+    monthly = count_by(complete_years(prepared), ["area", "area_code", "taxon_id", "month"])
+    with_total = monthly.withColumn(
+        "n_total", F.sum("n_obs").over(Window.partitionBy("area", "area_code", "taxon_id")))
+    peak = top_k_per_group(with_total, ["area", "area_code", "taxon_id"], "n_obs", ["month"], 1)
+    return peak.select("area", "area_code", "taxon_id", F.col("month").alias("peak_month"),
+                       "n_obs", "n_total")
+
+
 # ------------------------------------------------------------ focus taxon
 
 def taxon_by_area(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
@@ -501,3 +514,7 @@ def family_area_counts_job(spark, data_dir):
 
 def taxon_peak_months_job(spark, data_dir):
     return taxon_peak_months(prepared_from(spark, data_dir))
+
+
+def area_season_peaks_job(spark, data_dir):
+    return area_season_peaks(prepared_from(spark, data_dir))

@@ -249,3 +249,12 @@ SELECT taxon_id, month AS peak_month, n_obs, n_total, n_obs / n_total AS share F
         GROUP BY taxon_id, month))
 WHERE rk = 1
 """
+
+AREA_SEASON_PEAKS_SQL = f"""
+SELECT area, area_code, taxon_id, month AS peak_month, n_obs, n_total FROM (
+  SELECT *, sum(n_obs) OVER (PARTITION BY area, area_code, taxon_id) AS n_total,
+         row_number() OVER (PARTITION BY area, area_code, taxon_id ORDER BY n_obs DESC, month) AS rk
+  FROM (SELECT area, area_code, taxon_id, month, CAST(count(*) AS BIGINT) AS n_obs
+        FROM {_COMPLETE} GROUP BY area, area_code, taxon_id, month))
+WHERE rk = 1
+"""

@@ -82,7 +82,7 @@ CUBE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "taxon_richness_by_area_year": d.taxon_richness_by_area_year,
     "approx_distinct_taxa_by_area": d.approx_distinct_taxa_by_area,
     "approx_taxon_month_quantiles": d.approx_taxon_month_quantiles,
-    "taxon_peak_months": d.taxon_peak_months,
+    "taxon_peak_months": d.taxon_peak_months, "area_season_peaks": d.area_season_peaks,
     "taxon_by_area": d.taxon_by_area, "taxon_top_areas": d.taxon_top_areas,
     "taxon_by_year": d.taxon_by_year, "taxon_by_month": d.taxon_by_month,
     "taxon_year_frames": d.taxon_year_frames, "taxon_season_frames": d.taxon_season_frames,

@@ -50,6 +50,7 @@ CASES = [
     (descriptive.all_taxa_area_means_job, descriptive_sql.ALL_TAXA_AREA_MEANS_SQL),
     (descriptive.family_area_counts_job, descriptive_sql.FAMILY_AREA_COUNTS_SQL),
     (descriptive.taxon_peak_months_job, descriptive_sql.TAXON_PEAK_MONTHS_SQL),
+    (descriptive.area_season_peaks_job, descriptive_sql.AREA_SEASON_PEAKS_SQL),
     (world.prepare_monthly_counts_job, world_sql.PREPARED_MONTHLY_COUNTS_SQL),
     (world.country_join_audit_job, world_sql.COUNTRY_JOIN_AUDIT_SQL),
     (world.world_by_country_job, world_sql.WORLD_BY_COUNTRY_SQL),
