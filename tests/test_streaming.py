@@ -22,7 +22,7 @@ def tables(spark, data_root):
 def slices(df, n):
     """``n`` contiguous slices of ``df`` in row order."""
     ordered = df.withColumn("_pos", F.monotonically_increasing_id())
-    cuts = ordered.approxQuantile("_pos", [i / n for i in range(1, n)], 0.0)
+    cuts = ordered.approxQuantile("_pos", [i / n for i in range(1, n)], 0.001)
     bounds = [None, *cuts, None]
     out = []
     for i in range(n):
