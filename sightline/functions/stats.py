@@ -14,8 +14,11 @@ of freedom (Abramowitz and Stegun, Handbook of Mathematical Functions,
 
 where ``u`` sums the terms t(0) = 1, t(k) = t(k-1) * c * (2k-1+o)/(2k+o)
 for k = 0 .. floor(v/2) - 1 (``o = v mod 2``; no terms when v = 1).  The
-p-value is 1 - A.  The cost is O(v) per fitted series, which suits fits
-over calendar periods (years, months).
+p-value is 1 - A.  The series costs O(v), so above ``SERIES_MAX_DOF`` degrees
+of freedom the p-value is the regularized incomplete beta function
+I_x(v/2, 1/2) at x = 1 - r^2, evaluated by its continued fraction (modified
+Lentz, Numerical Recipes 6.4), which needs O(sqrt(v)) steps, with the log
+beta function from Stirling's series.
 """
 
 from __future__ import annotations
@@ -93,6 +96,53 @@ def fit_moments(y: str, x: str, exact: bool = False) -> list[Column]:
 MOMENT_COLUMNS = ["_n", "_mean_x", "_mean_y", "_flat_x", "_flat_y", "_sxx", "_syy", "_sxy"]
 
 
+SERIES_MAX_DOF = 200
+_TINY = 1e-300
+
+
+def _guard(value: Column) -> Column:
+    return F.when(F.abs(value) < _TINY, F.lit(_TINY)).otherwise(value)
+
+
+def _log_gamma_large(z: Column) -> Column:
+    """log Gamma(z) by Stirling's series; accurate to double precision for
+    z >= 50, the only range it is used in."""
+    return ((z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z)
+            - 1 / (360 * F.pow(z, 3)) + 1 / (1260 * F.pow(z, 5)) - 1 / (1680 * F.pow(z, 7)))
+
+
+def _beta_fraction(x: Column, a: Column, b: Column, steps: Column) -> Column:
+    """Continued fraction of the incomplete beta function (modified Lentz)."""
+    qab, qap, qam = a + b, a + 1.0, a - 1.0
+    first = 1.0 / _guard(1.0 - qab * x / qap)
+
+    def step(acc: Column, m: Column) -> Column:
+        m2 = 2 * m
+        even = m * (b - m) * x / ((qam + m2) * (a + m2))
+        d1 = 1.0 / _guard(1.0 + even * acc["d"])
+        c1 = _guard(1.0 + even / acc["c"])
+        odd = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
+        d2 = 1.0 / _guard(1.0 + odd * d1)
+        c2 = _guard(1.0 + odd / c1)
+        return F.struct(c2.alias("c"), d2.alias("d"), (acc["h"] * d1 * c1 * d2 * c2).alias("h"))
+
+    init = F.struct(F.lit(1.0).alias("c"), first.alias("d"), first.alias("h"))
+    return F.aggregate(F.sequence(F.lit(1), steps), init, step, lambda acc: acc["h"])
+
+
+def _t_p_by_beta(r: Column, dof: Column) -> Column:
+    """Two-sided p = I_x(v/2, 1/2) with x = 1 - r^2, for large v."""
+    x = F.greatest(F.lit(0.0), 1.0 - r * r)
+    a, b = dof / 2.0, F.lit(0.5)
+    log_beta = _log_gamma_large(a) + 0.5 * math.log(math.pi) - _log_gamma_large(a + 0.5)
+    front = F.exp(a * F.log(x) + b * F.log(1.0 - x) - log_beta)
+    steps = (F.ceil(5 * F.sqrt(a)) + 20).cast("int")
+    direct = front / a * _beta_fraction(x, a, b, steps)
+    mirrored = 1.0 - front / b * _beta_fraction(1.0 - x, b, a, steps)
+    return (F.when(x <= 0.0, 0.0).when(x >= 1.0, 1.0)
+            .when(x < (a + 1.0) / (a + b + 2.0), direct).otherwise(mirrored))
+
+
 def student_t_two_sided_p(r: Column, dof: Column) -> Column:
     """Two-sided p-value of a fit's slope from its r and integer dof >= 1."""
     s = F.abs(r)
@@ -111,7 +161,9 @@ def student_t_two_sided_p(r: Column, dof: Column) -> Column:
     u = (F.when(dof == 1, F.lit(0.0)).when(dof < 4, F.lit(1.0)).otherwise(series))
     inside = F.when(odd == 0, s * u).otherwise(
         (2.0 / math.pi) * (F.asin(s) + s * F.sqrt(c) * u))
-    return clamp(1.0 - inside, 0.0, 1.0)
+    by_series = 1.0 - inside
+    return clamp(F.when(dof <= SERIES_MAX_DOF, by_series).otherwise(_t_p_by_beta(r, dof)),
+                 0.0, 1.0)
 
 
 def fit_from_moments() -> dict[str, Column]:

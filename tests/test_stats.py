@@ -149,3 +149,22 @@ def test_box_stats_hazen_rule_and_outliers(spark):
                                 "g int, i int, v long")
     rows2 = {r.i: r for r in box_stats(df2, "v", ["g"], ["i"]).collect()}
     assert rows2[6].is_outlier is True and rows2[0].upper_whisker == 15
+
+
+@pytest.mark.parametrize("dof", [250, 1000, 20000])
+@pytest.mark.parametrize("r", [0.005, 0.03, 0.1])
+def test_p_value_for_many_degrees_of_freedom(spark, dof, r):
+    p = spark.range(1).select(student_t_two_sided_p(F.lit(r), F.lit(dof)).alias("p")).first().p
+    t = r * math.sqrt(dof / (1 - r * r))
+    assert p == pytest.approx(t_two_sided_p(t, dof), abs=1e-9)
+
+
+@pytest.mark.parametrize("dof", [60, 151, 200])
+def test_series_and_continued_fraction_agree(spark, dof):
+    from sightline.functions.stats import _t_p_by_beta
+
+    for r in (0.01, 0.1, 0.3, 0.6):
+        row = spark.range(1).select(
+            student_t_two_sided_p(F.lit(r), F.lit(dof)).alias("series"),
+            _t_p_by_beta(F.lit(r), F.lit(dof)).alias("beta")).first()
+        assert row.beta == pytest.approx(row.series, abs=1e-12)
