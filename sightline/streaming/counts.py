@@ -5,7 +5,8 @@ cells (taxon and month, or area, day and taxon), so its size is bounded by
 the number of cells, not by the number of rows.  There is no watermark:
 late rows update counts already emitted.  Each micro-batch writes the cells
 it changed (update mode) into its own batch folder; the current table is
-the latest value of each cell.
+the latest value of each cell.  A periodic compaction writes the current
+values as a snapshot, after which readers only scan newer batches.
 """
 
 from __future__ import annotations
@@ -17,7 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sightline.plans import prepare as pr
-from sightline.streaming.sinks import latest_per_key, write_batch
+from sightline.streaming.sinks import compact_updates, latest_per_key, write_batch
+
+TAXON_MONTH_CELL = ["taxon_id", "month_start"]
+AREA_DAY_CELL = ["area_code", "event_date", "taxon_id"]
+
+
+def compact_taxon_month_counts(spark: SparkSession, updates_dir: str, snapshot: str) -> None:
+    """Snapshot the current taxon-month counts so readers skip old batches."""
+    compact_updates(spark, updates_dir, TAXON_MONTH_CELL, ["n_obs"], snapshot)
+
+
+def compact_area_day_counts(spark: SparkSession, updates_dir: str, snapshot: str) -> None:
+    """Snapshot the current area-day-taxon counts so readers skip old batches."""
+    compact_updates(spark, updates_dir, AREA_DAY_CELL, ["n_obs"], snapshot)
 
 
 def prepared_stream(stream: DataFrame, taxon_names: DataFrame, areas: DataFrame) -> DataFrame:
@@ -48,9 +62,10 @@ def start_taxon_month_counts(stream: DataFrame, taxon_names: DataFrame, areas: D
                              available_now)
 
 
-def current_taxon_month_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
+def current_taxon_month_counts(spark: SparkSession, updates_dir: str,
+                               snapshot: str | None = None) -> DataFrame:
     """Current count per taxon and month from the stream's update log."""
-    return latest_per_key(spark, updates_dir, ["taxon_id", "month_start"], ["n_obs"])
+    return latest_per_key(spark, updates_dir, ["taxon_id", "month_start"], ["n_obs"], snapshot)
 
 
 def start_area_day_counts(stream: DataFrame, taxon_names: DataFrame, areas: DataFrame,
@@ -63,9 +78,11 @@ def start_area_day_counts(stream: DataFrame, taxon_names: DataFrame, areas: Data
                              checkpoint_dir, available_now)
 
 
-def current_area_day_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
+def current_area_day_counts(spark: SparkSession, updates_dir: str,
+                            snapshot: str | None = None) -> DataFrame:
     """Current sightings and distinct taxa per area code and day."""
-    cells = latest_per_key(spark, updates_dir, ["area_code", "event_date", "taxon_id"], ["n_obs"])
+    cells = latest_per_key(spark, updates_dir, ["area_code", "event_date", "taxon_id"],
+                           ["n_obs"], snapshot)
     return cells.groupBy("area_code", "event_date").agg(
         F.sum("n_obs").cast("long").alias("n_obs"),
         F.count(F.lit(1)).alias("n_taxa"))

@@ -27,10 +27,34 @@ def read_batches(spark: SparkSession, root: str, schema_columns: Sequence[str])
 
 
 def latest_per_key(spark: SparkSession, root: str, keys: Sequence[str],
-                   values: Sequence[str]) -> DataFrame:
+                   values: Sequence[str], snapshot: str | None = None) -> DataFrame:
     """Current value of each key from a log of update batches: the row of
-    the highest batch id.  A partial aggregate, so hot keys stay cheap."""
-    log = spark.read.parquet(root)
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN).cast("long"))
+    the highest batch id.  A partial aggregate, so hot keys stay cheap.
+
+    With a ``snapshot`` written by :func:`compact_updates`, only batches
+    after the snapshot are read (partition pruning on the batch id) and
+    combined with it.
+    """
+    log = spark.read.parquet(root).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        covered = base.select(F.max(BATCH_COLUMN)).scalar()
+        log = log.where(F.col(BATCH_COLUMN) > covered).unionByName(
+            base.select(*keys, *values, F.col(BATCH_COLUMN).cast("long")))
+    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN))
     return (log.groupBy(*keys).agg(latest.alias("_v"))
             .select(*keys, *[F.col("_v")[v].alias(v) for v in values]))
+
+
+def compact_updates(spark: SparkSession, root: str, keys: Sequence[str],
+                    values: Sequence[str], snapshot: str) -> None:
+    """Write the current value of every key, tagged with the last batch id
+    it covers, to ``snapshot`` (replacing an earlier snapshot there).
+
+    Readers then skip the batches the snapshot covers.  Nothing is deleted;
+    covered batch folders can be retired by the table's retention policy.
+    """
+    log = spark.read.parquet(root)
+    last = log.select(F.max(F.col(BATCH_COLUMN).cast("long"))).scalar()
+    current = latest_per_key(spark, root, keys, values)
+    current.withColumn(BATCH_COLUMN, last).write.mode("overwrite").parquet(snapshot)

@@ -79,6 +79,29 @@ def test_count_streams_keep_late_rows_across_restart(spark, tables):
     assert same_rows(counts.current_area_day_counts(spark, f"{work}/ad"), want_ad)
 
 
+def test_compacted_counts_equal_the_full_log(spark, tables):
+    raw, names, areas = tables
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parts = slices(raw, 4)
+    for i, part in enumerate(parts[:2]):
+        part.write.parquet(f"{work}/landing/arrival-{i}")
+
+    def run():
+        stream = preparation.read_sighting_stream(spark, f"{work}/landing/*", files_per_batch=1)
+        counts.start_taxon_month_counts(stream, names, areas, f"{work}/tm",
+                                        f"{work}/tm-checkpoint").awaitTermination()
+
+    run()
+    counts.compact_taxon_month_counts(spark, f"{work}/tm", f"{work}/tm-snapshot")
+    for i, part in enumerate(parts[2:], start=2):
+        part.write.parquet(f"{work}/landing/arrival-{i}")
+    run()
+    want = count_by(prepare_sightings(raw, names, areas), ["taxon_id", "month_start"])
+    full = counts.current_taxon_month_counts(spark, f"{work}/tm")
+    compacted = counts.current_taxon_month_counts(spark, f"{work}/tm", f"{work}/tm-snapshot")
+    assert same_rows(full, want) and same_rows(compacted, want)
+
+
 def test_incremental_append_skips_done_batches(spark, tables):
     raw, names, areas = tables
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
