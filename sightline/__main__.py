@@ -7,6 +7,8 @@ prepare     write prepared sightings (partitioned by year), quarantine, audits
 descriptive write every descriptive report from a prepared table
 forecast    write the trend and seasonal forecast tables from a prepared table
 world       prepare world counts and write the world reports
+stream-prepare  clean sighting files as they arrive (prepared + quarantine)
+stream-counts   keep taxon-month and area-day counts current as files arrive
 
 The session comes from ``spark-submit`` (or a local one); the shared folder
 for checkpoints is read from ``spark.checkpoint.dir``.
@@ -21,6 +23,7 @@ from sightline.plans.params import FOCUS_TAXON
 from sightline.session import build_session
 from sightline.sources import EXPORTS, ingest_all_exports
 from sightline.sources.tables import read_table
+from sightline.streaming import counts, preparation
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -44,9 +47,20 @@ def main(argv: list[str] | None = None) -> None:
     wld = sub.add_parser("world", help="world counts -> world reports")
     wld.add_argument("--data", required=True)
     wld.add_argument("--out", required=True)
+    for name in ("stream-prepare", "stream-counts"):
+        cmd = sub.add_parser(name)
+        cmd.add_argument("--landing", required=True, help="folder new sighting Parquet files land in")
+        cmd.add_argument("--lookups", required=True, help="folder of taxon_names and areas tables")
+        cmd.add_argument("--out", required=True, help="output and checkpoint folder")
+        cmd.add_argument("--files-per-batch", type=int, default=None)
+        cmd.add_argument("--until-caught-up", action="store_true",
+                         help="process what has landed, then stop")
     args = parser.parse_args(argv)
 
     spark = build_session("sightline-" + args.command)
+    if args.command.startswith("stream-"):
+        run_stream(spark, args)
+        return
     if args.command == "ingest":
         sources = {name: f"{args.exports.rstrip('/')}/{name}.csv" for name in EXPORTS}
         ingest_all_exports(spark, sources, args.out)
@@ -68,5 +82,25 @@ def main(argv: list[str] | None = None) -> None:
         listing.show(200, truncate=False)
 
 
+def run_stream(spark, args) -> None:
+    """Start a stream and wait for it (until caught up, or until stopped)."""
+    stream = preparation.read_sighting_stream(spark, args.landing, args.files_per_batch)
+    names = read_table(spark, args.lookups, "taxon_names")
+    areas = read_table(spark, args.lookups, "areas")
+    out = args.out.rstrip("/")
+    once = args.until_caught_up
+    if args.command == "stream-prepare":
+        queries = [preparation.start_preparation_stream(
+            stream, names, areas, f"{out}/prepared", f"{out}/quarantine", f"{out}/checkpoint",
+            available_now=once)]
+    else:
+        queries = [counts.start_taxon_month_counts(stream, names, areas, f"{out}/taxon_month",
+                                                   f"{out}/taxon_month_checkpoint", once),
+                   counts.start_area_day_counts(stream, names, areas, f"{out}/area_day",
+                                                f"{out}/area_day_checkpoint", once)]
+    for query in queries:
+        query.awaitTermination()
+
+
 if __name__ == "__main__":
     main()
