@@ -7,6 +7,7 @@ prepare     write prepared sightings (partitioned by year), quarantine, audits
 descriptive write every descriptive report from a prepared table
 forecast    write the trend and seasonal forecast tables from a prepared table
 world       prepare world counts and write the world reports
+all         all of prepare, descriptive, forecast and world in one run
 stream-prepare  clean sighting files as they arrive (prepared + quarantine)
 stream-counts   keep taxon-month and area-day counts current as files arrive
 
@@ -44,6 +45,10 @@ def main(argv: list[str] | None = None) -> None:
             cmd.add_argument("--area-stats", required=True, help="area_stats table")
         else:
             cmd.add_argument("--taxon", type=int, default=FOCUS_TAXON)
+    every = sub.add_parser("all", help="prepare once and write every report table")
+    every.add_argument("--data", required=True, help="folder of <table>.parquet")
+    every.add_argument("--out", required=True)
+    every.add_argument("--taxon", type=int, default=FOCUS_TAXON)
     wld = sub.add_parser("world", help="world counts -> world reports")
     wld.add_argument("--data", required=True)
     wld.add_argument("--out", required=True)
@@ -69,6 +74,8 @@ def main(argv: list[str] | None = None) -> None:
         listing = runs.run_preparation(spark, read_table(spark, args.data, "sightings"),
                                        read_table(spark, args.data, "taxon_names"),
                                        read_table(spark, args.data, "areas"), args.out)
+    elif args.command == "all":
+        listing = runs.run_all_reports(spark, args.data, args.out, args.taxon)
     elif args.command == "descriptive":
         listing = runs.run_descriptive_reports(spark, runs.read_prepared(spark, args.prepared),
                                                spark.read.parquet(args.area_stats), args.out)

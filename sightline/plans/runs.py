@@ -120,13 +120,9 @@ def run_descriptive_reports(spark: SparkSession, prepared: DataFrame,
     return write_reports(spark, reports, out_dir)
 
 
-def run_forecast_reports(spark: SparkSession, prepared: DataFrame, out_dir: str,
-                         taxon: int = FOCUS_TAXON) -> DataFrame:
-    """Annual trend, monthly history, monthly trends, forecast, timeline and
-    chart lines of one taxon, plus the all-taxa trend tables."""
-    write_table(d.count_cube(prepared), table_path(out_dir, "count_cube"))
-    cube = read_table(spark, out_dir, "count_cube")
-    reports = {
+def forecast_reports(cube: DataFrame, taxon: int = FOCUS_TAXON) -> dict[str, DataFrame]:
+    """The trend and forecast tables, built from the count cube."""
+    return {
         "taxon_annual_trend": fc.taxon_annual_trend(cube, taxon),
         "taxon_monthly_history": fc.taxon_monthly_history(cube, taxon),
         "taxon_monthly_trends": fc.taxon_monthly_trends(cube, taxon),
@@ -138,7 +134,33 @@ def run_forecast_reports(spark: SparkSession, prepared: DataFrame, out_dir: str,
         "all_taxa_monthly_forecast": fc.all_taxa_monthly_forecast(cube),
         "all_taxa_timeline": fc.all_taxa_timeline(cube),
     }
-    return write_reports(spark, reports, out_dir)
+
+
+def run_forecast_reports(spark: SparkSession, prepared: DataFrame, out_dir: str,
+                         taxon: int = FOCUS_TAXON) -> DataFrame:
+    """Annual trend, monthly history, monthly trends, forecast, timeline and
+    chart lines of one taxon, plus the all-taxa trend tables."""
+    write_table(d.count_cube(prepared), table_path(out_dir, "count_cube"))
+    cube = read_table(spark, out_dir, "count_cube")
+    return write_reports(spark, forecast_reports(cube, taxon), out_dir)
+
+
+def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str,
+                    taxon: int = FOCUS_TAXON) -> DataFrame:
+    """Prepare once, build the count cube once, and write the preparation,
+    descriptive, forecast and world tables of a data folder into
+    ``out_dir``; list every table written."""
+    listing = run_preparation(spark, read_table(spark, data_dir, "sightings"),
+                              read_table(spark, data_dir, "taxon_names"),
+                              read_table(spark, data_dir, "areas"), out_dir)
+    prepared = read_prepared(spark, table_path(out_dir, "prepared_sightings"))
+    descriptive = run_descriptive_reports(spark, prepared, read_table(spark, data_dir, "area_stats"),
+                                          out_dir)
+    cube = read_table(spark, out_dir, "count_cube")
+    trends = write_reports(spark, forecast_reports(cube, taxon), out_dir)
+    world = run_world_reports(spark, read_table(spark, data_dir, "monthly_counts"),
+                              read_table(spark, data_dir, "countries"), out_dir)
+    return listing.unionByName(descriptive).unionByName(trends).unionByName(world)
 
 
 def run_world_reports(spark: SparkSession, counts: DataFrame, countries: DataFrame,
@@ -217,3 +239,7 @@ def prepare_monthly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
                 table_path(out_dir, "prepared_monthly_counts"))
     write_table(w.country_join_audit(counts, countries), table_path(out_dir, "country_join_audit"))
     return read_table(spark, out_dir, "prepared_monthly_counts").select(*w.PREPARED_COUNT_COLUMNS)
+
+
+def run_all_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_all_reports(spark, data_dir, scratch_folder(spark, "all-reports"))

@@ -73,3 +73,16 @@ def test_preparation_run_writes_tables_and_matching_audits(spark, data_root):
         assert_same_rows(read_table(spark, out, name), con, sql)
     raw_rows = read_table(spark, data_dir, "sightings").count()
     assert listing["prepared_sightings"] + listing["rejected_sightings"] == raw_rows
+
+
+def test_run_all_reports_writes_every_table_once(spark, data_root):
+    import tempfile
+
+    from sightline.plans.runs import CUBE_REPORTS, run_all_reports
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = [r.table_name for r in run_all_reports(spark, f"{data_root}/sf0.001", out).collect()]
+    assert len(names) == len(set(names))
+    for name in ["prepared_sightings", "rejected_sightings", "cleaning_funnel", *CUBE_REPORTS,
+                 "taxon_timeline", "all_taxa_monthly_forecast", "world_migration_frames"]:
+        assert name in names, name
