@@ -100,12 +100,11 @@ def calendar_counts(df: DataFrame, grain: str, by: Sequence[str] = (),
     ``grain`` is ``year``, ``month`` (first of each calendar month) or
     ``month_of_year`` (1-12, pooled over years).  Empty periods have no row.
     """
-    period = {"year": F.year(date_col).alias("year"),
-              "month": F.trunc(date_col, "month").alias("month_start"),
-              "month_of_year": F.month(date_col).alias("month")}[grain]
-    keyed = df.select(*by, period, *([weight] if weight else []),
-                      *([ROWS] if ROWS in df.columns and not weight else []))
-    keys = [*by, keyed.columns[len(by)]]
+    period_name, period = {"year": ("year", F.year(date_col)),
+                           "month": ("month_start", F.trunc(date_col, "month")),
+                           "month_of_year": ("month", F.month(date_col))}[grain]
+    keyed = df.withColumn(period_name, period)
+    keys = [*by, period_name]
     if weight:
         return sum_by(keyed, keys, weight, name)
     return count_by(keyed, keys, name)
