@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from sightline.functions.dates import as_date
 from sightline.functions.stats import pearson_r
 from sightline.operators.aggregate import (count_and_distinct, count_by,
-                                           mean_of_counts, row_count,
-                                           with_group_scale, with_scale)
+                                           mean_of_counts, row_count)
+from sightline.operators.maps import map_frames, map_table
 from sightline.operators.lookup import broadcast_if_bounded
 from sightline.operators.ranking import head_rows, top_k, top_k_per_group
 from sightline.operators.summary import box_stats, summarize
@@ -73,7 +73,7 @@ def area_counts(prepared: DataFrame) -> DataFrame:
 
 def area_counts_map(prepared: DataFrame) -> DataFrame:
     """Map table: sightings per area with a colour scale from 0 to the largest count."""
-    return with_scale(area_counts(prepared), "n_obs")
+    return map_table(area_counts(prepared), "area_code", "area", "n_obs")
 
 
 def stats_table(area_stats: DataFrame) -> DataFrame:
@@ -100,8 +100,7 @@ def area_correlations(prepared: DataFrame, area_stats: DataFrame) -> DataFrame:
 
 def population_map(prepared: DataFrame, area_stats: DataFrame) -> DataFrame:
     """Map table: population of each area with sightings and a stats row, one scale."""
-    cov = area_covariates(prepared, area_stats).select("area", "area_code", "population")
-    return with_scale(cov, "population")
+    return map_table(area_covariates(prepared, area_stats), "area_code", "area", "population")
 
 
 def area_taxon_counts(prepared: DataFrame) -> DataFrame:
@@ -251,20 +250,20 @@ def taxon_by_month(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
 def taxon_year_frames(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
     """Animated map data: one taxon per year and area, one scale for all years."""
     counts = count_by(of_taxon(complete_years(prepared), taxon), ["year", "area", "area_code"])
-    return with_scale(counts, "n_obs")
+    return map_frames(counts, "year", "area_code", "area", "n_obs")
 
 
 def taxon_season_frames(prepared: DataFrame, taxon: int = FOCUS_TAXON) -> DataFrame:
     """Animated map data: one taxon per month of the year and area, years pooled."""
     counts = count_by(of_taxon(complete_years(prepared), taxon), ["month", "area", "area_code"])
-    return with_scale(counts, "n_obs")
+    return map_frames(counts, "month", "area_code", "area", "n_obs")
 
 
 def taxon_year_map(prepared: DataFrame, taxon: int = FOCUS_TAXON,
                    year: int = FOCUS_YEAR) -> DataFrame:
     """Map data for one taxon in one year, scaled on that year alone."""
     counts = count_by(of_taxon(in_year(prepared, year), taxon), ["area", "area_code"])
-    return with_scale(counts, "n_obs")
+    return map_table(counts, "area_code", "area", "n_obs")
 
 
 def taxon_months_in_year(prepared: DataFrame, taxon: int = FOCUS_TAXON,
@@ -317,13 +316,13 @@ def taxon_area_means_summary(prepared: DataFrame, taxon: int = FOCUS_TAXON,
 def all_taxa_year_frames(prepared: DataFrame) -> DataFrame:
     """Per taxon, year and area counts with one colour scale per taxon."""
     counts = count_by(complete_years(prepared), ["taxon_id", "year", "area", "area_code"])
-    return with_group_scale(counts, "n_obs", ["taxon_id"])
+    return map_frames(counts, "year", "area_code", "area", "n_obs", by=["taxon_id"])
 
 
 def all_taxa_season_frames(prepared: DataFrame) -> DataFrame:
     """Per taxon, month-of-year and area counts with one colour scale per taxon."""
     counts = count_by(complete_years(prepared), ["taxon_id", "month", "area", "area_code"])
-    return with_group_scale(counts, "n_obs", ["taxon_id"])
+    return map_frames(counts, "month", "area_code", "area", "n_obs", by=["taxon_id"])
 
 
 def all_taxa_seasonality_box(prepared: DataFrame) -> DataFrame:
