@@ -18,18 +18,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.functions.dates import as_date
+from sightline.functions.dates import as_date, repair_dates
 from sightline.functions.stats import pearson_r
 from sightline.operators.aggregate import (count_and_distinct, count_by,
                                            mean_of_counts, row_count)
-from sightline.operators.maps import map_frames, map_table
 from sightline.operators.lookup import broadcast_if_bounded
+from sightline.operators.maps import map_frames, map_table
 from sightline.operators.ranking import head_rows, top_k, top_k_per_group
 from sightline.operators.summary import box_stats, summarize
 from sightline.plans.params import COMPLETE_END, FOCUS_TAXON, FOCUS_YEAR
 from sightline.plans.prepare import prepared_from
 from sightline.sources.tables import read_table
-from sightline.functions.dates import repair_dates
 
 BOX_COLUMNS = ["q1", "median", "q3", "lower_whisker", "upper_whisker", "is_outlier"]
 
