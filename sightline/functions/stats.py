@@ -14,11 +14,13 @@ of freedom (Abramowitz and Stegun, Handbook of Mathematical Functions,
 
 where ``u`` sums the terms t(0) = 1, t(k) = t(k-1) * c * (2k-1+o)/(2k+o)
 for k = 0 .. floor(v/2) - 1 (``o = v mod 2``; no terms when v = 1).  The
-p-value is 1 - A.  The series costs O(v), so above ``SERIES_MAX_DOF`` degrees
-of freedom the p-value is the regularized incomplete beta function
-I_x(v/2, 1/2) at x = 1 - r^2, evaluated by its continued fraction (modified
-Lentz, Numerical Recipes 6.4), which needs O(sqrt(v)) steps, with the log
-beta function from Stirling's series.
+p-value is 1 - A.  The series is exact for every v and costs O(v).  For fits
+over many points, ``large_dof=True`` switches to the regularized incomplete
+beta function I_x(v/2, 1/2) at x = 1 - r^2 above ``SERIES_MAX_DOF`` degrees
+of freedom, evaluated by its continued fraction (modified Lentz, Numerical
+Recipes 6.4) in O(sqrt(v)) steps, with the log beta function from
+Stirling's series.  It is opt-in because the extra higher-order expression
+adds about a second of planning to every query that contains it.
 """
 
 from __future__ import annotations
@@ -57,8 +59,8 @@ def pearson_r(y: str, x: str) -> Column:
 
 
 def _exact_centred(n: Column, s_ab: Column, s_a: Column, s_b: Column) -> Column:
-    """n * sum(a*b) - sum(a) * sum(b) in exact decimal arithmetic, as a
-    double; NULL if an intermediate value overflows 38 digits."""
+    """n * sum(a*b) - sum(a) * sum(b) in exact 64-bit integer arithmetic, as
+    a double; NULL if an intermediate value overflows."""
     return F.try_subtract(F.try_multiply(n, s_ab), F.try_multiply(s_a, s_b)).cast("double")
 
 
@@ -69,8 +71,9 @@ def fit_moments(y: str, x: str, exact: bool = False) -> list[Column]:
     factor.  With ``exact`` (integer x and y, such as years and counts) the
     sums are n times the centred sums computed from exact integer sums:
     points exactly on a line then give r = 1 and a zero standard error
-    exactly, instead of rounding noise.  Sums that would overflow 38 digits
-    fall back to the one-pass ``regr_*`` aggregates.
+    exactly, instead of rounding noise.  The integer sums stay 64-bit
+    (fixed-width, so the aggregate keeps its fast hash path); a sum that
+    would overflow falls back to the one-pass ``regr_*`` aggregates.
     """
     moments = [F.regr_count(y, x).cast("long").alias("_n"),
                F.regr_avgx(y, x).alias("_mean_x"), F.regr_avgy(y, x).alias("_mean_y"),
@@ -79,12 +82,12 @@ def fit_moments(y: str, x: str, exact: bool = False) -> list[Column]:
         return moments + [F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"),
                           F.regr_sxy(y, x).alias("_sxy")]
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
-    xd = F.when(both, F.col(x).cast("decimal(38,0)"))
-    yd = F.when(both, F.col(y).cast("decimal(38,0)"))
-    n = F.count_if(both).cast("decimal(38,0)")
-    sx, sy = F.sum(xd), F.sum(yd)
-    sxx, syy, sxy = (F.sum(F.try_multiply(xd, xd)), F.sum(F.try_multiply(yd, yd)),
-                     F.sum(F.try_multiply(xd, yd)))
+    xl = F.when(both, F.col(x).cast("long"))
+    yl = F.when(both, F.col(y).cast("long"))
+    n = F.count_if(both)
+    sx, sy = F.try_sum(xl), F.try_sum(yl)
+    sxx, syy, sxy = (F.try_sum(F.try_multiply(xl, xl)), F.try_sum(F.try_multiply(yl, yl)),
+                     F.try_sum(F.try_multiply(xl, yl)))
     moments[1] = F.coalesce(sx.cast("double") / n.cast("double"), F.regr_avgx(y, x)).alias("_mean_x")
     moments[2] = F.coalesce(sy.cast("double") / n.cast("double"), F.regr_avgy(y, x)).alias("_mean_y")
     return moments + [
@@ -137,13 +140,16 @@ def _t_p_by_beta(r: Column, dof: Column) -> Column:
     log_beta = _log_gamma_large(a) + 0.5 * math.log(math.pi) - _log_gamma_large(a + 0.5)
     front = F.exp(a * F.log(x) + b * F.log(1.0 - x) - log_beta)
     steps = (F.ceil(5 * F.sqrt(a)) + 20).cast("int")
-    direct = front / a * _beta_fraction(x, a, b, steps)
-    mirrored = 1.0 - front / b * _beta_fraction(1.0 - x, b, a, steps)
+    # The fraction converges fast below (a+1)/(a+b+2); above it, use
+    # I_x(a, b) = 1 - I_{1-x}(b, a).  One fraction serves both sides.
+    direct = x < (a + 1.0) / (a + b + 2.0)
+    fraction = _beta_fraction(F.when(direct, x).otherwise(1.0 - x), F.when(direct, a).otherwise(b),
+                              F.when(direct, b).otherwise(a), steps)
     return (F.when(x <= 0.0, 0.0).when(x >= 1.0, 1.0)
-            .when(x < (a + 1.0) / (a + b + 2.0), direct).otherwise(mirrored))
+            .when(direct, front / a * fraction).otherwise(1.0 - front / b * fraction))
 
 
-def student_t_two_sided_p(r: Column, dof: Column) -> Column:
+def student_t_two_sided_p(r: Column, dof: Column, large_dof: bool = False) -> Column:
     """Two-sided p-value of a fit's slope from its r and integer dof >= 1."""
     s = F.abs(r)
     c = F.greatest(F.lit(0.0), 1.0 - r * r)
@@ -162,12 +168,16 @@ def student_t_two_sided_p(r: Column, dof: Column) -> Column:
     inside = F.when(odd == 0, s * u).otherwise(
         (2.0 / math.pi) * (F.asin(s) + s * F.sqrt(c) * u))
     by_series = 1.0 - inside
+    if not large_dof:
+        return clamp(by_series, 0.0, 1.0)
     return clamp(F.when(dof <= SERIES_MAX_DOF, by_series).otherwise(_t_p_by_beta(r, dof)),
                  0.0, 1.0)
 
 
-def fit_from_moments() -> dict[str, Column]:
-    """Fit columns from the moment columns of :func:`fit_moments`.
+def fit_from_moments(large_dof: bool = False) -> list[dict[str, Column]]:
+    """Fit columns from the moment columns of :func:`fit_moments`, as two
+    stages to add in order (the second refers to ``slope`` and ``r`` by
+    name, which keeps the p-value expression small).
 
     Rules that keep one sparse series from failing a job: fewer than two
     points or a constant x give a NULL fit; a constant y gives slope 0, r 0,
@@ -177,17 +187,20 @@ def fit_from_moments() -> dict[str, Column]:
     n, sxx, syy, sxy = F.col("_n"), F.col("_sxx"), F.col("_syy"), F.col("_sxy")
     no_fit = n.isNull() | (n < 2) | sxx.isNull() | F.col("_flat_x")
     flat_y = F.col("_flat_y")
-    slope = F.when(no_fit, None).when(flat_y, 0.0).otherwise(sxy / sxx)
-    r = (F.when(no_fit, None).when(flat_y, 0.0)
-         .otherwise(clamp(sxy / F.sqrt(sxx * syy), -1.0, 1.0)))
-    dof = n - 2
-    std_err = (F.when(no_fit, None).when(flat_y | (n == 2), 0.0)
-               .otherwise(F.sqrt(F.greatest(F.lit(0.0), 1.0 - r * r) * syy / sxx / dof)))
-    p_value = (F.when(no_fit, None).when(flat_y, 1.0).when(n == 2, 0.0)
-               .otherwise(student_t_two_sided_p(r, dof)))
-    intercept = F.col("_mean_y") - slope * F.col("_mean_x")
-    return {"slope": slope, "intercept": intercept, "r": r,
-            "p_value": p_value, "std_err": std_err}
+    first = {
+        "slope": F.when(no_fit, None).when(flat_y, 0.0).otherwise(sxy / sxx),
+        "r": (F.when(no_fit, None).when(flat_y, 0.0)
+              .otherwise(clamp(sxy / F.sqrt(sxx * syy), -1.0, 1.0))),
+    }
+    r, dof = F.col("r"), n - 2
+    second = {
+        "intercept": F.col("_mean_y") - F.col("slope") * F.col("_mean_x"),
+        "std_err": (F.when(no_fit, None).when(flat_y | (n == 2), 0.0)
+                    .otherwise(F.sqrt(F.greatest(F.lit(0.0), 1.0 - r * r) * syy / sxx / dof))),
+        "p_value": (F.when(no_fit, None).when(flat_y, 1.0).when(n == 2, 0.0)
+                    .otherwise(student_t_two_sided_p(r, dof, large_dof))),
+    }
+    return [first, second]
 
 
 def line_value(x: Column) -> Column:

@@ -154,11 +154,20 @@ def test_box_stats_hazen_rule_and_outliers(spark):
 @pytest.mark.parametrize("dof", [250, 1000, 20000])
 @pytest.mark.parametrize("r", [0.005, 0.03, 0.1])
 def test_p_value_for_many_degrees_of_freedom(spark, dof, r):
-    p = spark.range(1).select(student_t_two_sided_p(F.lit(r), F.lit(dof)).alias("p")).first().p
+    p = spark.range(1).select(student_t_two_sided_p(F.lit(r), F.lit(dof), large_dof=True)
+                              .alias("p")).first().p
     t = r * math.sqrt(dof / (1 - r * r))
     assert p == pytest.approx(t_two_sided_p(t, dof), abs=1e-9)
 
 
+def test_large_dof_fit_uses_the_fraction(spark):
+    xs = list(range(400))
+    df = spark.createDataFrame([(x, float(x % 7) + 0.01 * x) for x in xs], "x int, y double")
+    series = linear_trend(df, "x", "y").first()
+    fraction = linear_trend(df, "x", "y", large_dof=True).first()
+    assert fraction.p_value == pytest.approx(series.p_value, abs=1e-12)
+
+
 @pytest.mark.parametrize("dof", [60, 151, 200])
 def test_series_and_continued_fraction_agree(spark, dof):
     from sightline.functions.stats import _t_p_by_beta
