@@ -21,8 +21,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from sightline.llm.words import mixed, text_chunks, whole_windows, windows, words_of
 
@@ -37,10 +38,10 @@ _WINDOW = np.dtype([("digest", "<u8"), ("check", "<u4"), ("doc", "<u4"), ("start
 _RUN = np.dtype([("doc", "<u4"), ("start", "<u4"), ("count", "<u4")])
 
 
-def keyed(docs: DataFrame) -> DataFrame:
+def keyed(docs: DataFrame, *more: Column) -> DataFrame:
     """The rows' texts under a key: the id (null counts as the smallest), then a hash of the text."""
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("_id"),
-                       F.xxhash64("text").alias("_text_hash"), "text")
+                       F.xxhash64("text").alias("_text_hash"), "text", *more)
 
 
 def _anchors(hashes: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -300,31 +301,31 @@ def _kept(chunk: pa.RecordBatch, length: int, keep_spacing: bool) -> pa.RecordBa
             texts.append("\n".join(data[s[a]:e[b - 1]].tobytes().decode() for a, b in zip(edge[::2], edge[1::2])))
         else:
             texts.append(" ".join(data[a:b].tobytes().decode() for a, b in zip(s[~own], e[~own])))
-    columns = {n: chunk.column(n) for n in chunk.schema.names if n not in ("text", "runs")}
-    return pa.record_batch(columns | {"text": pa.array(texts, pa.string()), "n_words": pa.array(np.diff(found.first), pa.int64()),
+    return pa.record_batch({"row": chunk.column("row"), "text": pa.array(texts, pa.string()), "n_words": pa.array(np.diff(found.first), pa.int64()),
                                       "n_removed": pa.array(removed, pa.int64())})
 
 
 def without_repeats(docs: DataFrame, length: int = 20, keep_spacing: bool = True) -> DataFrame:
     """Drop every word covered by a window whose words also start earlier.
 
-    Returns doc_id, text, n_words and n_removed, one row per input row.  With
-    ``keep_spacing`` untouched texts stay as they are and kept passages keep
-    their own spacing, joined by a newline; without it the kept words are
-    joined by single spaces.  Windows are judged on the input.  A null text
-    has no words (it stays null with ``keep_spacing``, else it becomes
-    empty).  Rows that repeat an id and text count as one document; a null id
-    sorts first.  Other columns are ignored.
+    Returns, per input row, ``row`` (the input's other columns), ``text`` (what is
+    left), n_words and n_removed.  With ``keep_spacing`` untouched texts stay
+    as they are and kept passages keep their own spacing, joined by a newline;
+    without it the kept words are joined by single spaces.  Windows are judged
+    on the input.  A null text has no words (it stays null with
+    ``keep_spacing``, else it becomes empty).  Rows that repeat an id and text
+    count as one document; a null id sorts first.
     """
     runs = (repeated_runs(docs, length).groupBy(*_ROW_KEY)
             .agg(F.collect_list(F.struct("start", "count")).alias("runs")))
-    rows = keyed(docs.select("doc_id", "text")).withColumn("doc_id", F.when(F.col("_id") != -2**63, F.col("_id")))
-    return (rows.join(runs, _ROW_KEY, "left").select("doc_id", "text", "runs")
-            .mapInArrow(_rebuilt(length, keep_spacing), "doc_id long, text string, n_words long, n_removed long"))
+    rows = keyed(docs, F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row")).join(runs, _ROW_KEY, "left").select("row", "text", "runs")
+    kind = (StructType().add("row", rows.schema["row"].dataType).add("text", StringType())
+            .add("n_words", LongType()).add("n_removed", LongType()))
+    return rows.mapInArrow(_rebuilt(length, keep_spacing), kind)
 
 
 def repeated_passages_report(spark, data_dir: str) -> DataFrame:
     """Words removed per document of ``documents``, and a digest of the words kept."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return (without_repeats(docs, keep_spacing=False)
-            .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
+            .select("row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
