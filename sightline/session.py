@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,9 +53,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run's files."""
+    """The path of a folder that no other run uses, under the checkpoint root; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
