@@ -9,9 +9,11 @@ probability of their weighted Jaccard similarity.  Regions are only searched
 up to the rank at which about ``k log k`` darts have landed, so the cost is
 one hash per shingle plus a constant per document.
 
-Bands of coordinates give buckets.  The members of a bucket are compared with
-one hub, never with each other; those that differ from it go on with a new hub
-until none is left.  Confirmed links are joined into classes.
+Bands of coordinates and the text's size class give buckets.  The members of a
+bucket are compared with one hub, never with each other.  Those that differ
+from it, mostly texts that share a passage, go on into buckets of two bands
+each, which take a new hub until none is left.  Confirmed links are joined
+into classes.
 """
 
 from __future__ import annotations
@@ -83,15 +85,26 @@ def _band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _signed(bands: int, rows: int):
+def _with_size(keys: np.ndarray, weight: np.ndarray, similarity: float) -> np.ndarray:
+    """Each band's key for a text's size class and for the next one.
+
+    Similar texts differ in size by less than a class, so they share one.
+    """
+    size = np.floor(np.log(np.maximum(weight, 1)) / -np.log(similarity - 1e-6)).astype(np.uint64)[:, None]
+    both = [mixed(keys.view(np.uint64) + (size + np.uint64(n)) * _ODD) for n in (0, 1)]
+    return np.concatenate(both, axis=1).view(np.int64)
+
+
+def _signed(bands: int, rows: int, similarity: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch):
                 words = words_of(chunk.column("text"))
                 regions, doc = weight_regions(words)
                 keys = _band_keys(dart_signatures(regions, doc, chunk.num_rows, bands * rows), bands)
+                keys = _with_size(keys, np.bincount(doc, minlength=chunk.num_rows), similarity)
                 some = np.diff(words.first) > 0
-                offsets = np.concatenate([[0], np.cumsum(some * bands)]).astype(np.int32)
+                offsets = np.concatenate([[0], np.cumsum(some * keys.shape[1])]).astype(np.int32)
                 yield pa.record_batch({"doc_id": chunk.column("doc_id"), "digest": chunk.column("digest"),
                                        "keys": pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[some].ravel()))})
 
@@ -128,6 +141,11 @@ def _compared(similarity: float):
     return run
 
 
+def _shared(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets with several members."""
+    return buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key").select("key", "doc_id")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row per input row: doc_id and class_id, the smallest id among its near duplicates.
 
@@ -141,26 +159,36 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(texts.withColumn("digest", F.unhex(F.md5("text")))
-                    .mapInArrow(_signed(bands, rows), "doc_id long, digest binary, keys array<long>"), "signatures")
+                    .mapInArrow(_signed(bands, rows, similarity), "doc_id long, digest binary, keys array<long>"), "signatures")
     # Copies have equal signatures; one of each goes on.
     known = signed.where(F.col("doc_id").isNotNull() & (F.size("keys") > 0))
     one = known.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     firsts = known.join(one.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    buckets = firsts.select("doc_id", F.explode("keys").alias("key")).distinct()
-    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = stored(buckets.join(shared, "key"), "buckets")
+    members = stored(_shared(firsts.select("doc_id", F.explode("keys").alias("key")).distinct()), "buckets")
     sets = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                   .mapInArrow(_region_sets, "doc_id long, regions binary"), "regions")
     links = known.join(one, "digest").where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    finer = False
     while not members.isEmpty():
-        hubs = members.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+        hubs = members.groupBy("key").agg(F.min("doc_id").alias("b"))
         against = members.withColumnRenamed("doc_id", "a").join(hubs, "key").where("a <> b")
         pairs = (against.select("a", "b").distinct()
                  .join(sets.toDF("a", "a_regions"), "a").join(sets.toDF("b", "b_regions"), "b"))
         checked = stored(pairs.mapInArrow(_compared(similarity), "a long, b long, near boolean"), "checked")
         links = links.union(checked.where("near").select("a", "b"))
-        members = stored(against.join(checked.where("not near"), ["a", "b"], "left_semi")
-                         .select("key", F.col("a").alias("doc_id")), "buckets")
+        apart = checked.where("not near")
+        if not finer:
+            # Most texts that differ from their hub are linked with it through others.
+            classes = smallest_member(links.distinct())
+            apart = (apart.join(classes.toDF("a", "a_class"), "a", "left").join(classes.toDF("b", "b_class"), "b", "left")
+                     .where("coalesce(a_class, a) <> coalesce(b_class, b)"))
+        left = against.join(apart, ["a", "b"], "left_semi").select("key", F.col("a").alias("doc_id"))
+        if not finer:
+            finer = True
+            other = left.join(firsts.select("doc_id", F.explode("keys").alias("other")), "doc_id").where("key <> other")
+            left = other.select("doc_id", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct()
+        members = stored(_shared(left), "buckets")
+        sets = stored(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "regions")
     classes = smallest_member(links.distinct())
     return (texts.select("doc_id").join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
