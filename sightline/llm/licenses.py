@@ -27,15 +27,15 @@ _WORD = re.compile(r"[\w.+-]*\w")
 
 
 def wording(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    return [w.lower() for w in _WORD.findall(text)]
 
 
-def differences(template: list[str], block: list[str]) -> tuple[int, int]:
-    """Template words that the block lacks, and words it has between those it shares."""
+def differences(template: list[str], block: list[str]) -> tuple[int, int, int, int]:
+    """Template words that the block lacks, words it has between those it shares, and where those start and end."""
     runs = [m for m in SequenceMatcher(None, template, block, autojunk=False).get_matching_blocks() if m.size]
     shared = sum(m.size for m in runs)
-    span = runs[-1].b + runs[-1].size - runs[0].b if runs else 0
-    return len(template) - shared, span - shared
+    start, end = (runs[0].b, runs[-1].b + runs[-1].size) if runs else (0, 0)
+    return len(template) - shared, end - start - shared, start, end
 
 
 class Scanner:
@@ -46,8 +46,8 @@ class Scanner:
         self.templates = [(name, wording(text), z.ZstdCompressor(level=3, dict_data=z.ZstdCompressionDict(
             " ".join(wording(text)).encode(), dict_type=z.DICT_TYPE_RAWCONTENT))) for name, texts in templates.items() for text in texts]
 
-    def best(self, block: str) -> tuple[str, int, int, int] | None:
-        """The confirmed template with the largest saving: name, bytes saved, words missing, words added."""
+    def best(self, block: str) -> tuple[int, int, str, int, int, int] | None:
+        """The confirmed template closest to the block: start and end character, name, bytes saved, words missing, words added."""
         words = wording(block)
         data = " ".join(words).encode()
         size = len(self.plain.compress(data))
@@ -58,10 +58,14 @@ class Scanner:
         for saved, _, name, own in ranked:
             if saved < max(least, 1):
                 break
-            missing, added = differences(own, words)
+            missing, added, start, end = differences(own, words)
             if missing + added <= TOLERANCE * len(own):
-                found.append((missing + added - len(own), name, saved, missing, added))
-        return min(found)[1:] if found else None
+                found.append((missing + added - len(own), name, saved, missing, added, start, end))
+        if not found:
+            return None
+        _, name, saved, missing, added, start, end = min(found)
+        places = [*_WORD.finditer(block)]
+        return places[start].start(), places[end - 1].end(), name, saved, missing, added
 
 
 def blocks(text: str) -> Iterator[tuple[int, str]]:
@@ -83,7 +87,7 @@ def _scanned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 # The lines of a paragraph that is a notice itself are not looked at again.
                 if start >= end and likely.search(block) and (found := scanner.best(block)):
                     end = start + len(block)
-                    rows.append((doc, start, end, *found))
+                    rows.append((doc, start + found[0], start + found[1], *found[2:]))
         names = ("doc_id", "start", "end", "license", "bytes_saved", "words_missing", "words_added")
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64())
         yield pa.record_batch({n: pa.array(v, k) for n, k, v in zip(names, kinds, zip(*rows) if rows else [[]] * 7)})
