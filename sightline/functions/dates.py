@@ -34,12 +34,13 @@ def day_text(text: Column) -> Column:
 
 def make_date_or_null(year: Column, month: Column, day: Column) -> Column:
     """The calendar date of three ints, or NULL if any is NULL or no such
-    date exists (month 13, 30 February).  Never raises, ANSI mode or not.
+    date exists (month 13, 30 February, a year before 1).  Never raises, ANSI
+    mode or not.
 
     Each part is referenced once, which keeps the expression small when the
     optimizer inlines it into filters pushed below the projection.
     """
-    return F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0),
+    return F.try_make_timestamp_ntz(F.nullif(F.greatest(year, F.lit(0)), F.lit(0)), month, day, F.lit(0), F.lit(0),
                                     F.lit(0)).cast("date")
 
 

@@ -14,13 +14,7 @@ of freedom (Abramowitz and Stegun, Handbook of Mathematical Functions,
 
 where ``u`` sums the terms t(0) = 1, t(k) = t(k-1) * c * (2k-1+o)/(2k+o)
 for k = 0 .. floor(v/2) - 1 (``o = v mod 2``; no terms when v = 1).  The
-p-value is 1 - A.  The series is exact for every v and costs O(v).  For fits
-over many points, ``large_dof=True`` switches to the regularized incomplete
-beta function I_x(v/2, 1/2) at x = 1 - r^2 above ``SERIES_MAX_DOF`` degrees
-of freedom, evaluated by its continued fraction (modified Lentz, Numerical
-Recipes 6.4) in O(sqrt(v)) steps, with the log beta function from
-Stirling's series.  It is opt-in because the extra higher-order expression
-adds about a second of planning to every query that contains it.
+p-value is 1 - A.  The series is exact for every v and costs O(v).
 """
 
 from __future__ import annotations
@@ -59,8 +53,8 @@ def pearson_r(y: str, x: str) -> Column:
 
 
 def _exact_centred(n: Column, s_ab: Column, s_a: Column, s_b: Column) -> Column:
-    """n * sum(a*b) - sum(a) * sum(b) in exact 64-bit integer arithmetic, as
-    a double; NULL if an intermediate value overflows."""
+    """n * sum(a*b) - sum(a) * sum(b) in exact decimal arithmetic, as a
+    double; NULL beyond 38 digits."""
     return F.try_subtract(F.try_multiply(n, s_ab), F.try_multiply(s_a, s_b)).cast("double")
 
 
@@ -69,11 +63,11 @@ def fit_moments(y: str, x: str, exact: bool = False) -> list[Column]:
 
     The fit only uses ratios of the centred sums, so they may carry a common
     factor.  With ``exact`` (integer x and y, such as years and counts) the
-    sums are n times the centred sums computed from exact integer sums:
+    sums are n times the centred sums computed from exact decimal sums:
     points exactly on a line then give r = 1 and a zero standard error
-    exactly, instead of rounding noise.  The integer sums stay 64-bit
-    (fixed-width, so the aggregate keeps its fast hash path); a sum that
-    would overflow falls back to the one-pass ``regr_*`` aggregates.
+    exactly, instead of rounding noise.  The same sums serve every size of
+    count; 38 digits hold counts up to about 10^17, and beyond that the fit
+    is NULL.
     """
     moments = [F.regr_count(y, x).cast("long").alias("_n"),
                F.regr_avgx(y, x).alias("_mean_x"), F.regr_avgy(y, x).alias("_mean_y"),
@@ -82,74 +76,22 @@ def fit_moments(y: str, x: str, exact: bool = False) -> list[Column]:
         return moments + [F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"),
                           F.regr_sxy(y, x).alias("_sxy")]
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
-    xl = F.when(both, F.col(x).cast("long"))
-    yl = F.when(both, F.col(y).cast("long"))
+    xd = F.when(both, F.col(x).cast("decimal(19,0)"))
+    yd = F.when(both, F.col(y).cast("decimal(19,0)"))
     n = F.count_if(both)
-    sx, sy = F.try_sum(xl), F.try_sum(yl)
-    sxx, syy, sxy = (F.try_sum(F.try_multiply(xl, xl)), F.try_sum(F.try_multiply(yl, yl)),
-                     F.try_sum(F.try_multiply(xl, yl)))
-    moments[1] = F.coalesce(sx.cast("double") / n.cast("double"), F.regr_avgx(y, x)).alias("_mean_x")
-    moments[2] = F.coalesce(sy.cast("double") / n.cast("double"), F.regr_avgy(y, x)).alias("_mean_y")
-    return moments + [
-        F.coalesce(_exact_centred(n, sxx, sx, sx), F.regr_sxx(y, x)).alias("_sxx"),
-        F.coalesce(_exact_centred(n, syy, sy, sy), F.regr_syy(y, x)).alias("_syy"),
-        F.coalesce(_exact_centred(n, sxy, sx, sy), F.regr_sxy(y, x)).alias("_sxy")]
+    sx, sy = F.try_sum(xd), F.try_sum(yd)
+    sxx, syy, sxy = (F.try_sum(F.try_multiply(a, b)) for a, b in ((xd, xd), (yd, yd), (xd, yd)))
+    moments[1] = (sx.cast("double") / n.cast("double")).alias("_mean_x")
+    moments[2] = (sy.cast("double") / n.cast("double")).alias("_mean_y")
+    n = n.cast("decimal(19,0)")
+    return moments + [_exact_centred(n, sxx, sx, sx).alias("_sxx"), _exact_centred(n, syy, sy, sy).alias("_syy"),
+                      _exact_centred(n, sxy, sx, sy).alias("_sxy")]
 
 
 MOMENT_COLUMNS = ["_n", "_mean_x", "_mean_y", "_flat_x", "_flat_y", "_sxx", "_syy", "_sxy"]
 
 
-SERIES_MAX_DOF = 200
-_TINY = 1e-300
-
-
-def _guard(value: Column) -> Column:
-    return F.when(F.abs(value) < _TINY, F.lit(_TINY)).otherwise(value)
-
-
-def _log_gamma_large(z: Column) -> Column:
-    """log Gamma(z) by Stirling's series; accurate to double precision for
-    z >= 50, the only range it is used in."""
-    return ((z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z)
-            - 1 / (360 * F.pow(z, 3)) + 1 / (1260 * F.pow(z, 5)) - 1 / (1680 * F.pow(z, 7)))
-
-
-def _beta_fraction(x: Column, a: Column, b: Column, steps: Column) -> Column:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    first = 1.0 / _guard(1.0 - qab * x / qap)
-
-    def step(acc: Column, m: Column) -> Column:
-        m2 = 2 * m
-        even = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d1 = 1.0 / _guard(1.0 + even * acc["d"])
-        c1 = _guard(1.0 + even / acc["c"])
-        odd = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d2 = 1.0 / _guard(1.0 + odd * d1)
-        c2 = _guard(1.0 + odd / c1)
-        return F.struct(c2.alias("c"), d2.alias("d"), (acc["h"] * d1 * c1 * d2 * c2).alias("h"))
-
-    init = F.struct(F.lit(1.0).alias("c"), first.alias("d"), first.alias("h"))
-    return F.aggregate(F.sequence(F.lit(1), steps), init, step, lambda acc: acc["h"])
-
-
-def _t_p_by_beta(r: Column, dof: Column) -> Column:
-    """Two-sided p = I_x(v/2, 1/2) with x = 1 - r^2, for large v."""
-    x = F.greatest(F.lit(0.0), 1.0 - r * r)
-    a, b = dof / 2.0, F.lit(0.5)
-    log_beta = _log_gamma_large(a) + 0.5 * math.log(math.pi) - _log_gamma_large(a + 0.5)
-    front = F.exp(a * F.log(x) + b * F.log(1.0 - x) - log_beta)
-    steps = (F.ceil(5 * F.sqrt(a)) + 20).cast("int")
-    # The fraction converges fast below (a+1)/(a+b+2); above it, use
-    # I_x(a, b) = 1 - I_{1-x}(b, a).  One fraction serves both sides.
-    direct = x < (a + 1.0) / (a + b + 2.0)
-    fraction = _beta_fraction(F.when(direct, x).otherwise(1.0 - x), F.when(direct, a).otherwise(b),
-                              F.when(direct, b).otherwise(a), steps)
-    return (F.when(x <= 0.0, 0.0).when(x >= 1.0, 1.0)
-            .when(direct, front / a * fraction).otherwise(1.0 - front / b * fraction))
-
-
-def student_t_two_sided_p(r: Column, dof: Column, large_dof: bool = False) -> Column:
+def student_t_two_sided_p(r: Column, dof: Column) -> Column:
     """Two-sided p-value of a fit's slope from its r and integer dof >= 1."""
     s = F.abs(r)
     c = F.greatest(F.lit(0.0), 1.0 - r * r)
@@ -167,14 +109,10 @@ def student_t_two_sided_p(r: Column, dof: Column, large_dof: bool = False) -> Co
     u = (F.when(dof == 1, F.lit(0.0)).when(dof < 4, F.lit(1.0)).otherwise(series))
     inside = F.when(odd == 0, s * u).otherwise(
         (2.0 / math.pi) * (F.asin(s) + s * F.sqrt(c) * u))
-    by_series = 1.0 - inside
-    if not large_dof:
-        return clamp(by_series, 0.0, 1.0)
-    return clamp(F.when(dof <= SERIES_MAX_DOF, by_series).otherwise(_t_p_by_beta(r, dof)),
-                 0.0, 1.0)
+    return clamp(1.0 - inside, 0.0, 1.0)
 
 
-def fit_from_moments(large_dof: bool = False) -> list[dict[str, Column]]:
+def fit_from_moments() -> list[dict[str, Column]]:
     """Fit columns from the moment columns of :func:`fit_moments`, as two
     stages to add in order (the second refers to ``slope`` and ``r`` by
     name, which keeps the p-value expression small).
@@ -185,7 +123,7 @@ def fit_from_moments(large_dof: bool = False) -> list[dict[str, Column]]:
     p 0.
     """
     n, sxx, syy, sxy = F.col("_n"), F.col("_sxx"), F.col("_syy"), F.col("_sxy")
-    no_fit = n.isNull() | (n < 2) | sxx.isNull() | F.col("_flat_x")
+    no_fit = n.isNull() | (n < 2) | sxx.isNull() | syy.isNull() | sxy.isNull() | F.col("_flat_x")
     flat_y = F.col("_flat_y")
     first = {
         "slope": F.when(no_fit, None).when(flat_y, 0.0).otherwise(sxy / sxx),
@@ -198,7 +136,7 @@ def fit_from_moments(large_dof: bool = False) -> list[dict[str, Column]]:
         "std_err": (F.when(no_fit, None).when(flat_y | (n == 2), 0.0)
                     .otherwise(F.sqrt(F.greatest(F.lit(0.0), 1.0 - r * r) * syy / sxx / dof))),
         "p_value": (F.when(no_fit, None).when(flat_y, 1.0).when(n == 2, 0.0)
-                    .otherwise(student_t_two_sided_p(r, dof, large_dof))),
+                    .otherwise(student_t_two_sided_p(r, dof))),
     }
     return [first, second]
 

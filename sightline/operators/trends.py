@@ -23,16 +23,13 @@ FIT_COLUMNS = ["slope", "intercept", "r", "p_value", "std_err"]
 
 
 def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = (),
-                 n_name: str = "n_years", keep_moments: bool = False,
-                 large_dof: bool = False) -> DataFrame:
+                 n_name: str = "n_years", keep_moments: bool = False) -> DataFrame:
     """Fit ``y`` on ``x`` per group of ``by``: count, slope, intercept, r,
     two-sided p-value and standard error of the slope.  Integer inputs
-    (years, counts) use exact centred sums.  Set ``large_dof`` when a group
-    may hold hundreds of points or more (fits over raw rows rather than
-    calendar periods): p-values then take O(sqrt(n)) steps instead of O(n)."""
+    (years, counts) use exact centred sums."""
     integral = all(isinstance(df.schema[c].dataType, IntegralType) for c in (x, y))
     fits = df.groupBy(*by).agg(*fit_moments(y, x, exact=integral))
-    for stage in fit_from_moments(large_dof):
+    for stage in fit_from_moments():
         fits = fits.withColumns(stage)
     fits = fits.withColumn(n_name, F.col("_n"))
     cols = [*by, n_name, *FIT_COLUMNS]

@@ -127,6 +127,13 @@ def all_taxa_annual_trends(prepared: DataFrame,
             .select("taxon_id", "n_years", *FIT_COLUMNS, f"predicted_{target_year}"))
 
 
+def taxon_area_annual_trends(prepared: DataFrame) -> DataFrame:
+    """Yearly trend of every taxon in every area: where it grows or declines."""
+    key = ["taxon_id", "area", "area_code"]
+    yearly = count_by(complete_years(prepared), [*key, "year"])
+    return linear_trend(yearly, "year", "n_obs", by=key)
+
+
 def all_taxa_monthly_history(prepared: DataFrame,
                              cutoff: str | dt.date = FORECAST_START) -> DataFrame:
     """Monthly counts of every taxon before the first projected month."""
@@ -199,6 +206,10 @@ def all_taxa_annual_trends_job(spark, data_dir):
     return all_taxa_annual_trends(prepared_from(spark, data_dir))
 
 
+def taxon_area_annual_trends_job(spark, data_dir):
+    return taxon_area_annual_trends(prepared_from(spark, data_dir))
+
+
 def all_taxa_monthly_trends_job(spark, data_dir):
     return all_taxa_monthly_trends(prepared_from(spark, data_dir))
 

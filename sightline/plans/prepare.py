@@ -35,6 +35,10 @@ PREPARED_COLUMNS = ["obs_id", "event_date", "month_start", "year", "month", "lat
                     "taxon_name", "scientific_name", "taxon_rank", "kingdom",
                     "phylum", "taxon_class", "taxon_order", "family", "genus"]
 
+_COLUMN_TYPES = {"obs_id": "long", "event_date": "date", "month_start": "date", "year": "int",
+                 "month": "int", "lat": "double", "lon": "double", "taxon_id": "long"}
+PREPARED_SCHEMA = ", ".join(f"{c} {_COLUMN_TYPES.get(c, 'string')}" for c in PREPARED_COLUMNS)
+
 STEPS = ["raw", "valid_month", "study_start", "taxon_and_coordinates",
          "valid_day", "known_area"]
 

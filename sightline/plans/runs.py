@@ -48,8 +48,11 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame],
 
 
 def read_prepared(spark: SparkSession, path: str) -> DataFrame:
-    """The prepared table with its columns in their documented order."""
-    return spark.read.parquet(path).select(*pr.PREPARED_COLUMNS)
+    """The prepared table with its columns in their documented order.
+
+    The schema is declared, as a preparation that keeps no row writes no file
+    to infer it from."""
+    return spark.read.schema(pr.PREPARED_SCHEMA).parquet(path).select(*pr.PREPARED_COLUMNS)
 
 
 def run_preparation(spark: SparkSession, raw: DataFrame, taxon_names: DataFrame,
@@ -66,8 +69,10 @@ def run_preparation(spark: SparkSession, raw: DataFrame, taxon_names: DataFrame,
               "taxon_name_coverage": pr.coverage_from_summary(summary),
               "area_join_audit": pr.area_audit_from_summary(summary)}
     listing = write_reports(spark, audits, out_dir)
-    for name in ("prepared_sightings", "rejected_sightings"):
-        one = spark.read.parquet(table_path(out_dir, name)).agg(F.count(F.lit(1)).alias("n_rows")) \
+    written = {"prepared_sightings": read_prepared(spark, table_path(out_dir, "prepared_sightings")),
+               "rejected_sightings": read_table(spark, out_dir, "rejected_sightings")}
+    for name, table in written.items():
+        one = table.agg(F.count(F.lit(1)).alias("n_rows")) \
             .select(F.lit(name).alias("table_name"), F.lit(table_path(out_dir, name)).alias("path"),
                     "n_rows")
         listing = listing.unionByName(one)

@@ -38,7 +38,8 @@ def latest_per_key(spark: SparkSession, root: str, keys: Sequence[str],
     log = spark.read.parquet(root).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
     if snapshot is not None:
         base = spark.read.parquet(snapshot)
-        covered = base.select(F.max(BATCH_COLUMN)).scalar()
+        # A snapshot of an empty log covers no batch.
+        covered = F.coalesce(base.select(F.max(BATCH_COLUMN)).scalar(), F.lit(-1))
         log = log.where(F.col(BATCH_COLUMN) > covered).unionByName(
             base.select(*keys, *values, F.col(BATCH_COLUMN).cast("long")))
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN))

@@ -67,6 +67,24 @@ def test_all_taxa_annual_trends(spark, tables):
         assert close(row.predicted_2023, want, 1e-6)
 
 
+def test_taxon_area_annual_trends(spark, tables):
+    rows = duck(tables).sql(f"""
+        SELECT taxon_id, area, area_code, year, count(*) FROM ({PREPARED_SIGHTINGS_SQL})
+        WHERE event_date < DATE '2023-01-01' GROUP BY ALL""").fetchall()
+    series = defaultdict(list)
+    for taxon, area, code, year, n in rows:
+        series[taxon, area, code].append((year, n))
+    got = {(r.taxon_id, r.area, r.area_code): r for r in forecast.taxon_area_annual_trends_job(spark, tables).collect()}
+    assert set(got) == set(series)
+    for key, points in series.items():
+        n, slope, intercept, r, p, se = python_fit(points)
+        row = got[key]
+        assert row.n_years == n
+        for a, b in [(row.slope, slope), (row.intercept, intercept), (row.r, r), (row.std_err, se)]:
+            assert close(a, b, 1e-6), (key, row)
+        assert close(row.p_value, p, 1e-5)
+
+
 def test_monthly_trends_and_forecast_for_every_taxon(spark, tables):
     rows = duck(tables).sql(f"""
         SELECT taxon_id, month_start, count(*) FROM ({PREPARED_SIGHTINGS_SQL})

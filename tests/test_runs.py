@@ -86,3 +86,14 @@ def test_run_all_reports_writes_every_table_once(spark, data_root):
     for name in ["prepared_sightings", "rejected_sightings", "cleaning_funnel", *CUBE_REPORTS,
                  "taxon_timeline", "all_taxa_monthly_forecast", "world_migration_frames"]:
         assert name in names, name
+
+
+def test_preparation_that_keeps_no_row(spark, data_root, tmp_path):
+    from sightline.plans.runs import read_prepared, run_preparation
+
+    read = lambda name: spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+    for name, raw in (("none", read("sightings").limit(0)), ("rejected", read("sightings").where("taxon_id is null"))):
+        out = str(tmp_path / name)
+        listing = {r.table_name: r.n_rows for r in run_preparation(spark, raw, read("taxon_names"), read("areas"), out).collect()}
+        assert listing["prepared_sightings"] == 0 and listing["rejected_sightings"] == raw.count()
+        assert read_prepared(spark, f"{out}/prepared_sightings.parquet").count() == 0

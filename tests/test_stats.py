@@ -154,26 +154,22 @@ def test_box_stats_hazen_rule_and_outliers(spark):
 @pytest.mark.parametrize("dof", [250, 1000, 20000])
 @pytest.mark.parametrize("r", [0.005, 0.03, 0.1])
 def test_p_value_for_many_degrees_of_freedom(spark, dof, r):
-    p = spark.range(1).select(student_t_two_sided_p(F.lit(r), F.lit(dof), large_dof=True)
+    p = spark.range(1).select(student_t_two_sided_p(F.lit(r), F.lit(dof))
                               .alias("p")).first().p
     t = r * math.sqrt(dof / (1 - r * r))
     assert p == pytest.approx(t_two_sided_p(t, dof), abs=1e-9)
 
 
-def test_large_dof_fit_uses_the_fraction(spark):
-    xs = list(range(400))
-    df = spark.createDataFrame([(x, float(x % 7) + 0.01 * x) for x in xs], "x int, y double")
-    series = linear_trend(df, "x", "y").first()
-    fraction = linear_trend(df, "x", "y", large_dof=True).first()
-    assert fraction.p_value == pytest.approx(series.p_value, abs=1e-12)
-
-
-@pytest.mark.parametrize("dof", [60, 151, 200])
-def test_series_and_continued_fraction_agree(spark, dof):
-    from sightline.functions.stats import _t_p_by_beta
-
-    for r in (0.01, 0.1, 0.3, 0.6):
-        row = spark.range(1).select(
-            student_t_two_sided_p(F.lit(r), F.lit(dof)).alias("series"),
-            _t_p_by_beta(F.lit(r), F.lit(dof)).alias("beta")).first()
-        assert row.beta == pytest.approx(row.series, abs=1e-12)
+@pytest.mark.parametrize("factor", [1, 10**6, 10**9, 10**12])
+def test_fit_of_counts_does_not_depend_on_their_size(spark, factor):
+    points = [(2017, 310), (2018, 420), (2019, 395), (2020, 610), (2021, 880), (2022, 540)]
+    df = spark.createDataFrame([(x, y * factor) for x, y in points], "year int, n long")
+    fit = linear_trend(df, "year", "n").first()
+    xs, ys = zip(*points)
+    mx, my = sum(xs) / 6, sum(ys) / 6
+    sxx, syy = sum((x - mx) ** 2 for x in xs), sum((y - my) ** 2 for y in ys)
+    sxy = sum((x - mx) * (y - my) for x, y in points)
+    r = sxy / math.sqrt(sxx * syy)
+    assert fit.r == pytest.approx(r, rel=1e-12)
+    assert fit.std_err / factor == pytest.approx(math.sqrt((1 - r * r) * syy / sxx / 4), rel=1e-9)
+    assert fit.p_value == pytest.approx(t_two_sided_p(r * math.sqrt(4 / (1 - r * r)), 4), abs=1e-9)

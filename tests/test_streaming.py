@@ -115,3 +115,14 @@ def test_incremental_append_skips_done_batches(spark, tables):
         assert incremental.append_batch(spark, parts[i], i, names, areas, table, ledger)
     got = incremental.read_incremental_table(spark, table)
     assert same_rows(got, prepare_sightings(raw, names, areas))
+
+
+def test_snapshot_of_an_empty_log_hides_no_batch(spark, tmp_path):
+    from sightline.streaming.sinks import BATCH_COLUMN, compact_updates, latest_per_key
+
+    root, snapshot = str(tmp_path / "log"), str(tmp_path / "snapshot")
+    batch = lambda rows, n: spark.createDataFrame(rows, "k int, v int").repartition(1).write.parquet(f"{root}/{BATCH_COLUMN}={n}")
+    batch([], 0)
+    compact_updates(spark, root, ["k"], ["v"], snapshot)
+    batch([(1, 5)], 1)
+    assert [tuple(r) for r in latest_per_key(spark, root, ["k"], ["v"], snapshot).collect()] == [(1, 5)]
