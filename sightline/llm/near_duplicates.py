@@ -10,10 +10,12 @@ up to the rank at which about ``k log k`` darts have landed, so the cost is
 one hash per shingle plus a constant per document.
 
 Bands of coordinates and the text's size class give buckets.  The members of a
-bucket are compared with one hub, never with each other.  Those that differ
-from it, mostly texts that share a passage, go on into buckets of two bands
-each, which take a new hub until none is left.  Confirmed links are joined
-into classes.
+bucket are compared with its most central text, the hub, never all with each
+other.  What two texts share is either in the hub, so that both are near it, or
+rare, so that they also meet in a small bucket.  Texts that are still in
+different classes therefore go on into buckets of two bands each, with several
+hubs, and these take more hubs for as long as new links turn up.  Confirmed
+links are joined into classes.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.components import smallest_member
@@ -30,6 +32,8 @@ from sightline.llm.tables import stored
 from sightline.llm.words import Words, mixed, text_chunks, whole_windows, windows, words_of
 
 BANDS, ROWS = 24, 5
+#: Texts of a two-band bucket that all its members are compared with at first.
+HUBS = 8
 SHINGLE_WORDS = 5
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -85,13 +89,14 @@ def _band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _with_size(keys: np.ndarray, weight: np.ndarray, similarity: float) -> np.ndarray:
-    """Each band's key for a text's size class and for the next one.
+def _size_class(weight: np.ndarray, similarity: float) -> np.ndarray:
+    """Similar texts are in the same size class or in neighbouring ones."""
+    return np.floor(np.log(np.maximum(weight, 1)) / -np.log(similarity - 1e-6)).astype(np.int64)
 
-    Similar texts differ in size by less than a class, so they share one.
-    """
-    size = np.floor(np.log(np.maximum(weight, 1)) / -np.log(similarity - 1e-6)).astype(np.uint64)[:, None]
-    both = [mixed(keys.view(np.uint64) + (size + np.uint64(n)) * _ODD) for n in (0, 1)]
+
+def _with_size(keys: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Each band's key for a text's size class, then each for the next one; similar texts share one of them."""
+    both = [mixed(keys.view(np.uint64) + (size[:, None] + n).astype(np.uint64) * _ODD) for n in (0, 1)]
     return np.concatenate(both, axis=1).view(np.int64)
 
 
@@ -102,10 +107,11 @@ def _signed(bands: int, rows: int, similarity: float):
                 words = words_of(chunk.column("text"))
                 regions, doc = weight_regions(words)
                 keys = _band_keys(dart_signatures(regions, doc, chunk.num_rows, bands * rows), bands)
-                keys = _with_size(keys, np.bincount(doc, minlength=chunk.num_rows), similarity)
+                size = _size_class(np.bincount(doc, minlength=chunk.num_rows), similarity)
+                keys = _with_size(keys, size)
                 some = np.diff(words.first) > 0
                 offsets = np.concatenate([[0], np.cumsum(some * keys.shape[1])]).astype(np.int32)
-                yield pa.record_batch({"doc_id": chunk.column("doc_id"), "digest": chunk.column("digest"),
+                yield pa.record_batch({"doc_id": chunk.column("doc_id"), "digest": chunk.column("digest"), "size": pa.array(size),
                                        "keys": pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[some].ravel()))})
 
     return run
@@ -141,9 +147,33 @@ def _compared(similarity: float):
     return run
 
 
-def _shared(buckets: DataFrame) -> DataFrame:
-    """The rows of buckets with several members."""
-    return buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key").select("key", "doc_id")
+def _of_several_classes(members: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+    """The rows (key, size, doc_id) of buckets whose members aren't yet in one class, with each member's class."""
+    if classes is not None:
+        members = members.drop("class").join(classes.toDF("doc_id", "class"), "doc_id", "left")
+    members = members.withColumn("class", F.coalesce("class", "doc_id"))
+    open_keys = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n")).where("low <> high")
+    return members.drop("n").join(open_keys.select("key", "n"), "key").select("key", "size", "doc_id", "class", "n")
+
+
+def _two_band_buckets(members: DataFrame) -> DataFrame:
+    """Buckets of the texts that share two buckets of one size class."""
+    other = members.select("doc_id", "size", F.col("key").alias("other"))
+    return (members.join(other, ["doc_id", "size"]).where("key < other")
+            .select(F.xxhash64("key", "other").alias("key"), "size", "doc_id", "class"))
+
+
+def _pairs_with_hubs(members: DataFrame, hubs: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's ``hubs`` most central texts with its texts of other classes.
+
+    A text is the more central, the larger its buckets are in sum.
+    """
+    scores = members.groupBy("doc_id").agg(F.sum("n").alias("score"))
+    central = Window.partitionBy("key").orderBy(F.desc("score"), "doc_id")
+    hub = (members.join(scores, "doc_id").withColumn("nth", F.row_number().over(central)).where(F.col("nth") <= hubs)
+           .select("key", F.col("doc_id").alias("hub"), F.col("class").alias("hub_class")))
+    return (members.join(hub, "key").where("class <> hub_class")
+            .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -159,37 +189,35 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(texts.withColumn("digest", F.unhex(F.md5("text")))
-                    .mapInArrow(_signed(bands, rows, similarity), "doc_id long, digest binary, keys array<long>"), "signatures")
+                    .mapInArrow(_signed(bands, rows, similarity), "doc_id long, digest binary, size long, keys array<long>"), "signatures")
     # Copies have equal signatures; one of each goes on.
     known = signed.where(F.col("doc_id").isNotNull() & (F.size("keys") > 0))
     one = known.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    copies = known.join(one, "digest").where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     firsts = known.join(one.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    members = stored(_shared(firsts.select("doc_id", F.explode("keys").alias("key")).distinct()), "buckets")
+    keyed = (firsts.select("doc_id", "size", F.posexplode("keys").alias("at", "key"))
+             .select("key", (F.col("size") + F.floor(F.col("at") / bands)).alias("size"), "doc_id", F.col("doc_id").alias("class")))
+    members = stored(_of_several_classes(keyed), "buckets")
     sets = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                   .mapInArrow(_region_sets, "doc_id long, regions binary"), "regions")
-    links = known.join(one, "digest").where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    finer = False
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        with_sets = pairs.join(sets.toDF("b", "b_regions"), "b").join(sets.toDF("a", "a_regions"), "a")
+        return stored(with_sets.mapInArrow(_compared(similarity), "a long, b long, near boolean"), "compared")
+
+    done = compared(_pairs_with_hubs(members, 1))
+    classes = smallest_member(copies.union(done.where("near").select("a", "b")))
+    open_buckets = stored(_of_several_classes(members, classes), "buckets")
+    members = stored(_of_several_classes(_two_band_buckets(open_buckets)), "buckets")
+    hubs = HUBS
     while not members.isEmpty():
-        hubs = members.groupBy("key").agg(F.min("doc_id").alias("b"))
-        against = members.withColumnRenamed("doc_id", "a").join(hubs, "key").where("a <> b")
-        pairs = (against.select("a", "b").distinct()
-                 .join(sets.toDF("a", "a_regions"), "a").join(sets.toDF("b", "b_regions"), "b"))
-        checked = stored(pairs.mapInArrow(_compared(similarity), "a long, b long, near boolean"), "checked")
-        links = links.union(checked.where("near").select("a", "b"))
-        apart = checked.where("not near")
-        if not finer:
-            # Most texts that differ from their hub are linked with it through others.
-            classes = smallest_member(links.distinct())
-            apart = (apart.join(classes.toDF("a", "a_class"), "a", "left").join(classes.toDF("b", "b_class"), "b", "left")
-                     .where("coalesce(a_class, a) <> coalesce(b_class, b)"))
-        left = against.join(apart, ["a", "b"], "left_semi").select("key", F.col("a").alias("doc_id"))
-        if not finer:
-            finer = True
-            other = left.join(firsts.select("doc_id", F.explode("keys").alias("other")), "doc_id").where("key <> other")
-            left = other.select("doc_id", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct()
-        members = stored(_shared(left), "buckets")
-        sets = stored(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "regions")
-    classes = smallest_member(links.distinct())
+        fresh = compared(_pairs_with_hubs(members, hubs).join(done, ["a", "b"], "left_anti"))
+        found = fresh.where("near").select("a", "b")
+        if found.isEmpty():
+            break
+        done, hubs = done.union(fresh), hubs * 2
+        classes = smallest_member(classes.toDF("a", "b").union(found))
+        members = stored(_of_several_classes(members, classes), "buckets")
     return (texts.select("doc_id").join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
 
