@@ -148,30 +148,36 @@ def _compared(similarity: float):
 
 
 def _of_several_classes(members: DataFrame, classes: DataFrame | None = None) -> DataFrame:
-    """The rows (key, size, doc_id) of buckets whose members aren't yet in one class, with each member's class."""
+    """The rows of buckets whose members aren't yet in one class, with each member's class and the bucket's size n.
+
+    A bucket without a text of its own size class is left out: its members
+    also share the bucket of their size class.
+    """
     if classes is not None:
         members = members.drop("class").join(classes.toDF("doc_id", "class"), "doc_id", "left")
-    members = members.withColumn("class", F.coalesce("class", "doc_id"))
-    open_keys = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n")).where("low <> high")
-    return members.drop("n").join(open_keys.select("key", "n"), "key").select("key", "size", "doc_id", "class", "n")
+    members = members.withColumn("class", F.coalesce("class", "doc_id")).drop("n")
+    open_keys = (members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.max("own").alias("own"), F.count("*").alias("n"))
+                 .where("low <> high and own"))
+    return members.join(open_keys.select("key", "n"), "key").select("key", "size", "own", "doc_id", "class", "n")
+
+
+def _centrality(members: DataFrame) -> DataFrame:
+    """A score per text, the higher the larger its buckets are in sum."""
+    return members.groupBy("doc_id").agg(F.sum("n").alias("score"))
 
 
 def _two_band_buckets(members: DataFrame) -> DataFrame:
     """Buckets of the texts that share two buckets of one size class."""
     other = members.select("doc_id", "size", F.col("key").alias("other"))
     return (members.join(other, ["doc_id", "size"]).where("key < other")
-            .select(F.xxhash64("key", "other").alias("key"), "size", "doc_id", "class"))
-
+            .select(F.xxhash64("key", "other").alias("key"), "size", "own", "doc_id", "class"))
 
-def _pairs_with_hubs(members: DataFrame, hubs: int) -> DataFrame:
-    """Pairs (a, b) of each bucket's ``hubs`` most central texts with its texts of other classes.
 
-    A text is the more central, the larger its buckets are in sum.
-    """
-    scores = members.groupBy("doc_id").agg(F.sum("n").alias("score"))
+def _pairs_with_hubs(members: DataFrame, scores: DataFrame, first: int, last: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's most central texts, from the first to the last place, with its texts of other classes."""
     central = Window.partitionBy("key").orderBy(F.desc("score"), "doc_id")
-    hub = (members.join(scores, "doc_id").withColumn("nth", F.row_number().over(central)).where(F.col("nth") <= hubs)
-           .select("key", F.col("doc_id").alias("hub"), F.col("class").alias("hub_class")))
+    hub = (members.join(scores, "doc_id").withColumn("nth", F.row_number().over(central)).where(F.col("nth") <= last)
+           .where(F.col("nth") >= first).select("key", F.col("doc_id").alias("hub"), F.col("class").alias("hub_class")))
     return (members.join(hub, "key").where("class <> hub_class")
             .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct())
 
@@ -196,7 +202,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
     copies = known.join(one, "digest").where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     firsts = known.join(one.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     keyed = (firsts.select("doc_id", "size", F.posexplode("keys").alias("at", "key"))
-             .select("key", (F.col("size") + F.floor(F.col("at") / bands)).alias("size"), "doc_id", F.col("doc_id").alias("class")))
+             .select("key", (F.col("size") + F.floor(F.col("at") / bands)).alias("size"),
+                     (F.col("at") < bands).alias("own"), "doc_id", F.col("doc_id").alias("class")))
     members = stored(_of_several_classes(keyed), "buckets")
     sets = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                   .mapInArrow(_region_sets, "doc_id long, regions binary"), "regions")
@@ -205,17 +212,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
         with_sets = pairs.join(sets.toDF("b", "b_regions"), "b").join(sets.toDF("a", "a_regions"), "a")
         return stored(with_sets.mapInArrow(_compared(similarity), "a long, b long, near boolean"), "compared")
 
-    done = compared(_pairs_with_hubs(members, 1))
+    done = compared(_pairs_with_hubs(members, _centrality(members), 1, 1))
     classes = smallest_member(copies.union(done.where("near").select("a", "b")))
     open_buckets = stored(_of_several_classes(members, classes), "buckets")
     members = stored(_of_several_classes(_two_band_buckets(open_buckets)), "buckets")
-    hubs = HUBS
+    scores, first, last = _centrality(members), 1, HUBS
     while not members.isEmpty():
-        fresh = compared(_pairs_with_hubs(members, hubs).join(done, ["a", "b"], "left_anti"))
+        fresh = compared(_pairs_with_hubs(members, scores, first, last).join(done, ["a", "b"], "left_anti"))
         found = fresh.where("near").select("a", "b")
         if found.isEmpty():
             break
-        done, hubs = done.union(fresh), hubs * 2
+        done, first, last = done.union(fresh), last + 1, last * 2
         classes = smallest_member(classes.toDF("a", "b").union(found))
         members = stored(_of_several_classes(members, classes), "buckets")
     return (texts.select("doc_id").join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
