@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sightline.sources.schemas import EXPORTS
+from sightline.sources.schemas import EXPORTS, ExportSpec
 
 # No text value stands for NULL: only an absent (unquoted, empty) field is
 # NULL, while a quoted empty field stays an empty string.  The NUL character
@@ -25,16 +25,18 @@ NO_NULL_TEXT = "\u0000"
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType,
-                   sep: str) -> DataFrame:
+                   sep: str, multi_line: bool = False) -> DataFrame:
     """Scan a delimited export under a declared schema.
 
     Plain (single-line) records keep the scan splittable, so a large export
-    is read by many tasks in parallel.
+    is read by many tasks in parallel.  ``multi_line`` keeps line breaks in
+    quoted text, at the price of one task per file.
     """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("enforceSchema", True)
             .option("sep", sep)
+            .option("multiLine", multi_line)
             .option("quote", '"')
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
@@ -68,11 +70,15 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (),
     writer.parquet(path)
 
 
-def ingest_export(spark: SparkSession, name: str, source_path: str,
+def ingest_export(spark: SparkSession, export: str | ExportSpec, source_path: str,
                   out_path: str) -> DataFrame:
-    """Convert one named export to a typed Parquet table; return the table."""
-    spec = EXPORTS[name]
-    write_table(read_delimited(spark, source_path, spec.schema, spec.sep), out_path)
+    """Convert one export to a typed Parquet table; return the table.
+
+    ``export`` is the name of an entry of ``EXPORTS`` or the caller's own
+    declaration of columns, types and separator.
+    """
+    spec = EXPORTS[export] if isinstance(export, str) else export
+    write_table(read_delimited(spark, source_path, spec.schema, spec.sep, spec.multi_line), out_path)
     return spark.read.parquet(out_path)
 
 

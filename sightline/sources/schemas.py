@@ -47,11 +47,16 @@ COUNTRIES_SCHEMA = _schema(
 
 @dataclass(frozen=True)
 class ExportSpec:
-    """How one export is laid out on disk."""
+    """How one export is laid out on disk.
+
+    ``multi_line`` says that quoted text may hold line breaks.  Spark can't
+    split such a file, so each one is read by a single task.
+    """
 
     name: str
     schema: StructType
     sep: str
+    multi_line: bool = False
 
 
 # The six exports with their separators: the sighting export, the world

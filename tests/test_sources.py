@@ -3,7 +3,9 @@
 import os
 import tempfile
 
-from sightline.sources import EXPORTS, ingest_export, read_delimited, write_table
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from sightline.sources import EXPORTS, ExportSpec, ingest_export, read_delimited, write_table
 
 
 def write_file(folder: str, name: str, text: str) -> str:
@@ -52,6 +54,17 @@ def test_ingest_replaces_earlier_output(spark):
     assert [tuple(r) for r in again.collect()] == [(3, "three")]
 
 
+def test_ingest_takes_the_callers_declaration(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up counts per family; one name holds a line break, a quote and the separator.
+    source = write_file(folder, "families.csv",
+                        'x|y\n"Two\nlines, ""quoted"" | piped"|3\n""|x\n|5\n')
+    schema = StructType([StructField("family", StringType()), StructField("n_obs", DoubleType())])
+    out = os.path.join(folder, "families.parquet")
+    rows = ingest_export(spark, ExportSpec("families", schema, "|", multi_line=True), source, out).collect()
+    assert [tuple(r) for r in rows] == [('Two\nlines, "quoted" | piped', 3.0), ("", None), (None, 5.0)]
+
+
 def test_write_table_partitions_and_round_trips(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     df = spark.createDataFrame([(2020, 5, "a"), (2021, 3, "b"), (2020, 1, "c")],
