@@ -10,12 +10,10 @@ up to the rank at which about ``k log k`` darts have landed, so the cost is
 one hash per shingle plus a constant per document.
 
 Bands of coordinates and the text's size class give buckets.  The members of a
-bucket are compared with its most central text, the hub, never all with each
-other.  What two texts share is either in the hub, so that both are near it, or
-rare, so that they also meet in a small bucket.  Texts that are still in
-different classes therefore go on into buckets of two bands each, with several
-hubs, and these take more hubs for as long as new links turn up.  Confirmed
-links are joined into classes.
+bucket are first compared with its most central text, the hub, which joins most
+near duplicates into classes at little cost.  Where members of different
+classes are left, all of them are compared with each other: a block of texts
+at a time, so that a large bucket is the work of many tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.components import smallest_member
@@ -32,9 +30,9 @@ from sightline.llm.tables import stored
 from sightline.llm.words import Words, mixed, text_chunks, whole_windows, windows, words_of
 
 BANDS, ROWS = 24, 5
-#: Texts of a two-band bucket that all its members are compared with at first.
-HUBS = 8
 SHINGLE_WORDS = 5
+#: Texts of a block, and bytes of their regions, about.
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 32 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -147,39 +145,87 @@ def _compared(similarity: float):
     return run
 
 
-def _of_several_classes(members: DataFrame, classes: DataFrame | None = None) -> DataFrame:
-    """The rows of buckets whose members aren't yet in one class, with each member's class and the bucket's size n.
-
-    A bucket without a text of its own size class is left out: its members
-    also share the bucket of their size class.
-    """
-    if classes is not None:
-        members = members.drop("class").join(classes.toDF("doc_id", "class"), "doc_id", "left")
-    members = members.withColumn("class", F.coalesce("class", "doc_id")).drop("n")
-    open_keys = (members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.max("own").alias("own"), F.count("*").alias("n"))
-                 .where("low <> high and own"))
-    return members.join(open_keys.select("key", "n"), "key").select("key", "size", "own", "doc_id", "class", "n")
-
-
-def _centrality(members: DataFrame) -> DataFrame:
-    """A score per text, the higher the larger its buckets are in sum."""
-    return members.groupBy("doc_id").agg(F.sum("n").alias("score"))
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common; right above the diagonal."""
+    n = len(sets)
+    out = np.zeros((n, n), np.float32)
+    row = np.repeat(np.arange(n), [len(s) for s in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    row, values = row[order], values[order]
+    times = np.diff(np.append(np.flatnonzero(np.diff(values, prepend=values[:1] + np.uint32(1))), len(values)))
+    # Multiplying matrices is quicker for values of many sets, and counting pairs for those of few.
+    common = np.repeat(times * 16 >= n, times)
+    rare, group = row[~common], np.repeat(np.arange(len(times)), times)[~common]
+    step = 1
+    while len(at := np.flatnonzero(group[step:] == group[:-step])):
+        np.add.at(out, (rare[at], rare[at + step]), 1)
+        step += 1
+    times = times[(times * 16 >= n)]
+    column, row = np.repeat(np.arange(len(times)), times), row[common]
+    for first in range(0, len(times), 4096):
+        low, high = np.searchsorted(column, [first, first + 4096])
+        part = np.zeros((n, min(4096, len(times) - first)), np.float32)
+        part[row[low:high], column[low:high] - first] = 1
+        out += part @ part.T
+    return out
+
+
+def _joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest number that each of 0 to n - 1 is connected with by the links (a, b)."""
+    root = np.arange(n)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    return root
+
+
+def _linked(similarity: float):
+    """Links that join the near duplicates among a block's texts; links within a class are left out."""
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, classes = block.column("doc_id").to_numpy(), block.column("class").to_numpy()
+        sets = [np.frombuffer(r.as_buffer(), np.uint32) for r in block.column("regions")]
+        sizes = np.array([len(s) for s in sets])
+        shared = _shared(sets)
+        a, b = np.nonzero(np.triu(shared >= similarity * (sizes[:, None] + sizes - shared), 1) & (classes[:, None] != classes))
+        root = _joined(len(ids), a, b)
+        new = root != np.arange(len(ids))
+        return pa.table({"a": ids[new], "b": ids[root[new]]})
 
+    return run
 
-def _two_band_buckets(members: DataFrame) -> DataFrame:
-    """Buckets of the texts that share two buckets of one size class."""
-    other = members.select("doc_id", "size", F.col("key").alias("other"))
-    return (members.join(other, ["doc_id", "size"]).where("key < other")
-            .select(F.xxhash64("key", "other").alias("key"), "size", "own", "doc_id", "class"))
 
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """The members of buckets of several texts, with their bucket's hub: the text whose buckets are the largest in sum.
 
-def _pairs_with_hubs(members: DataFrame, scores: DataFrame, first: int, last: int) -> DataFrame:
-    """Pairs (a, b) of each bucket's most central texts, from the first to the last place, with its texts of other classes."""
-    central = Window.partitionBy("key").orderBy(F.desc("score"), "doc_id")
-    hub = (members.join(scores, "doc_id").withColumn("nth", F.row_number().over(central)).where(F.col("nth") <= last)
-           .where(F.col("nth") >= first).select("key", F.col("doc_id").alias("hub"), F.col("class").alias("hub_class")))
-    return (members.join(hub, "key").where("class <> hub_class")
-            .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct())
+    A bucket without a text of its own size class is left out: its members
+    also share the bucket of their size class.
+    """
+    several = members.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("any_own")).where("n > 1 and any_own")
+    members = stored(members.join(several.select("key", "n"), "key"), "buckets")
+    scores = members.groupBy("doc_id").agg(F.sum("n").alias("score"))
+    hubs = members.join(scores, "doc_id").groupBy("key").agg(F.min(F.struct(-F.col("score"), "doc_id")).getField("doc_id").alias("hub"))
+    return stored(members.drop("n").join(hubs, "key"), "hubs")
+
+
+def _blocks(members: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Texts that their hubs leave in different classes, by blocks (key, low, high) in which any two of a bucket meet."""
+    left = (members.where("doc_id <> hub").join(classes.toDF("doc_id", "class"), "doc_id", "left")
+            .select("key", "size", "own", "doc_id", F.coalesce("class", "doc_id").alias("class")))
+    still = (left.groupBy("key").agg(F.count("*").alias("n"), F.max("size").alias("size"), F.max("own").alias("own"), F.min("class").alias("least"),
+                                     F.max("class").alias("most"), F.bit_xor(F.xxhash64("doc_id")).alias("texts")).where("least <> most and own"))
+    # Buckets of the same texts are one.
+    still = still.groupBy("texts", "n", "least", "most").agg(F.min(F.struct("key", "size")).alias("one")).select("one.*", "n")
+    regions = F.pow(F.lit(1 / similarity), F.col("size") + 1)
+    parts = F.ceil(F.col("n") * F.greatest(F.lit(1 / BLOCK_TEXTS), 4 * regions / BLOCK_BYTES))
+    return (left.drop("size").join(still.select("key", parts.alias("parts")), "key")
+            .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("parts = 1 or part <> other")
+            .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "doc_id", "class"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -202,29 +248,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
     copies = known.join(one, "digest").where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     firsts = known.join(one.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     keyed = (firsts.select("doc_id", "size", F.posexplode("keys").alias("at", "key"))
-             .select("key", (F.col("size") + F.floor(F.col("at") / bands)).alias("size"),
-                     (F.col("at") < bands).alias("own"), "doc_id", F.col("doc_id").alias("class")))
-    members = stored(_of_several_classes(keyed), "buckets")
+             .select("key", (F.col("size") + F.floor(F.col("at") / bands)).alias("size"), (F.col("at") < bands).alias("own"), "doc_id"))
+    members = _with_hubs(keyed)
     sets = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                   .mapInArrow(_region_sets, "doc_id long, regions binary"), "regions")
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        with_sets = pairs.join(sets.toDF("b", "b_regions"), "b").join(sets.toDF("a", "a_regions"), "a")
-        return stored(with_sets.mapInArrow(_compared(similarity), "a long, b long, near boolean"), "compared")
-
-    done = compared(_pairs_with_hubs(members, _centrality(members), 1, 1))
-    classes = smallest_member(copies.union(done.where("near").select("a", "b")))
-    open_buckets = stored(_of_several_classes(members, classes), "buckets")
-    members = stored(_of_several_classes(_two_band_buckets(open_buckets)), "buckets")
-    scores, first, last = _centrality(members), 1, HUBS
-    while not members.isEmpty():
-        fresh = compared(_pairs_with_hubs(members, scores, first, last).join(done, ["a", "b"], "left_anti"))
-        found = fresh.where("near").select("a", "b")
-        if found.isEmpty():
-            break
-        done, first, last = done.union(fresh), last + 1, last * 2
-        classes = smallest_member(classes.toDF("a", "b").union(found))
-        members = stored(_of_several_classes(members, classes), "buckets")
+    pairs = members.where("doc_id <> hub").select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
+    with_sets = pairs.join(sets.toDF("b", "b_regions"), "b").join(sets.toDF("a", "a_regions"), "a")
+    near = with_sets.mapInArrow(_compared(similarity), "a long, b long, near boolean").where("near").select("a", "b")
+    classes = smallest_member(copies.union(near))
+    blocks = _blocks(members, classes, similarity).join(sets, "doc_id")
+    links = blocks.groupBy("key", "low", "high").applyInArrow(_linked(similarity), "a long, b long")
+    classes = smallest_member(classes.toDF("a", "b").union(links))
     return (texts.select("doc_id").join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
 

@@ -87,6 +87,22 @@ def test_near_duplicate_classes(docs, rows):
     assert sorted(r.doc_id for r in left.collect() if r.doc_id is not None and r.doc_id != 50) == sorted(i for i in root if top(i) == i and i != 50)
 
 
+@pytest.mark.parametrize("block", [1000, 150])
+def test_near_duplicates_among_many_texts_below_the_threshold(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    rng = random.Random(11)
+    template, texts, want = _words(rng, 800).split(), [], {}
+    for i in range(1000):
+        # Twelve words changed per text give a similarity of about 0.74; every 25th text has four of them from the text before it, which gives 0.82.
+        changed = dict([*changed.items()][:4]) if i % 25 == 24 else {}
+        free = [k for k in range(5, 795, 5) if k not in changed]
+        changed |= {k: f"own{i}" for k in rng.sample(free, 12 - len(changed))}
+        texts.append((i, " ".join(changed.get(k, w) for k, w in enumerate(template))))
+        want[i] = i - (i % 25 == 24)
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == want
+
+
 def test_quality_statistics(docs, rows):
     want = set()
     for i, text, *_ in rows:
