@@ -4,7 +4,8 @@ Each host's paths form a tree of segments.  Varying parts become wildcards: a
 run of digits always, and a whole segment when it is a rare one among many or
 when its labelled pages are blocked about as often as its siblings'.  What is left of a
 path is its template.  A template is rejected when the smoothed share of
-blocked pages among its labelled ones is high.
+blocked pages among its labelled ones is high.  Labels can come from what the
+pages say: a page that holds lines of judged documents is labelled like them.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ MANY_BRANCHES = 20
 APART = 3.0
 SMOOTHING = 10.0
 REJECTED_SHARE = 0.8
+#: Shorter lines, and lines of more documents, don't tell where a text is from.
+LINE_CHARS, LINE_DOCUMENTS = 20, 5
+_INLINE = r"(?i)</?(?:a|abbr|b|code|em|i|mark|q|s|small|span|strong|sub|sup|u)(?:\s[^>]*)?>"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -85,22 +89,55 @@ def path_templates(shapes: DataFrame) -> DataFrame:
     return shapes.withColumn("template", F.concat("template", deeper)).drop("parts", "part")
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def _line_digests(text: Column) -> Column:
+    """Digests of the different lines of a text."""
+    lines = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: F.length(line) >= LINE_CHARS)
+    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+
+
+def _page_text(html: Column) -> Column:
+    """The text of a page, a line per block."""
+    text = F.regexp_replace(F.regexp_replace(html, _INLINE, ""), "<[^>]*>", "\n")
+    for name, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&#x27;", "'"), ("&amp;", "&")):
+        text = F.replace(text, F.lit(name), F.lit(char))
+    return text
+
+
+def content_labels(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Label pages by the judged documents whose lines they hold: content (digest of the html) and blocked.
+
+    A document is bad when its quality is 0 or it is toxic; a page is blocked
+    when most of what it shares with judged documents is from bad ones.
+    """
+    bad = labels.groupBy("doc_id").agg(F.max(F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False)).cast("int")).alias("bad"))
+    lines = (docs.join(bad, "doc_id").select("bad", F.explode(_line_digests(F.col("text"))).alias("line"))
+             .groupBy("line").agg(F.count("*").alias("n"), F.sum("bad").alias("bad")).where(F.col("n") <= LINE_DOCUMENTS))
+    held = pages.select(F.xxhash64("html").alias("content"), F.explode(_line_digests(_page_text(F.col("html")))).alias("line"))
+    return held.join(lines, "line").groupBy("content").agg((2 * F.sum("bad") > F.sum("n")).alias("blocked"))
+
+
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """One row per input row: page_id, host, path, rule, verdict, template and blocked_share.
 
-    The longest fitting rule decides.  Pages that a rule decides are the
-    labelled examples for all others, which are blocked when the smoothed
-    blocked share of their host's template reaches ``REJECTED_SHARE``; a
-    template with few labels stays near the share of all labelled pages.  A
+    The longest fitting rule decides.  All other pages are blocked when the
+    smoothed blocked share of their host's template reaches
+    ``REJECTED_SHARE``; a template with few labels stays near the share of all
+    labelled pages.  The labels are those of ``labelled`` (see
+    ``content_labels``); without it, pages that a rule decides are labelled.  A
     null url has an empty host and path.  Repeated rows count as pages of
     their own; other columns are ignored.
     """
     host, path = host_and_path(F.col("url"))
-    pages = (pages.select("page_id", host.alias("host"), path.alias("path"))
+    label = F.lit(None).cast("boolean")
+    if labelled is not None:
+        pages, label = pages.withColumn("content", F.xxhash64("html")).join(labelled, "content", "left"), F.col("blocked")
+    pages = (pages.select("page_id", host.alias("host"), path.alias("path"), label.alias("label"))
              .withColumns({"rule": _fitting(rules, lambda r: r.host + r.path), "by_rule": _fitting(rules, lambda r: r.verdict),
                            "shape": F.regexp_replace("path", "[0-9]+", "*")}))
+    if labelled is None:
+        pages = pages.withColumn("label", F.col("by_rule") == "block")
     shapes = stored(pages.groupBy("host", "shape").agg(
-        F.count("*").alias("n"), F.count("by_rule").alias("labelled"), F.count(F.when(F.col("by_rule") == "block", 1)).alias("blocked")), "shapes")
+        F.count("*").alias("n"), F.count("label").alias("labelled"), F.count_if("label").alias("blocked")), "shapes")
     usual = shapes.agg(F.coalesce(F.try_divide(F.sum("blocked"), F.sum("labelled")), F.lit(0.0))).first()[0]
     templates = path_templates(shapes)
     shares = templates.groupBy("host", "template").agg(
@@ -111,5 +148,6 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def page_url_verdicts_report(spark, data_dir: str) -> DataFrame:
-    """The verdict on every address of ``pages``."""
-    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    """The verdict on every address of ``pages``, learnt from the labels of ``documents``."""
+    pages, docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("pages", "documents", "labels"))
+    return judge_urls(pages, labelled=content_labels(pages, docs, labels))

@@ -46,6 +46,20 @@ def test_templates_learn_from_ruled_pages(spark):
     assert {r.template for r in got} == {"/ads/*", "/news/*"}
 
 
+def test_templates_learn_from_labelled_documents(spark, tmp_path):
+    def line(i):
+        return f"Line {i} says that one & one < {i}."
+
+    docs = [(i, f"{line(i)}\nThis line stands in every document.") for i in range(120)]
+    pages = [(i, f"http://{'bad' if i < 60 else 'good'}.org/en/{i}", f"<p><b>Line</b>{line(i)[4:].replace('&', '&amp;').replace('<', '&lt;')}</p><p>This line stands in every document.</p>", "", "")
+             for i in range(120)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    spark.createDataFrame([(i, int(i >= 60), 0) for i in range(120)], "doc_id long, quality long, toxic long").write.parquet(str(tmp_path / "labels.parquet"))
+    got = url_templates.page_url_verdicts_report(spark, str(tmp_path)).collect()
+    assert len(got) == 120 and {(r.host, r.rule, r.verdict) for r in got} == {("bad.org", None, "block"), ("good.org", None, "allow")}
+
+
 def test_chat_round_trip(spark):
     rows = [(1, 0, "system", "be <|end|> kind"), (1, 1, "user", "a <\\|turn|> <\\\\|says|> <||"), (1, 2, "assistant", "<|says|>\\<|"), (1, 3, "user", None),
             (2, 0, "user", "hi"), (2, 1, "user", "hi"), (2, 1, "user", "hi"), (3, None, None, None), (None, 0, "assistant", "x")]
