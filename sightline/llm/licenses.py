@@ -68,26 +68,32 @@ class Scanner:
         return places[start].start(), places[end - 1].end(), name, saved, missing, added
 
 
-def blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Paragraphs, and the lines of those with several, with their first character's place."""
-    for part in re.finditer(r"[^\n]+(?:\n[^\n]+)*", text):
-        yield part.start(), part.group()
-        if "\n" in part.group():
-            for line in re.finditer(r"[^\n]+", part.group()):
-                yield part.start() + line.start(), line.group()
+def notices(scanner: Scanner, text: str) -> Iterator[tuple[int, int, str, int, int, int]]:
+    """All notices of a text: in its paragraphs, in their lines, and before and after each notice found."""
+    likely = re.compile(CANDIDATE)
+    left = [(part.start(), part.group()) for part in re.finditer(r"[^\n]+(?:\n[^\n]+)*", text)]
+    while left:
+        at, block = left.pop()
+        if not likely.search(block):
+            continue
+        if found := scanner.best(block):
+            start, end = found[:2]
+            # Among several notices another template may come first than for this one alone.
+            if alone := scanner.best(block[start:end]):
+                found = (start + alone[0], start + alone[1], *alone[2:])
+                start, end = found[:2]
+            yield at + start, at + end, *found[2:]
+            left += [(at, block[:start]), (at + end, block[end:])]
+        elif "\n" in block:
+            left += [(at + line.start(), line.group()) for line in re.finditer(r"[^\n]+", block)]
 
 
 def _scanned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    scanner, likely = Scanner(TEMPLATES), re.compile(CANDIDATE)
+    scanner = Scanner(TEMPLATES)
     for batch in batches:
         rows = []
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            end = 0
-            for start, block in blocks(text.as_py()):
-                # The lines of a paragraph that is a notice itself are not looked at again.
-                if start >= end and likely.search(block) and (found := scanner.best(block)):
-                    end = start + len(block)
-                    rows.append((doc, start + found[0], start + found[1], *found[2:]))
+            rows += [(doc, *notice) for notice in notices(scanner, text.as_py())]
         names = ("doc_id", "start", "end", "license", "bytes_saved", "words_missing", "words_added")
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64())
         yield pa.record_batch({n: pa.array(v, k) for n, k, v in zip(names, kinds, zip(*rows) if rows else [[]] * 7)})
@@ -96,8 +102,8 @@ def _scanned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_licenses(docs: DataFrame) -> DataFrame:
     """One row per license notice: doc_id, start and end character, license, and how it differs.
 
-    A notice is a paragraph or line whose words are those of a template but
-    for ``TOLERANCE``.  Null and empty texts have none.  Repeated rows give
+    A notice is a part of a paragraph or line whose words are those of a
+    template but for ``TOLERANCE``; each may hold several.  Null and empty texts have none.  Repeated rows give
     repeated results; other columns are ignored.
     """
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("text").rlike(CANDIDATE))

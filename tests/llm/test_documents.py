@@ -149,6 +149,13 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.start, r.license) for r in got} == {(1, 11, "MIT"), (2, 0, "CC-BY-NC-4.0"), (6, 0, "GPL-3.0-or-later")}
 
 
+def test_all_notices_of_a_text_are_found(spark):
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    texts = [(1, f"Some text.\n{mit}\nMore text.\n{apache}\n{mit}"), (2, f"{mit} {apache}")]
+    got = licenses.find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.license) for r in got) == [(1, 11, "MIT"), (1, 54, "Apache-2.0"), (1, 102, "MIT"), (2, 0, "MIT"), (2, 32, "Apache-2.0")]
+
+
 def _ids(text):
     from tokenizers import Tokenizer
 
