@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from sightline.llm.license_texts import TEMPLATES
 
-#: A block without any of these words holds no notice.
-CANDIDATE = r"(?i)licen[cs]e|copyright|permission|redistribution|public domain|creative commons"
 #: Share of a template's words that may be missing or replaced.
 TOLERANCE = 0.1
 CONFIRMED = 3
@@ -38,6 +36,24 @@ def differences(template: list[str], block: list[str]) -> tuple[int, int, int, i
     return len(template) - shared, end - start - shared, start, end
 
 
+def telling_words(templates: dict[str, tuple[str, ...]]) -> str:
+    """A pattern that fits every text with a notice: of each template one word more than a notice may lack.
+
+    Words on licenses are taken first, then those of the fewest templates.
+    """
+    wordings = [set(wording(text)) for texts in templates.values() for text in texts]
+    picked = set()
+    for texts in templates.values():
+        for text in texts:
+            ranked = sorted(set(wording(text)), key=lambda w: ("licen" not in w, sum(w in own for own in wordings), not w[0].isalpha(), -len(w), w))
+            picked.update(ranked[:int(TOLERANCE * len(wording(text))) + 1])
+    return "(?i)" + "|".join(re.escape(w) for w in sorted(picked))
+
+
+#: A block without any of these words holds no notice.
+CANDIDATE = telling_words(TEMPLATES)
+
+
 class Scanner:
     def __init__(self, templates: dict[str, tuple[str, ...]]):
         import zstandard as z

@@ -156,6 +156,15 @@ def test_all_notices_of_a_text_are_found(spark):
     assert sorted((r.doc_id, r.start, r.license) for r in got) == [(1, 11, "MIT"), (1, 54, "Apache-2.0"), (1, 102, "MIT"), (2, 0, "MIT"), (2, 32, "Apache-2.0")]
 
 
+def test_every_license_template_finds_itself(spark):
+    every = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
+    texts = ["\n".join(text for _, text in every), *(text for _, text in every)]
+    found = licenses.find_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    got = [sorted((r.start, r.license) for r in found if r.doc_id == i) for i in range(len(texts))]
+    assert [name for _, name in got[0]] == [name for name, _ in every]
+    assert got[1:] == [[(0, name)] for name, _ in every]
+
+
 def _ids(text):
     from tokenizers import Tokenizer
 
