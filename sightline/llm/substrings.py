@@ -179,8 +179,9 @@ def _candidates(length: int, repeated, shards: int):
                     rows.append((s, *_compact(part, all_ids, all_texts), b""))
             runs = _as_runs(others)
             for s, part in enumerate(np.array_split(runs, min(shards, 1 + len(runs) // 4096))):
-                i, t, w = _compact(part, all_ids, all_texts)
-                rows.append(((s + int(all_ids[0])) % shards, i, t, b"", w))
+                if len(part):
+                    i, t, w = _compact(part, all_ids, all_texts)
+                    rows.append(((s + int(all_ids[0])) % shards, i, t, b"", w))
             kinds = (pa.int32(), *[pa.binary()] * 4)
             names = ("shard", "ids", "texts", "windows", "repeats")
             return pa.record_batch({n: pa.array(v, k) for n, k, v in zip(names, kinds, zip(*rows))})

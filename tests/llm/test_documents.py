@@ -61,6 +61,13 @@ def test_untouched_texts_keep_their_spacing(docs):
         assert len(WORD.findall(r.text or "")) == r.n_words - r.n_removed
 
 
+def test_one_passage_in_two_partitions(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    two = spark.createDataFrame([(1, passage), (2, passage + " end")], "doc_id long, text string").repartitionByRange(2, "doc_id")
+    got = substrings.without_repeats(two).collect()
+    assert {(r.row.doc_id, r.n_removed, r.text) for r in got} == {(1, 0, passage), (2, 20, "end")}
+
+
 def _shingles(text):
     words = WORD.findall(text or "")
     found = Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4)) if len(words) > 4 else Counter([tuple(words)] if words else [])
