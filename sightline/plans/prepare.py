@@ -18,6 +18,7 @@ always agree with the prepared table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,8 +105,9 @@ def screened(raw: DataFrame, start: dt.date = STUDY_START) -> DataFrame:
 
 
 def prepare_sightings(raw: DataFrame, taxon_names: DataFrame, areas: DataFrame,
-                      start: dt.date = STUDY_START) -> DataFrame:
-    """The prepared sightings table, as one lazy plan.
+                      start: dt.date = STUDY_START, keep: Sequence[str] = ()) -> DataFrame:
+    """The prepared sightings table, as one lazy plan; ``keep`` names further
+    columns of ``raw`` to carry along.
 
     The null tests on taxon, latitude, longitude and area reach the Parquet
     scan as pushed filters; both lookups join map-side by broadcast.
@@ -116,7 +118,7 @@ def prepare_sightings(raw: DataFrame, taxon_names: DataFrame, areas: DataFrame,
     placed = named.join(lookup, named["area"] == lookup["area_name"], "inner")
     return placed.select(
         *[label_or_id(F.col("taxon_name"), F.col("taxon_id")).alias(c)
-          if c == "taxon_name" else F.col(c) for c in PREPARED_COLUMNS])
+          if c == "taxon_name" else F.col(c) for c in [*PREPARED_COLUMNS, *keep]])
 
 
 def flag_steps(raw: DataFrame, areas: DataFrame,
