@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 from sightline.functions.dates import as_date, period_label
 from sightline.functions.stats import line_value
 from sightline.operators.aggregate import count_by
-from sightline.operators.trends import FIT_COLUMNS, linear_trend, seasonal_forecast
+from sightline.operators.trends import (FIT_COLUMNS, linear_trend, seasonal_forecast,
+                                        seasonal_timeline)
 from sightline.plans.descriptive import complete_years, of_taxon, taxon_by_year
 from sightline.plans.params import (ANNUAL_LINE_END, ANNUAL_TARGET_YEAR,
-                                    FOCUS_TAXON, FORECAST_HORIZON,
+                                    COMPLETE_END, FOCUS_TAXON, FORECAST_HORIZON,
                                     FORECAST_START, MONTHLY_LINE_YEARS)
 from sightline.plans.prepare import prepared_from
+from sightline.session import scratch_folder
+from sightline.sources.delimited import write_table
+from sightline.sources.tables import read_table, table_path
 
 
 def _before(prepared: DataFrame, cutoff: str | dt.date) -> DataFrame:
@@ -84,13 +88,8 @@ def taxon_timeline(prepared: DataFrame, taxon: int = FOCUS_TAXON,
                    cutoff: str | dt.date = FORECAST_START,
                    horizon: int = FORECAST_HORIZON) -> DataFrame:
     """Observed months followed by projected months, one labelled series."""
-    observed = taxon_monthly_history(prepared, taxon, cutoff).select(
-        period_label(F.col("month_start")).alias("month_label"),
-        F.col("n_obs").alias("observed"), F.lit(None).cast("double").alias("projected"))
-    projected = taxon_monthly_forecast(prepared, taxon, cutoff, horizon).select(
-        period_label(F.col("month_start")).alias("month_label"),
-        F.lit(None).cast("long").alias("observed"), "projected")
-    return observed.unionByName(projected)
+    months = seasonal_timeline(taxon_monthly_history(prepared, taxon, cutoff), cutoff, horizon)
+    return months.select(period_label(F.col("month_start")).alias("month_label"), "observed", "projected")
 
 
 def taxon_trend_lines(prepared: DataFrame, taxon: int = FOCUS_TAXON,
@@ -103,17 +102,18 @@ def taxon_trend_lines(prepared: DataFrame, taxon: int = FOCUS_TAXON,
     ``annual_end`` (``month`` NULL); each monthly line spans
     ``monthly_years``.
     """
-    by_year = taxon_by_year(prepared, taxon)
-    annual = (linear_trend(by_year, "year", "n_obs", keep_moments=True)
-              .withColumn("_first", by_year.select(F.min("year")).scalar())
-              .where(F.col("_first").isNotNull())
-              .withColumn("x_year", F.explode(F.array(F.col("_first"), F.lit(annual_end))))
-              .withColumn("month", F.lit(None).cast("int")))
-    monthly = (taxon_monthly_fits(prepared, taxon, cutoff)
-               .withColumn("x_year", F.explode(F.array(*[F.lit(y) for y in monthly_years]))))
-    cols = ["month", F.col("x_year").cast("int").alias("x_year"),
-            line_value(F.col("x_year").cast("double")).alias("y")]
-    return annual.select(*cols).unionByName(monthly.select(*cols))
+    counts = count_by(of_taxon(prepared, taxon), ["year", "month_start"])
+    # Every month counts for its own line and, in complete years, for the annual one.
+    series = F.explode(F.array(F.lit(None).cast("int"), F.month("month_start")))
+    points = counts.withColumn("month", series).where(
+        F.when(F.col("month").isNull(), F.col("year") < COMPLETE_END.year)
+        .otherwise(F.col("month_start") < F.lit(as_date(cutoff))))
+    yearly = points.groupBy("month", "year").agg(F.sum("n_obs").alias("n_obs"))
+    fits = linear_trend(yearly, "year", "n_obs", by=["month"], keep_moments=True, also={"_first": F.min("year")})
+    ends = F.when(F.col("month").isNull(), F.array(F.col("_first"), F.lit(annual_end))).otherwise(
+        F.array(*[F.lit(y) for y in monthly_years]))
+    return fits.withColumn("x_year", F.explode(ends)).select(
+        "month", F.col("x_year").cast("int").alias("x_year"), line_value(F.col("x_year").cast("double")).alias("y"))
 
 
 # ------------------------------------------------------------ every taxon
@@ -167,13 +167,41 @@ def all_taxa_monthly_forecast(prepared: DataFrame,
 def all_taxa_timeline(prepared: DataFrame, cutoff: str | dt.date = FORECAST_START,
                       horizon: int = FORECAST_HORIZON) -> DataFrame:
     """Every taxon's observed months followed by its projected months."""
-    observed = all_taxa_monthly_history(prepared, cutoff).select(
-        "taxon_id", period_label(F.col("month_start")).alias("month_label"),
-        F.col("n_obs").alias("observed"), F.lit(None).cast("double").alias("projected"))
-    projected = all_taxa_monthly_forecast(prepared, cutoff, horizon).select(
-        "taxon_id", period_label(F.col("month_start")).alias("month_label"),
-        F.lit(None).cast("long").alias("observed"), "projected")
-    return observed.unionByName(projected)
+    months = seasonal_timeline(all_taxa_monthly_history(prepared, cutoff), cutoff, horizon, by=["taxon_id"])
+    return months.select("taxon_id", period_label(F.col("month_start")).alias("month_label"), "observed", "projected")
+
+
+def forecast_backtest_months(prepared: DataFrame, end: str | dt.date = FORECAST_START) -> DataFrame:
+    """The seasonal forecast made a year earlier, beside what was then observed.
+
+    For each taxon and month of the twelve before ``end`` that has
+    sightings: the count, the value of that month's line fitted on the
+    years before (``projected``), and the count twelve months earlier
+    (``last_year``).  All of a month of the year is one group, so one pass
+    gives the three.
+    """
+    end = as_date(end)
+    start, before = end.replace(year=end.year - 1), end.replace(year=end.year - 2)
+    counts = count_by(_before(prepared, end), ["taxon_id", "month_start"]).withColumnRenamed("n_obs", "_count")
+    month, count = F.col("month_start"), F.col("_count")
+    past = counts.withColumns({"year": F.year(month), "month": F.month(month), "_past": F.when(month < F.lit(start), count)})
+    fits = linear_trend(past, "year", "_past", by=["taxon_id", "month"], keep_moments=True, also={
+        "month_start": F.max(F.when(month >= F.lit(start), month)),
+        "n_obs": F.max(F.when(month >= F.lit(start), count)),
+        "last_year": F.max(F.when((month >= F.lit(before)) & (month < F.lit(start)), count))})
+    return fits.where(month.isNotNull()).select("taxon_id", "month_start", "n_obs",
+                                                line_value(F.year(month).cast("double")).alias("projected"), "last_year")
+
+
+def forecast_backtest(months: DataFrame) -> DataFrame:
+    """Per taxon, the mean errors of the forecast and of repeating the year
+    before, over the months of :func:`forecast_backtest_months` that have both."""
+    compared = F.col("projected").isNotNull() & F.col("last_year").isNotNull()
+    error = lambda value: F.when(compared, F.col(value) - F.col("n_obs"))
+    return months.groupBy("taxon_id").agg(
+        F.count(F.lit(1)).alias("n_observed"), F.count_if(compared).alias("n_compared"),
+        F.avg(F.abs(error("projected"))).alias("trend_error"), F.avg(F.abs(error("last_year"))).alias("repeat_error"),
+        F.avg(error("projected")).alias("trend_bias"))
 
 
 # ---------------------------------------------------------------- entry points
@@ -220,3 +248,10 @@ def all_taxa_monthly_forecast_job(spark, data_dir):
 
 def all_taxa_timeline_job(spark, data_dir):
     return all_taxa_timeline(prepared_from(spark, data_dir))
+
+
+def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the compared months as a table of their own; return the errors per taxon."""
+    out_dir = scratch_folder(spark, "forecast-backtest")
+    write_table(forecast_backtest_months(prepared_from(spark, data_dir)), table_path(out_dir, "forecast_backtest_months"))
+    return forecast_backtest(read_table(spark, out_dir, "forecast_backtest_months"))

@@ -50,3 +50,10 @@ def test_reports_read_only_needed_columns(spark, data_root):
     text = plan_text(descriptive.taxon_by_year_job(spark, f"{data_root}/sf0.001"))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert "scientific_name" not in schema and "genus" not in schema
+
+
+@pytest.mark.parametrize("job", [forecast.taxon_monthly_forecast_job, forecast.taxon_timeline_job, forecast.taxon_trend_lines_job,
+                                 forecast.all_taxa_monthly_forecast_job, forecast.all_taxa_timeline_job], ids=lambda j: j.__name__)
+def test_forecasts_read_the_sightings_once(spark, data_root, job):
+    text = plan_text(job(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"Location: .*sightings\.parquet", text)) == 1
