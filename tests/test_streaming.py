@@ -9,7 +9,7 @@ from sightline.operators.aggregate import count_by
 from sightline.plans import incremental
 from sightline.plans.prepare import prepare_sightings, rejected_sightings
 from sightline.sources.tables import read_table
-from sightline.streaming import counts, preparation
+from sightline.streaming import counts, first_records, preparation
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +126,27 @@ def test_snapshot_of_an_empty_log_hides_no_batch(spark, tmp_path):
     compact_updates(spark, root, ["k"], ["v"], snapshot)
     batch([(1, 5)], 1)
     assert [tuple(r) for r in latest_per_key(spark, root, ["k"], ["v"], snapshot).collect()] == [(1, 5)]
+
+
+def test_first_records_are_emitted_when_they_change(spark, tmp_path):
+    areas = spark.createDataFrame([("North", "NO")], "area_name string, area_code string")
+    names = spark.createDataFrame([], "taxon_id long, taxon_name string")
+    text = ["scientific_name", "taxon_rank", "kingdom", "phylum", "taxon_class", "taxon_order", "family", "genus", "country_code"]
+    work, updates = str(tmp_path), str(tmp_path / "updates")
+
+    def arrive(n, *rows):
+        raw = spark.createDataFrame([(i, day, taxon, "North", 1.0, 1.0) for i, day, taxon in rows],
+                                    "obs_id long, event_text string, taxon_id long, area string, lat double, lon double")
+        raw.withColumns({c: F.lit(None).cast("string") for c in text}).write.parquet(f"{work}/landing/arrival-{n}")
+        stream = preparation.read_sighting_stream(spark, f"{work}/landing/*", files_per_batch=100)
+        first_records.start_first_records(stream, names, areas, updates, f"{work}/checkpoint").awaitTermination()
+        return {r.taxon_id: (str(r.first_date), r.first_obs_id) for r in first_records.current_first_records(spark, updates).collect()}
+
+    emitted = lambda: spark.read.parquet(updates).count()
+    assert arrive(0, (9, "2020-05-02", 1), (8, "2020-05-02", 1), (7, "2020-06-01", 1)) == {1: ("2020-05-02", 8)}
+    assert emitted() == 1
+    # Each arrival restarts the stream.  A repeated and a later row change nothing.
+    assert arrive(1, (8, "2020-05-02", 1), (3, "2021-01-01", 1), (4, "2019-03-03", 2)) == {1: ("2020-05-02", 8), 2: ("2019-03-03", 4)}
+    assert emitted() == 2
+    assert arrive(2, (20, "2018-01-01", 1), (2, "2019-03-03", 2)) == {1: ("2018-01-01", 20), 2: ("2019-03-03", 2)}
+    assert emitted() == 4
