@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,6 @@ RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
-#: Segments of a path that the tree tells apart; what follows them is one wildcard.
-DEPTH = 4
 LEAST_PAGES = 20
 #: With so many branches or more, the rare ones are values of something that varies.
 MANY_BRANCHES = 20
@@ -66,27 +65,35 @@ def _fitting(rules: tuple[Rule, ...], value) -> Column:
 
 
 def path_templates(shapes: DataFrame) -> DataFrame:
-    """Add ``template`` to rows of host, shape (path with digits starred), n, labelled and blocked."""
-    shapes = shapes.withColumns({"parts": F.filter(F.split("shape", "/"), lambda s: s != ""), "template": F.lit("")})
-    for level in range(DEPTH):
-        shapes = shapes.withColumn("part", F.get("parts", F.lit(level)))
-        branches = (shapes.where("part is not null").groupBy("host", "template", "part")
-                    .agg(*(F.sum(c).alias(c) for c in ("n", "labelled", "blocked"))))
-        nodes = branches.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "blocked")), F.count("*").alias("width"))
-        others, pooled = F.expr("all_labelled - labelled"), F.expr("all_blocked / all_labelled")
+    """Add ``template`` to rows of host, shape (path with digits starred), n, labelled and blocked.
+
+    Each round decides on one more segment, until every path is used up or is
+    the only one left in its branch.
+    """
+    left = shapes.withColumns({"rest": F.filter(F.split("shape", "/"), lambda s: s != ""), "template": F.lit("")})
+    node, counts, ready = ["host", "template"], ("n", "labelled", "blocked"), []
+    while True:
+        ways = left.groupBy(*node).agg((F.min("rest") == F.max("rest")).alias("one_way"))
+        left = stored(left.join(ways, node), "templates")
+        over = F.col("one_way") | (F.size("rest") == 0)
+        ready.append(left.where(over).withColumn("template", F.concat_ws("/", "template", "rest")).drop("rest", "one_way"))
+        left = left.where(~over).drop("one_way")
+        if left.isEmpty():
+            break
+        left = left.withColumn("part", F.get("rest", F.lit(0)))
+        branches = left.groupBy(*node, "part").agg(*(F.sum(c).alias(c) for c in counts))
+        nodes = branches.groupBy(*node).agg(*(F.sum(c).alias(f"all_{c}") for c in counts), F.count("*").alias("width"))
+        others, pooled = F.expr("all_labelled - labelled"), F.try_divide("all_blocked", "all_labelled")
         gap = F.abs(F.try_divide("blocked", "labelled") - F.try_divide(F.expr("all_blocked - blocked"), others))
         error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "labelled") + F.try_divide(F.lit(1), others)))
         # Without labels on both sides nothing shows the branches to be alike.
         alike = F.coalesce(gap <= APART * error, F.lit(False)) & (F.col("all_n") > F.col("n"))
-        literal = (branches.join(nodes, ["host", "template"]).where(((F.col("n") >= LEAST_PAGES) | (F.col("width") < MANY_BRANCHES)) & ~alike)
-                   .select("host", "template", "part", F.lit(True).alias("literal")))
-        # Three parts of each level's plan read the level before; storing it keeps the plan from tripling.
-        shapes = stored(shapes.join(literal, ["host", "template", "part"], "left")
-                        .withColumn("template", F.when(F.col("part").isNull(), F.col("template"))
-                                    .otherwise(F.concat("template", F.lit("/"), F.when(F.col("literal"), F.col("part")).otherwise("*"))))
-                        .drop("literal"), "templates")
-    deeper = F.when(F.size("parts") > DEPTH, "/**").otherwise("")
-    return shapes.withColumn("template", F.concat("template", deeper)).drop("parts", "part")
+        literal = (branches.join(nodes, node).where(((F.col("n") >= LEAST_PAGES) | (F.col("width") < MANY_BRANCHES)) & ~alike)
+                   .select(*node, "part", F.lit(True).alias("literal")))
+        left = (left.join(literal, [*node, "part"], "left")
+                .withColumns({"template": F.concat("template", F.lit("/"), F.when(F.col("literal"), F.col("part")).otherwise("*")),
+                              "rest": F.expr("slice(rest, 2, size(rest))")}).drop("literal", "part"))
+    return reduce(DataFrame.unionByName, ready)
 
 
 def _line_digests(text: Column) -> Column:
@@ -110,7 +117,9 @@ def content_labels(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> Data
     when most of what it shares with judged documents is from bad ones.
     """
     bad = labels.groupBy("doc_id").agg(F.max(F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False)).cast("int")).alias("bad"))
-    lines = (docs.join(bad, "doc_id").select("bad", F.explode(_line_digests(F.col("text"))).alias("line"))
+    # Digests take a fraction of the texts' place in the shuffle.
+    said = docs.select("doc_id", _line_digests(F.col("text")).alias("lines"))
+    lines = (said.join(bad, "doc_id").select("bad", F.explode("lines").alias("line"))
              .groupBy("line").agg(F.count("*").alias("n"), F.sum("bad").alias("bad")).where(F.col("n") <= LINE_DOCUMENTS))
     held = pages.select(F.xxhash64("html").alias("content"), F.explode(_line_digests(_page_text(F.col("html")))).alias("line"))
     return held.join(lines, "line").groupBy("content").agg((2 * F.sum("bad") > F.sum("n")).alias("blocked"))
@@ -130,7 +139,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, labelled: Data
     host, path = host_and_path(F.col("url"))
     label = F.lit(None).cast("boolean")
     if labelled is not None:
-        pages, label = pages.withColumn("content", F.xxhash64("html")).join(labelled, "content", "left"), F.col("blocked")
+        known = pages.select("page_id", "url", F.xxhash64("html").alias("content"))
+        pages, label = known.join(labelled.select("content", "blocked"), "content", "left"), F.col("blocked")
     pages = (pages.select("page_id", host.alias("host"), path.alias("path"), label.alias("label"))
              .withColumns({"rule": _fitting(rules, lambda r: r.host + r.path), "by_rule": _fitting(rules, lambda r: r.verdict),
                            "shape": F.regexp_replace("path", "[0-9]+", "*")}))

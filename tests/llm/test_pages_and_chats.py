@@ -60,6 +60,22 @@ def test_templates_learn_from_labelled_documents(spark, tmp_path):
     assert len(got) == 120 and {(r.host, r.rule, r.verdict) for r in got} == {("bad.org", None, "block"), ("good.org", None, "allow")}
 
 
+def test_templates_tell_deep_segments_apart(spark):
+    rule = (url_templates.Rule("block", "shop.org", "/a/b/c/d/e/ads/1"), url_templates.Rule("allow", "shop.org", "/a/b/c/d/e/news/1"))
+    urls = [f"http://shop.org/a/b/c/d/e/{part}/{n}/x" for part in ("ads", "news") for n in range(100, 300)] + ["http://one.org/" + "s/" * 300]
+    got = url_templates.judge_urls(spark.createDataFrame([(i, u, "", "", "") for i, u in enumerate(urls)], PAGES), rule).collect()
+    assert {(r.template, r.verdict) for r in got} == {("/a/b/c/d/e/ads/*/x", "block"), ("/a/b/c/d/e/news/*/x", "allow"), ("/s" * 300, "allow")}
+
+
+def test_url_verdicts_ignore_other_columns(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/x/1", "<p>A line that is long enough to count.</p>", "y", "n", "m"), (2, None, None, None, None, None)],
+                                  "page_id long, url string, html string, blocked string, content string, label string")
+    docs = spark.createDataFrame([(1, "A line that is long enough to count.", 1, "z")], "doc_id long, text string, bad int, lines string")
+    labels = spark.createDataFrame([(1, 0, 0, "b")], "doc_id long, quality int, toxic int, bad string")
+    got = url_templates.judge_urls(pages, labelled=url_templates.content_labels(pages, docs, labels)).collect()
+    assert {(r.page_id, r.template, r.blocked_share) for r in got} == {(1, "/x/*", 1.0), (2, "", 1.0)}
+
+
 def test_chat_round_trip(spark):
     rows = [(1, 0, "system", "be <|end|> kind"), (1, 1, "user", "a <\\|turn|> <\\\\|says|> <||"), (1, 2, "assistant", "<|says|>\\<|"), (1, 3, "user", None),
             (2, 0, "user", "hi"), (2, 1, "user", "hi"), (2, 1, "user", "hi"), (3, None, None, None), (None, 0, "assistant", "x")]
