@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from sightline.llm.components import smallest_member
 from sightline.llm.tables import stored
 
-#: Vectors of a cell that is compared without dividing it further, and of a block.
-CELL = 2048
+#: Vectors of a cell that is compared without dividing it further, and of a block of one that can't be divided.
+CELL, BLOCK = 512, 2048
 #: Centres of one division, and vectors of the sample that they are fitted on, about.
 CENTRES, SAMPLE = 32, 8192
 #: Divisions of a cell within a cell.
@@ -158,15 +158,16 @@ def _linked(similarity: float):
     return run
 
 
-def _block_pairs(rows: DataFrame, cell: int) -> DataFrame:
+def _block_pairs(rows: DataFrame, block: int) -> DataFrame:
     """The rows of each cell for each pair (low, high) of its parts."""
-    sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / cell).alias("parts"), F.count("*").alias("n")).where("n > 1")
+    sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / block).alias("parts"), F.count("*").alias("n")).where("n > 1")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     return (rows.join(sizes.drop("n"), "cell").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn("other", other)
             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other"))
 
 
-def near_vector_groups(vectors: DataFrame, similarity: float = 0.98, reach: float = 0.5, cell: int = CELL) -> DataFrame:
+def near_vector_groups(vectors: DataFrame, similarity: float = 0.98, reach: float = 0.5, cell: int = CELL,
+                       block: int = BLOCK) -> DataFrame:
     """One row per row of ``vectors``: vec_id, n_links, component_id and kept.
 
     Two vectors are linked when they have the same label and a cosine of at
@@ -191,7 +192,7 @@ def near_vector_groups(vectors: DataFrame, similarity: float = 0.98, reach: floa
     one = stored(rows.where(sound).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
     start = one.select(F.concat_ws(":", "label", F.size("embedding")).alias("cell"), F.lit(0).cast("long").alias("visits"), "id", "copies", "embedding")
     widest = float(np.sqrt(2 - 2 * similarity))
-    pairs = _block_pairs(_in_cells(start, reach * widest, cell), cell)
+    pairs = _block_pairs(_in_cells(start, reach * widest, cell), block)
     found = stored(pairs.groupBy("cell", "low", "high").applyInArrow(_linked(similarity), "id long, n long, to long"), "vector-links")
     classes = smallest_member(found.select(F.col("id").alias("a"), F.col("to").alias("b"))).toDF("id", "root")
     own = one.groupBy("id").agg(F.sum(F.col("copies") - 1).alias("own"))

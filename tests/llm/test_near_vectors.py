@@ -40,10 +40,10 @@ def rows():
     return [(i, [float(np.float32(x)) for x in v], k) for i, (v, k) in enumerate(out[j] for j in draw.permutation(len(out)))]
 
 
-@pytest.mark.parametrize("cell", [2048, 40, 7])
-def test_groups_equal_a_comparison_of_all_pairs(spark, rows, cell):
+@pytest.mark.parametrize("cell,block", [(2048, 2048), (40, 30), (7, 10)])
+def test_groups_equal_a_comparison_of_all_pairs(spark, rows, cell, block):
     vectors = spark.createDataFrame(rows, VECTORS).repartition(3)
-    got = {r.vec_id: r for r in near_vector_groups(vectors, reach=1.0, cell=cell).collect()}
+    got = {r.vec_id: r for r in near_vector_groups(vectors, reach=1.0, cell=cell, block=block).collect()}
     want = plain_groups(rows, 0.98)
     assert {i: (r.n_links, r.component_id) for i, r in got.items()} == want
     assert all(r.kept == (i == r.component_id) for i, r in got.items())
