@@ -33,6 +33,8 @@ BANDS, ROWS = 24, 5
 SHINGLE_WORDS = 5
 #: Texts of a block, and bytes of their regions, about.
 BLOCK_TEXTS, BLOCK_BYTES = 1000, 32 << 20
+#: Words of 64 bits in the bit map of texts to fetch.
+MAP_WORDS = 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -228,6 +230,21 @@ def _blocks(members: DataFrame, classes: DataFrame, similarity: float) -> DataFr
             .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "doc_id", "class"))
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with one of the ids (doc_id), which are distinct.
+
+    A bit map of the ids, which has ``MAP_WORDS`` rows at most, drops most
+    other texts before the shuffle.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(64 * MAP_WORDS))
+    marks = (ids.select(F.floor(bit / 64).alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) AS int))").alias("marks"))
+             .groupBy("word").agg(F.bit_or("marks").alias("marks")))
+    marked = (texts.withColumn("word", F.floor(bit / 64)).join(F.broadcast(marks), "word")
+              .where(F.getbit("marks", F.pmod(F.xxhash64("doc_id"), F.lit(64)).cast("int")) == 1).drop("word", "marks"))
+    # A semi-join would be moved before the filter.
+    return marked.join(ids, "doc_id")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row per input row: doc_id and class_id, the smallest id among its near duplicates.
 
@@ -250,7 +267,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
     keyed = (firsts.select("doc_id", "size", F.posexplode("keys").alias("at", "key"))
              .select("key", (F.col("size") + F.floor(F.col("at") / bands)).alias("size"), (F.col("at") < bands).alias("own"), "doc_id"))
     members = _with_hubs(keyed)
-    sets = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = stored(_texts_of(texts, members.select("doc_id").distinct())
                   .mapInArrow(_region_sets, "doc_id long, regions binary"), "regions")
     pairs = members.where("doc_id <> hub").select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
     with_sets = pairs.join(sets.toDF("b", "b_regions"), "b").join(sets.toDF("a", "a_regions"), "a")
