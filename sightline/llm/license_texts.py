@@ -1,5 +1,12 @@
 """Wordings of common license notices, by SPDX identifier."""
 
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License.",
@@ -15,24 +22,15 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    "GPL-3.0-only": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License, version 3.",
-    ),
-    "GPL-3.0-or-later": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ),
-    "GPL-2.0-only": ("This work is licensed under the GNU General Public License, version 2.",),
-    "LGPL-3.0-only": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.", _BSD),
     "BSD-3-Clause": (
         "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met:",
+        _BSD + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
     ),
     "ISC": (
         "Released under the ISC License.",
@@ -46,3 +44,15 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
     "CC0-1.0": ("Released under CC0 1.0.",),
 }
+
+for _id, _name, _version in (
+        ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+        ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")):
+    _terms = ("This program is free software: you can redistribute it and/or modify it under the terms of the "
+              f"GNU {_name} Public License as published by the Free Software Foundation, ")
+    TEMPLATES[f"{_id}-only"] = (
+        f"This work is licensed under the GNU {_name} Public License, version {_version}.",
+        f"Licensed under the GNU {_name} Public License, version {_version}.",
+        f"{_terms}version {_version} of the License.",
+    )
+    TEMPLATES[f"{_id}-or-later"] = (f"{_terms}either version {_version} of the License, or (at your option) any later version.",)

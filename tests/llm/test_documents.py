@@ -172,6 +172,49 @@ def test_every_license_template_finds_itself(spark):
     assert got[1:] == [[(0, name)] for name, _ in every]
 
 
+GNU = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+       "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+BSD = licenses.TEMPLATES["BSD-2-Clause"][1]
+
+
+@pytest.mark.parametrize("text,license", [
+    (GNU.format("General", "2"), "GPL-2.0-or-later"), (GNU.format("General", "3"), "GPL-3.0-or-later"),
+    (GNU.format("Lesser General", "3"), "LGPL-3.0-or-later"), (GNU.format("Affero General", "3"), "AGPL-3.0-or-later"),
+    ("It is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0-only"), (BSD, "BSD-2-Clause"),
+    (licenses.TEMPLATES["BSD-3-Clause"][1].replace("holder", "owner"), "BSD-3-Clause"), (GNU.format("General", "4"), None)])
+def test_related_licenses_are_told_apart(text, license):
+    scanner = licenses.Scanner(licenses.TEMPLATES)
+    assert [n.license for n in licenses.notices(scanner, f"Some words. {text} More words.")] == ([license] if license else [])
+
+
+def test_many_notices_take_time_in_proportion():
+    scanner, asked = licenses.Scanner(licenses.TEMPLATES), []
+    best = scanner.best
+    scanner.best = lambda words: asked.append(len(words)) or best(words)
+    line, totals = "Released under the MIT License. Licensed under CC BY 4.0. ", []
+    for n in (100, 400):
+        asked.clear()
+        assert [x.license for x in licenses.notices(scanner, line * n)] == ["MIT", "CC-BY-4.0"] * n
+        totals.append(sum(asked))
+    assert totals[1] < 5 * totals[0]
+
+
+def test_notices_equal_a_plain_comparison_with_every_template():
+    """Each line is a template with some words replaced, in made-up text; the plain search tries all templates on it."""
+    rng, scanner = random.Random(9), licenses.Scanner(licenses.TEMPLATES)
+    every = [(name, licenses.wording(text)) for name, texts in licenses.TEMPLATES.items() for text in texts]
+    for _ in range(150):
+        name, words = rng.choice(every)
+        words = [w if rng.random() > 0.04 else f"other{rng.randrange(9)}" for w in words]
+        fits = []
+        for other, own in every:
+            missing, added, *_ = licenses.differences(own, words)
+            if len(missing) + len(added) <= 0.1 * len(own) and not any(w in scanner.distinctive or w[0].isdigit() for w in missing + added):
+                fits.append((len(missing) + len(added) - len(own), other))
+        text = " ".join(["before", *words, "after"])
+        assert [n.license for n in licenses.notices(scanner, text)][:1] == [min(fits)[1]][:1] if fits else True
+
+
 def _ids(text):
     from tokenizers import Tokenizer
 
