@@ -7,6 +7,7 @@ each record's payload.  A join of the two gives the original records back.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Iterable, Iterator
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sightline.llm.tables import stored
 from sightline.llm.words import text_chunks
 from sightline.session import scratch_folder
 
@@ -32,26 +34,32 @@ def _compressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"page_id": chunk.column("page_id"), "digest": chunk.column("digest"), "data": pa.array(data, pa.binary())})
 
 
-def _head() -> Column:
-    """The WARC header and HTTP header of each record."""
+def _head(fetched: dt.datetime) -> Column:
+    """The WARC header and HTTP header of each record.
+
+    Record ids name the page and the row, as a page id may repeat.
+    """
     http = F.format_string("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n", "payload_bytes")
     uri = F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    name = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(column).cast("string"), F.lit("none")), F.lit(">"))
+    name = lambda page, row: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("none")), F.lit(":"), F.col(row).cast("string"), F.lit(">"))
     revisit = F.col("refers_to").isNotNull()
     length = F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("payload_bytes"))
     return F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: "), name("page_id"), F.lit("\r\nWARC-Target-URI: "), uri,
+        F.lit("\r\nWARC-Record-ID: "), name("page_id", "row"), F.lit(f"\r\nWARC-Date: {fetched.astimezone(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"),
+        F.lit("\r\nWARC-Target-URI: "), uri,
         F.lit("\r\nWARC-Payload-Digest: sha256:"), F.col("digest"),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: "),
-                                 name("refers_to"))).otherwise(""),
+                                 name("refers_to", "first_row"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), length.cast("string"),
         F.lit("\r\n\r\n"), http).cast("binary")
 
 
-def write_archive(pages: DataFrame, folder: str) -> None:
+def write_archive(pages: DataFrame, folder: str, fetched: dt.datetime | None = None) -> None:
     """Store one record per page row in the tables ``heads`` and ``payloads`` under ``folder``.
 
+    ``fetched`` is the date of the records; without it, it is now.
+
     A page has page_id, url and html; a null html is an empty payload, a null
     url an empty target.  Of the pages with equal payloads of at least
     ``REVISIT_BYTES``, the one with the smallest id is a response and the
@@ -60,12 +68,13 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"))
-    facts = pages.select("page_id", "url", F.sha2(F.col("html").cast("binary"), 256).alias("digest"),
-                         F.octet_length("html").cast("long").alias("payload_bytes"))
-    firsts = facts.groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    facts = stored(pages.select("page_id", "url", F.sha2(F.col("html").cast("binary"), 256).alias("digest"),
+                                F.octet_length("html").cast("long").alias("payload_bytes"), F.monotonically_increasing_id().alias("row")), "page-facts")
+    firsts = facts.groupBy("digest").agg(F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "row"))).alias("first")).select(
+        "digest", F.col("first.page_id").alias("first_id"), F.col("first.row").alias("first_row"))
     other = (F.col("payload_bytes") >= REVISIT_BYTES) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     (facts.join(firsts, "digest").withColumn("refers_to", F.when(other, F.col("first_id")))
-     .select("digest", _head().alias("head")).write.parquet(f"{folder}/heads"))
+     .select("digest", _head(fetched or dt.datetime.now(dt.timezone.utc)).alias("head")).write.parquet(f"{folder}/heads"))
     # Ids may repeat with other payloads, so the digest is compared too.
     known = lambda column: F.coalesce(column, F.lit(-2**63)).alias("page_id")
     (pages.select(known("page_id"), "html", F.sha2(F.col("html").cast("binary"), 256).alias("digest"))
@@ -104,7 +113,7 @@ def record_facts(records: DataFrame) -> DataFrame:
     number = lambda name: F.expr("try_cast(nullif(x, '') as long)".replace("x", name))
     return (records.select("head", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"))
             .select("payload_bytes", "payload_digest", field("WARC-Type", "(\\w+)").alias("record_type"),
-                    field("WARC-Record-ID", "<urn:page:(-?\\d+)>").alias("own"), field("WARC-Refers-To", "<urn:page:(-?\\d+)>").alias("other"))
+                    field("WARC-Record-ID", "<urn:page:(-?\\d+):").alias("own"), field("WARC-Refers-To", "<urn:page:(-?\\d+):").alias("other"))
             .select(number("own").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("other").alias("refers_to")))
 
 

@@ -1,6 +1,7 @@
 """Page archive, address verdicts and chat formatting over small rows made up for the tests."""
 
 import hashlib
+import re
 
 from sightline.llm import archive, chat, url_templates
 
@@ -20,9 +21,16 @@ def test_archive_round_trip(spark, tmp_path):
         want.append((page, len(data), hashlib.sha256(data).hexdigest(), "revisit" if other else "response", other))
     assert sorted(map(str, map(tuple, archive.record_facts(records).collect()))) == sorted(map(str, want))
     assert spark.read.parquet(str(tmp_path / "archive" / "payloads")).count() == 3
+    ids, referred = [], set()
     for r in records.collect():
         head, rest = bytes(r.record).split(b"\r\n\r\n", 1)
-        assert f"Content-Length: {len(rest) - 4}".encode() in head
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and fields["Content-Length"] == str(len(rest) - 4)
+        assert fields["WARC-Type"] in ("response", "revisit") and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        ids.append(fields["WARC-Record-ID"])
+        referred.add(fields.get("WARC-Refers-To", ids[-1]))
+    assert len(set(ids)) == len(rows) and referred <= set(ids)
 
 
 def test_empty_archive(spark, tmp_path):
