@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.operators.lookup import broadcast_if_bounded
+
 # Column holding how many original rows a pre-counted row stands for.  Tables
 # that carry it (such as the count cube of the report runs) are counted by
 # summing it, so every count below works unchanged on raw or pre-counted rows.
@@ -87,9 +89,11 @@ def with_group_scale_joined(df: DataFrame, value: str, by: Sequence[str],
     A group may hold a large share of the rows, so its maximum is a partial
     aggregate (one small row per group) joined back on the group keys
     instead of a window that would pull the whole group into one task.
+    Unless there are very many groups the join is map-side, so the rows
+    aren't shuffled.
     """
     scales = df.groupBy(*by).agg(F.max(value).alias(name))
-    return df.join(scales, on=list(by), how="left")
+    return df.join(broadcast_if_bounded(scales), on=list(by), how="left")
 
 
 def calendar_counts(df: DataFrame, grain: str, by: Sequence[str] = (),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from sightline.functions.text import number_or_null
-from sightline.operators.lookup import broadcast_if_bounded
 
 PROFILE_COLUMNS = ["column_name", "n_present", "mean", "stddev", "min_number",
                    "max_number", "min_text", "max_text"]
@@ -90,25 +89,21 @@ def duplicate_keys(df: DataFrame, key: str, name: str = "n_rows") -> DataFrame:
             .where(F.col(name) >= 2))
 
 
-def duplicate_versions(df: DataFrame, key: str,
-                       max_broadcast_keys: int = 2_000_000) -> DataFrame:
+def duplicate_versions(df: DataFrame, key: str) -> DataFrame:
     """Repeated keys with their row count and number of distinct rows.
 
     Distinct rows compare every column, NULL equal to NULL and NaN equal to
-    NaN.  Only the narrow (key, count) pairs of the whole table are
-    shuffled to find repeated keys; the wide rows are then filtered to those
-    keys by a semi-join (map-side when the key set is provably small) before
-    versions are counted, so the full-width shuffle covers repeated keys
-    only.
+    NaN, by a 64-bit digest of the row; rows are only compared under one key,
+    so two versions sharing a digest are out of practical reach.  The table
+    is read once, and key and digest are all that is shuffled.
     """
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= 2).select(key))
-    repeated = broadcast_if_bounded(repeated, max_rows=max_broadcast_keys)
-    rows = df.join(repeated, df[key].eqNullSafe(repeated[key]), "left_semi")
-    versions = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Digests pass over nulls, so where they are is part of the digest.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    versions = df.groupBy(key, F.xxhash64(nulls, *df.columns).alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
     return (versions.groupBy(key)
             .agg(F.sum("_n").cast("long").alias("n_rows"),
-                 F.count(F.lit(1)).alias("n_versions")))
+                 F.count(F.lit(1)).alias("n_versions"))
+            .where(F.col("n_rows") >= 2))
 
 
 def candidate_key_audit(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -138,16 +138,11 @@ def rejected_sightings(raw: DataFrame, areas: DataFrame,
     return flag_steps(raw, areas, start).where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
 
 
-def cleaning_summary(raw: DataFrame, taxon_names: DataFrame | None, areas: DataFrame,
-                     start: dt.date = STUDY_START) -> DataFrame:
-    """One row with every count the cleaning audits need, from one scan.
-
-    Each raw row is flagged once (first failed step, number of area lookup
-    rows it matches, whether its taxon has a name), then a single
-    aggregation counts rows left after each step, the size of the exact
-    area inner join, unmatched areas, and named and unnamed taxa (NULL
-    when no name lookup is given).
-    """
+def flags_and_counts(raw: DataFrame, taxon_names: DataFrame | None, areas: DataFrame,
+                     start: dt.date = STUDY_START) -> tuple[DataFrame, list[Column]]:
+    """Each raw row flagged once (first failed step, number of area lookup
+    rows it matches, whether its taxon has a name), and the aggregates over
+    them that :func:`cleaning_summary` is made of."""
     flags = flag_steps(raw, areas, start)
     if taxon_names is not None:
         names = name_table(taxon_names).select(
@@ -170,7 +165,19 @@ def cleaning_summary(raw: DataFrame, taxon_names: DataFrame | None, areas: DataF
                  F.count_if(screened_rows & F.col("_named").isNull()).alias("unnamed")]
     else:
         aggs += [F.lit(None).cast("long").alias("named"), F.lit(None).cast("long").alias("unnamed")]
-    return flags.agg(*aggs)
+    return flags, aggs
+
+
+def cleaning_summary(raw: DataFrame, taxon_names: DataFrame | None, areas: DataFrame,
+                     start: dt.date = STUDY_START) -> DataFrame:
+    """One row with every count the cleaning audits need, from one scan.
+
+    It holds the rows left after each step, the size of the exact area inner
+    join, unmatched areas, and named and unnamed taxa (NULL when no name
+    lookup is given).
+    """
+    flags, counts = flags_and_counts(raw, taxon_names, areas, start)
+    return flags.agg(*counts)
 
 
 def funnel_from_summary(summary: DataFrame) -> DataFrame:

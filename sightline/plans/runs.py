@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.plans import descriptive as d
@@ -58,12 +58,22 @@ def read_prepared(spark: SparkSession, path: str) -> DataFrame:
 def run_preparation(spark: SparkSession, raw: DataFrame, taxon_names: DataFrame,
                     areas: DataFrame, out_dir: str) -> DataFrame:
     """Write the prepared sightings (partitioned by year), the quarantine
-    of rejected rows beside it, and the cleaning audits."""
+    of rejected rows beside it, and the cleaning audits.
+
+    The raw table is read twice: the audits' counts are taken from the rows
+    on their way to the quarantine.
+    """
     write_table(pr.prepare_sightings(raw, taxon_names, areas),
                 table_path(out_dir, "prepared_sightings"),
                 partition_by=["year"], sort_within=["taxon_id"], rebalance=True)
-    write_table(pr.rejected_sightings(raw, areas), table_path(out_dir, "rejected_sightings"))
-    write_table(pr.cleaning_summary(raw, taxon_names, areas), table_path(out_dir, "cleaning_summary"))
+    flags, counts = pr.flags_and_counts(raw, taxon_names, areas)
+    seen = Observation()
+    write_table(flags.observe(seen, *counts).where(F.col("reason").isNotNull()).select(*pr.REJECTED_COLUMNS),
+                table_path(out_dir, "rejected_sightings"))
+    schema = flags.agg(*counts).schema
+    # A table without rows may leave nothing to observe.
+    summary = spark.createDataFrame([[seen.get.get(c, 0) for c in schema.names]], schema)
+    write_table(summary, table_path(out_dir, "cleaning_summary"))
     summary = read_table(spark, out_dir, "cleaning_summary")
     audits = {"cleaning_funnel": pr.funnel_from_summary(summary),
               "taxon_name_coverage": pr.coverage_from_summary(summary),

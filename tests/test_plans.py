@@ -57,3 +57,14 @@ def test_reports_read_only_needed_columns(spark, data_root):
 def test_forecasts_read_the_sightings_once(spark, data_root, job):
     text = plan_text(job(spark, f"{data_root}/sf0.001"))
     assert len(re.findall(r"Location: .*sightings\.parquet", text)) == 1
+
+
+def test_duplicate_ids_are_found_in_one_scan(spark, data_root):
+    text = plan_text(audits.duplicate_obs_ids_job(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"Location: .*sightings\.parquet", text)) == 1 and "Join" not in text
+
+
+@pytest.mark.parametrize("job", [world.world_migration_frames_job, world.world_migration_frames_all_taxa_job], ids=lambda j: j.__name__)
+def test_world_frames_do_not_shuffle_the_counts(spark, data_root, job):
+    text = plan_text(job(spark, f"{data_root}/sf0.001"))
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
