@@ -61,17 +61,19 @@ def distinctive_words(templates: dict[str, tuple[str, ...]]) -> set[str]:
 
 
 def telling_words(templates: dict[str, tuple[str, ...]]) -> str:
-    """A pattern that fits every text with a notice: of each template one word more than a notice may lack.
+    """A pattern that fits every text with a notice: of each template more words than a notice may lack.
 
-    Words on licenses are taken first, then those of the fewest templates.
+    Words on licenses are taken first, then long ones, which are rare elsewhere.
     """
-    wordings = [set(wording(text)) for texts in templates.values() for text in texts]
     picked = set()
-    for texts in templates.values():
-        for text in texts:
-            ranked = sorted(set(wording(text)), key=lambda w: ("licen" not in w, sum(w in own for own in wordings), not w[0].isalpha(), -len(w), w))
-            picked.update(ranked[:int(TOLERANCE * len(wording(text))) + 1])
-    return "(?i)" + "|".join(re.escape(w) for w in sorted(picked))
+    for text in (text for texts in templates.values() for text in texts):
+        own = Counter(wording(text))
+        ranked = sorted(own, key=lambda w: ("licen" not in w, not w[0].isalpha(), -len(w), w))
+        allowed = TOLERANCE * own.total()
+        while allowed >= 0:
+            picked.add(ranked[0])
+            allowed -= own[ranked.pop(0)]
+    return "(?i)(?<![a-z0-9_])(?:" + "|".join(re.escape(w) for w in sorted(picked)) + ")(?![a-z0-9_])"
 
 
 #: A block without any of these words holds no notice.
