@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.operators.aggregate import sum_by, with_group_scale_joined
+from sightline.functions.dates import period_label, repair_dates
+from sightline.operators.aggregate import count_by, sum_by, with_group_scale_joined
 from sightline.operators.lookup import broadcast_if_bounded, key_multiplicity
 from sightline.operators.quality import repeated_cells
-from sightline.operators.ranking import top_k_per_group
+from sightline.operators.ranking import top_k, top_k_per_group
 from sightline.plans.params import WORLD_FOCUS_TAXON, WORLD_TAXA
 from sightline.sources.tables import read_table
 
@@ -45,6 +46,30 @@ def country_join_audit(counts: DataFrame, countries: DataFrame) -> DataFrame:
                       (F.col("rows_before") == F.col("rows_after")).alias("same_count"))
 
 
+def home_country(sightings: DataFrame) -> DataFrame:
+    """The country code on most sightings, the first by code point among equals; no row without any code."""
+    known = sightings.where(F.col("country_code").isNotNull())
+    return top_k(count_by(known, ["country_code"]), "n_obs", ["country_code"], 1).select("country_code")
+
+
+def reconcile_world_counts(sightings: DataFrame, counts: DataFrame) -> DataFrame:
+    """Sightings of the home country beside its world counts, per taxon and month.
+
+    Sightings are taken as exported, each id once per taxon and month; exact
+    repeats among the world counts are counted once.  The two sides are
+    stacked and summed rather than joined, so a null taxon or month is a
+    cell like any other.
+    """
+    cell, home = ["taxon_id", "month_label"], home_country(sightings).scalar()
+    at_home = F.col("country_code") == home
+    seen = (repair_dates(sightings.where(at_home)).select("taxon_id", period_label(F.col("month_start")).alias("month_label"), "obs_id")
+            .distinct().select(*cell, F.lit(1).cast("long").alias("n_sightings"), F.lit(0).cast("long").alias("n_world")))
+    world = (counts.where(at_home).select(*cell, "n_obs").distinct()
+             .select(*cell, F.lit(0).cast("long").alias("n_sightings"), F.coalesce("n_obs", F.lit(0)).alias("n_world")))
+    both = seen.unionByName(world).groupBy(*cell).agg(F.sum("n_sightings").alias("n_sightings"), F.sum("n_world").alias("n_world"))
+    return both.withColumn("difference", F.col("n_sightings") - F.col("n_world"))
+
+
 def _of_taxa(df: DataFrame, taxa: Sequence[int]) -> DataFrame:
     return df.where(F.col("taxon_id").isin([int(t) for t in taxa]))
 
@@ -165,3 +190,7 @@ def world_count_duplicates_job(spark, data_dir):
 
 def world_country_month_share_job(spark, data_dir):
     return world_country_month_share(prepared_counts_from(spark, data_dir))
+
+
+def reconcile_world_counts_job(spark, data_dir):
+    return reconcile_world_counts(read_table(spark, data_dir, "sightings"), read_table(spark, data_dir, "monthly_counts"))

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the world count reports."""
 
+from sightline.plans.prepare_sql import REPAIRED_SIGHTINGS_SQL
+
 PREPARED_MONTHLY_COUNTS_SQL = """
 SELECT m.country_code, m.taxon_id, m.month_label, m.n_obs, c.iso2, c.iso3, c.country_name
 FROM monthly_counts m LEFT JOIN countries c ON m.country_code = c.iso2
@@ -74,3 +76,15 @@ SELECT taxon_id, month_label, country_name, n_obs,
          / NULLIF(CAST(sum(n_obs) OVER (PARTITION BY taxon_id, month_label) AS DOUBLE), 0) AS share
 FROM sums
 """
+
+RECONCILED_COUNTS_SQL = f"""
+WITH home AS (SELECT country_code AS code FROM sightings WHERE country_code IS NOT NULL
+              GROUP BY country_code ORDER BY count(*) DESC, country_code LIMIT 1),
+s AS (SELECT taxon_id, strftime(month_start, '%Y-%m') AS month_label, count(DISTINCT obs_id) AS n
+      FROM ({REPAIRED_SIGHTINGS_SQL}) JOIN home ON country_code = code GROUP BY ALL),
+w AS (SELECT taxon_id, month_label, CAST(sum(coalesce(n_obs, 0)) AS BIGINT) AS n
+      FROM (SELECT DISTINCT taxon_id, month_label, n_obs FROM monthly_counts JOIN home ON country_code = code) GROUP BY ALL)
+SELECT coalesce(s.taxon_id, w.taxon_id) AS taxon_id, coalesce(s.month_label, w.month_label) AS month_label,
+       coalesce(s.n, 0) AS n_sightings, coalesce(w.n, 0) AS n_world, coalesce(s.n, 0) - coalesce(w.n, 0) AS difference
+FROM s FULL JOIN w ON s.taxon_id IS NOT DISTINCT FROM w.taxon_id AND s.month_label IS NOT DISTINCT FROM w.month_label
+"""

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["sightings", "monthly_counts", "taxon_names", "areas", "area_stats", "countries"]
+TABLES = ["sightings", "monthly_counts", "taxon_names", "areas", "area_stats", "countries", "sighting_observers"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
