@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from sightline.operators.aggregate import count_and_distinct, count_by
 from sightline.operators.lookup import broadcast_if_bounded
+from sightline.operators.nearest import nearest_places, on_globe
 from sightline.operators.quantiles import exact_quantiles
 from sightline.plans.descriptive import complete_years
 from sightline.plans.params import STUDY_START
-from sightline.plans.prepare import area_table, prepare_sightings, prepared_from
+from sightline.plans.prepare import area_table, prepare_sightings, prepared_from, screened
 from sightline.session import scratch_folder
 from sightline.sources.delimited import write_table
 from sightline.sources.tables import read_table, table_path
 
 MISPLACED_COLUMNS = ["obs_id", "event_date", "taxon_id", "area", "area_code", "lat", "lon",
                      "lat_low", "lat_high", "lon_low", "lon_high"]
+LOCATED_COLUMNS = ["obs_id", "event_date", "taxon_id", "lat", "lon", "area_text", "area", "area_code", "distance_km"]
 _OUTER_SPACE = " \t\n\v\f\r\u00a0"
 
 
@@ -63,6 +65,34 @@ def recover_unmatched_areas(raw: DataFrame, taxon_names: DataFrame, areas: DataF
     return prepare_sightings(found, taxon_names, areas, start, keep=["area_text"])
 
 
+def unmatched_sightings(raw: DataFrame, areas: DataFrame, start: dt.date = STUDY_START) -> DataFrame:
+    """Sightings that preparation drops only for an area that is missing or
+    unknown in every spelling, with the area as typed in ``area_text``."""
+    rows = screened(raw, start).withColumnRenamed("area", "area_text")
+    known = area_table(areas).select(F.col("area_name").alias("area_text"))
+    return (rows.join(known, "area_text", "left_anti")
+            .join(area_spellings(raw.select("area"), areas).select("area_text"), "area_text", "left_anti"))
+
+
+def known_places(prepared: DataFrame) -> DataFrame:
+    """Each coordinate of prepared sightings with its area, the first by code
+    point if several share it.  Latitude and longitude 0 stand for no place."""
+    real = on_globe(F.col("lat"), F.col("lon")) & ~((F.col("lat") == 0) & (F.col("lon") == 0))
+    return (prepared.where(real).groupBy("lat", "lon").agg(F.min(F.struct("area", "area_code")).alias("_first"))
+            .select("lat", "lon", "_first.*"))
+
+
+def locate_unmatched_areas(unmatched: DataFrame, places: DataFrame) -> DataFrame:
+    """Each sighting of :func:`unmatched_sightings` with the area of the
+    nearest of :func:`known_places` (a stored table) and its distance.
+
+    Coordinates are located once, however many sightings share them; those
+    off the globe get nulls.
+    """
+    located = nearest_places(unmatched, places, ["area", "area_code"])
+    return unmatched.join(located, ["lat", "lon"], "left").select(*LOCATED_COLUMNS)
+
+
 def usual_ranges(prepared: DataFrame) -> DataFrame:
     """Per area, the range of latitude and longitude within one and a half
     interquartile ranges of the quartiles."""
@@ -127,6 +157,16 @@ def recover_unmatched_areas_job(spark: SparkSession, data_dir: str) -> DataFrame
     return read_table(spark, out_dir, "recovered_sightings")
 
 
+def locate_unmatched_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the located sightings as a table of their own and return it."""
+    out_dir = scratch_folder(spark, "located-sightings")
+    write_table(known_places(prepared_from(spark, data_dir)), table_path(out_dir, "known_places"))
+    unmatched = unmatched_sightings(read_table(spark, data_dir, "sightings"), read_table(spark, data_dir, "areas"))
+    located = locate_unmatched_areas(unmatched, read_table(spark, out_dir, "known_places"))
+    write_table(located, table_path(out_dir, "located_sightings"))
+    return read_table(spark, out_dir, "located_sightings")
+
+
 def misplaced_sightings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return misplaced_sightings(prepared_from(spark, data_dir), read_table(spark, data_dir, "areas"))
 

@@ -70,3 +70,18 @@ SELECT a.area AS area_a, b.area AS area_b, coalesce(shared, 0) AS n_shared, a.ta
        coalesce(shared, 0) / (a.taxa + b.taxa - coalesce(shared, 0)) AS taxa_similarity, coalesce(alike, 0) AS share_similarity
 FROM k a JOIN k b ON a.area < b.area LEFT JOIN p ON p.area_a = a.area AND p.area_b = b.area
 """
+
+LOCATED_SIGHTINGS_SQL = f"""
+WITH names AS (SELECT {_alike('area_name')} AS alike FROM areas GROUP BY 1 HAVING count(*) = 1),
+rows AS (SELECT * FROM ({SCREENED_SIGHTINGS_SQL})
+         WHERE area IS NULL OR (area NOT IN (SELECT area_name FROM areas) AND {_alike('area')} NOT IN (SELECT alike FROM names))),
+places AS (SELECT lat, lon, min(area) AS area, arg_min(area_code, area) AS area_code FROM ({PREPARED_SIGHTINGS_SQL})
+           WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND NOT (lat = 0 AND lon = 0) GROUP BY lat, lon),
+near AS (SELECT q.lat, q.lon, min(struct_pack(km := 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(p.lat - q.lat) / 2), 2)
+                + cos(radians(p.lat)) * cos(radians(q.lat)) * pow(sin(radians(p.lon - q.lon) / 2), 2)))),
+                area := p.area, area_code := p.area_code)) AS best
+         FROM (SELECT DISTINCT lat, lon FROM rows WHERE abs(lat) <= 90 AND abs(lon) <= 180) q CROSS JOIN places p GROUP BY q.lat, q.lon)
+SELECT obs_id, event_date, taxon_id, rows.lat, rows.lon, rows.area AS area_text,
+       best.area AS area, best.area_code AS area_code, best.km AS distance_km
+FROM rows LEFT JOIN near ON rows.lat = near.lat AND rows.lon = near.lon
+"""

@@ -1,10 +1,13 @@
 """The taxonomy lookup and the place reports."""
 
+import math
+import random
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
+from sightline.operators.nearest import nearest_places
 from sightline.operators.quantiles import exact_quantiles
 from sightline.plans import places, places_sql, taxonomy
 from sightline.plans.descriptive import area_taxon_counts
@@ -14,6 +17,7 @@ from tests.compare import assert_same_rows, duck
 CASES = [
     (taxonomy.build_taxonomy_job, places_sql.TAXONOMY_SQL),
     (places.recover_unmatched_areas_job, places_sql.RECOVERED_SIGHTINGS_SQL),
+    (places.locate_unmatched_areas_job, places_sql.LOCATED_SIGHTINGS_SQL),
     (places.misplaced_sightings_job, places_sql.MISPLACED_SIGHTINGS_SQL),
     (places.migration_tracks_job, places_sql.MIGRATION_TRACKS_SQL),
     (places.area_similarity_job, places_sql.AREA_SIMILARITY_SQL),
@@ -76,3 +80,23 @@ def test_track_counts_add_up_to_the_taxon_totals(spark, data_root):
     prepared = prepared_from(spark, f"{data_root}/sf0.01")
     total = lambda df: {r[0]: r[1] for r in df.groupBy("taxon_id").agg(F.sum("n_obs")).collect()}
     assert total(places.migration_tracks(prepared)) == total(area_taxon_counts(prepared))
+
+
+def test_nearest_place_is_found_at_any_distance(spark):
+    pick = random.Random(5)
+    anywhere = lambda n: [(pick.uniform(-90, 90), pick.uniform(-180, 180)) for _ in range(n)]
+    crowd = [(48 + pick.gauss(0, 0.01), 11 + pick.gauss(0, 0.01)) for _ in range(300)]
+    spots = anywhere(40) + crowd + [(89.9, 10.0), (10.0, 179.99), (-90.0, 0.0)]
+    points = anywhere(60) + crowd[:5] + [(48.0, 11.0), (90.0, -170.0), (10.0, -179.99), (0.0, 0.0), (91.0, 0.0), (0.0, 181.0), (None, 1.0)]
+    places = spark.createDataFrame([(*p, i) for i, p in enumerate(spots)] + [(95.0, 0.0, -1)], "lat double, lon double, place long")
+    got = {(r.lat, r.lon): r for r in nearest_places(spark.createDataFrame(points * 2, "lat double, lon double"), places, ["place"]).collect()}
+
+    def km(a, b):
+        (p, q), (r, s) = [[math.radians(v) for v in point] for point in (a, b)]
+        return 12742 * math.asin(min(1, math.sqrt(math.sin((p - r) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((q - s) / 2) ** 2)))
+
+    assert set(got) == set(points[:-3])
+    for point, row in got.items():
+        assert row.place == min(range(len(spots)), key=lambda i: km(point, spots[i]))
+        assert math.isclose(row.distance_km, km(point, spots[row.place]), rel_tol=1e-9, abs_tol=1e-9)
+    assert nearest_places(places, places.where("false"), ["place"]).count() == 0
