@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.words import mixed, text_chunks, words_of
+from sightline.llm.words import Words, mixed, text_chunks, whole_windows, windows, words_of
 
 #: Word positions that each seed looks at.
 SEEDS = ((0, 1, 2, 3, 5), (0, 1, 3, 5, 6), (0, 2, 3, 6, 7), (0, 1, 4, 6, 9))
+#: Items with fewer words than any seed spans are matched word for word.
+SEED_WORDS = 1 + min(seed[-1] for seed in SEEDS)
 _TABLE_BITS = 24
 _MULTIPLIERS = (0xA24BAED4963EE407, 0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
@@ -36,6 +38,13 @@ def _seeded(hashes: np.ndarray, first: np.ndarray, seed: tuple[int, ...]) -> tup
     return mixed(out[at]), at
 
 
+def _pairs(found: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every index of ``found`` with every index of the equal ones among the sorted ``keys``."""
+    low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, side="right")
+    n = high - low
+    return np.repeat(np.arange(len(found)), n), np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
 class ItemIndex:
     """The seeds of a block of benchmark items."""
 
@@ -48,6 +57,13 @@ class ItemIndex:
         self.hashes, self.at = hashes[order], at[order]
         self.table = np.zeros(1 << _TABLE_BITS, bool)
         self.table[self.hashes >> np.uint64(64 - _TABLE_BITS)] = True
+        self.short = {}
+        for length in range(1, SEED_WORDS):
+            item = np.flatnonzero(np.diff(words.first) == length)
+            if len(item):
+                whole = windows(words.hashes, length)[words.first[item]]
+                order = np.argsort(whole, kind="stable")
+                self.short[length] = whole[order], item[order]
 
     def hits(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a text position and an item position with equal seeds."""
@@ -56,12 +72,21 @@ class ItemIndex:
             found, at = _seeded(hashes, first, seed)
             likely = self.table[found >> np.uint64(64 - _TABLE_BITS)]
             found, at = found[likely], at[likely]
-            low, high = np.searchsorted(self.hashes, found), np.searchsorted(self.hashes, found, side="right")
-            n = high - low
-            ours.append(np.repeat(at, n))
-            theirs.append(self.at[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())])
+            one, other = _pairs(found, self.hashes)
+            ours.append(at[one])
+            theirs.append(self.at[other])
         return np.concatenate(ours), np.concatenate(theirs)
 
+    def short_hits(self, words: Words) -> Iterator[tuple[int, ...]]:
+        """The first place of each short item in each text: text, item, and the rest of a result row."""
+        for length, (keys, items) in self.short.items():
+            at = whole_windows(words, length)
+            one, other = _pairs(windows(words.hashes, length)[at], keys)
+            doc = np.searchsorted(words.first, at[one], side="right") - 1
+            found, first = np.unique(np.stack([doc, items[other]], axis=1), axis=0, return_index=True)
+            start = at[one[first]] - words.first[found[:, 0]]
+            yield from ((d, i, length, -a, length, length) for (d, i), a in zip(found.tolist(), start.tolist()))
+
 
 def longest_overlap(equal: np.ndarray, agreement: float) -> tuple[int, int]:
     """The longest stretch in which at least ``agreement`` of the words are equal: start, end."""
@@ -92,7 +117,7 @@ def _overlaps(index, agreement: float, enough: int):
                     same = int(equal[start:end].sum())
                     if same >= min(enough, agreement * len(own)):
                         best[d, i] = max(best.get((d, i), (0,)), (same, -(s + low + start), end - start, len(own)))
-                rows = [(d, i, *v) for (d, i), v in best.items()]
+                rows = [(d, i, *v) for (d, i), v in best.items()] + [*items.short_hits(words)]
                 d, i, same, start, span, size = np.array(rows, np.int64).reshape(-1, 6).T
                 yield pa.record_batch({"doc_id": chunk.column("doc_id").take(pa.array(d)), "item_id": pa.array(items.ids[i], pa.int64()),
                                        "start_word": pa.array(-start), "span_words": pa.array(span),
@@ -105,16 +130,16 @@ _RESULT = "doc_id long, item_id long, start_word long, span_words long, equal_wo
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, agreement: float = 0.8, enough: int = 13,
-                       block_chars: int = 64_000_000) -> DataFrame:
+                       block_chars: int = 4_000_000) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the best overlap of each pair.
 
     An overlap is the longest stretch in which ``agreement`` of the aligned
     words are equal, whatever their case.  It counts when ``enough`` words are
     equal, or ``agreement`` of the item's words if that is fewer.  Items are
     matched against all documents in blocks of about ``block_chars``
-    characters, so what is sent to the tasks stays bounded.  Items with fewer
-    than six words are too short to be told from chance and match nothing, as
-    do null texts.  Each input row of ``docs`` is judged by itself; other
+    characters, so the index that a task holds stays under 100 MB.  Items with fewer
+    than six words must occur word for word, and are reported at their first place.
+    Null texts and items without a word match nothing.  Each input row of ``docs`` is judged by itself; other
     columns are ignored.
     """
     spark = docs.sparkSession
@@ -133,9 +158,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, agreement: float =
     return out
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows that hold no benchmark passage, with all their columns; rows with a null id stay."""
-    hit = benchmark_overlaps(docs, benchmark, **options).select("doc_id").distinct()
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = SEED_WORDS, **options) -> DataFrame:
+    """The rows that hold no benchmark passage, with all their columns; rows with a null id stay.
+
+    Items with fewer than ``least_words`` words, such as "yes", occur in clean
+    texts by chance and remove nothing.
+    """
+    hit = benchmark_overlaps(docs, benchmark, **options).where(F.col("item_words") >= least_words).select("doc_id").distinct()
     return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -134,20 +134,43 @@ def test_quality_rejects_outliers_only(spark):
 
 def test_benchmark_overlaps(spark):
     rng = random.Random(5)
-    items = [(i, _words(rng, 30)) for i in range(20)] + [(90, None), (91, "too short"), (92, "")]
+    items = [(i, _words(rng, 30)) for i in range(20)] + [(90, None), (91, "not there"), (92, "")]
     changed = items[3][1].split()
     changed[4::7] = ["other"] * len(changed[4::7])
     texts = [(1, _words(rng, 50) + " " + items[2][1].upper() + " " + _words(rng, 50)), (2, _words(rng, 9) + "\n" + " ".join(changed)),
              (3, _words(rng, 400)), (4, None), (5, ""), (6, " ".join(items[4][1].split()[:15])), (7, " ".join(items[4][1].split()[:9]) + _words(rng, 60))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    for size in (64_000_000, 1000):
+    for size in (4_000_000, 1000):
         got = contamination.benchmark_overlaps(docs, benchmark, block_chars=size).collect()
         assert {(r.doc_id, r.item_id) for r in got} == {(1, 2), (2, 3), (6, 4)}
     assert {(r.doc_id, r.start_word, r.span_words) for r in got if r.doc_id == 1} == {(1, 50, 30)}
     assert {r.doc_id for r in contamination.without_contaminated(docs, benchmark).collect()} == {3, 4, 5, 7}
 
 
+def test_benchmark_overlaps_equal_a_plain_search(spark):
+    """Items of every length, whole or with one word in eight replaced, at any place of a text."""
+    rng = random.Random(11)
+    items = [(i, _words(rng, 1 + i % 24)) for i in range(72)] + [(100, "the"), (101, "The"), (102, "of the")]
+    texts = []
+    for i, (_, item) in enumerate(items):
+        own = item.split()
+        if i % 2 and len(own) >= 12:
+            own[7::8] = ["other"] * len(own[7::8])
+        texts.append((i, " ".join([_words(rng, rng.randrange(1, 40)), *own, _words(rng, rng.randrange(1, 40))])))
+
+    def held(text, item):
+        text, item = text.lower().split(), item.lower().split()
+        need = len(item) if len(item) < 6 else min(13, 0.8 * len(item))
+        return any(sum(map(str.__eq__, text[s:], item)) >= need for s in range(len(text) - len(item) + 1))
+
+    got = contamination.benchmark_overlaps(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): r for r in got.collect()}
+    assert set(got) == {(d, i) for d, text in texts for i, item in items if held(text, item)}
+    words = dict(texts)[0].split()
+    assert (0, 100) not in got or got[0, 100].start_word == words.index("the")
+
+
 def test_license_notices(spark):
     texts = [(1, "Some text.\nReleased under the MIT License."), (2, "Licensed under CC BY-NC 4.0."), (3, "He lost his driving license."), (4, None), (5, ""),
              (6, "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
