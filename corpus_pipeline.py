@@ -28,8 +28,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages that stand earlier in the corpus."""
-    cut = without_repeats(docs).select("row.*", "text").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, without passages that stand earlier in the corpus; ``n_chars``, if there, is counted anew."""
+    cut = without_repeats(docs).select("row.*", "text")
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)
 
 
