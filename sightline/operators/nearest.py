@@ -32,7 +32,8 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
-def _in_space(df: DataFrame) -> DataFrame:
+def in_space(df: DataFrame) -> DataFrame:
+    """Add the place on a globe of radius 1 as ``_x``, ``_y`` and ``_z``."""
     lat, lon = F.radians("lat"), F.radians("lon")
     return df.withColumns({"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)})
 
@@ -74,8 +75,8 @@ def nearest_places(points: DataFrame, places: DataFrame, labels: Sequence[str])
     should be a stored table of distinct coordinates.
     """
     valid = on_globe(F.col("lat"), F.col("lon"))
-    places = _in_space(places.where(valid))
-    found = (_in_space(points.where(valid).select("lat", "lon").distinct())
+    places = in_space(places.where(valid))
+    found = (in_space(points.where(valid).select("lat", "lon").distinct())
              .withColumns({"_limit": F.lit(float("inf")), "_box": F.lit(0).cast("long")}))
     for halvings in range(STEP, FINEST + 1, STEP):
         boxes = _boxes(places, halvings)
