@@ -1,17 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from sightline.sources.tables import stored
 
-from pyspark.sql import DataFrame
-
-from sightline.session import scratch_folder
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back, which cuts their lineage.
-
-    A lost executor then costs a reread, not a new computation.
-    """
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
