@@ -94,21 +94,3 @@ def with_group_scale_joined(df: DataFrame, value: str, by: Sequence[str],
     """
     scales = df.groupBy(*by).agg(F.max(value).alias(name))
     return df.join(broadcast_if_bounded(scales), on=list(by), how="left")
-
-
-def calendar_counts(df: DataFrame, grain: str, by: Sequence[str] = (),
-                    weight: str | None = None, date_col: str = "event_date",
-                    name: str = "n_obs") -> DataFrame:
-    """A calendar series: rows (or summed ``weight``) per period.
-
-    ``grain`` is ``year``, ``month`` (first of each calendar month) or
-    ``month_of_year`` (1-12, pooled over years).  Empty periods have no row.
-    """
-    period_name, period = {"year": ("year", F.year(date_col)),
-                           "month": ("month_start", F.trunc(date_col, "month")),
-                           "month_of_year": ("month", F.month(date_col))}[grain]
-    keyed = df.withColumn(period_name, period)
-    keys = [*by, period_name]
-    if weight:
-        return sum_by(keyed, keys, weight, name)
-    return count_by(keyed, keys, name)

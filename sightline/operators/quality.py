@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from sightline.functions.text import number_or_null
+from sightline.operators.lookup import broadcast_if_bounded, key_multiplicity
 
 PROFILE_COLUMNS = ["column_name", "n_present", "mean", "stddev", "min_number",
                    "max_number", "min_text", "max_text"]
@@ -135,7 +136,7 @@ def lookup_coverage(facts: DataFrame, lookup: DataFrame, key: str, label: str) -
     one-label-per-key table."""
     labels = lookup.where(F.col(label).isNotNull()).select(key).distinct() \
         .withColumn("_named", F.lit(True))
-    joined = facts.join(labels, on=key, how="left")
+    joined = facts.join(broadcast_if_bounded(labels, bound=lookup), on=key, how="left")
     return joined.agg(F.count_if(F.col("_named").isNotNull()).alias("n_named"),
                       F.count_if(F.col("_named").isNull()).alias("n_unnamed"))
 
@@ -148,8 +149,7 @@ def join_audit(facts: DataFrame, dim: DataFrame, left_key: str, right_key: str,
     the audit never materialises the fan-out it measures.  ``how`` is
     ``inner`` (unmatched facts are lost) or ``left`` (they stay once).
     """
-    mult = dim.where(F.col(right_key).isNotNull()).groupBy(right_key) \
-        .agg(F.count(F.lit(1)).alias("_matches"))
+    mult = broadcast_if_bounded(key_multiplicity(dim, right_key), bound=dim)
     joined = facts.join(mult, facts[left_key] == mult[right_key], "left")
     kept = F.coalesce(F.col("_matches"), F.lit(0 if how == "inner" else 1))
     out = joined.agg(F.count(F.lit(1)).alias("rows_before"),
@@ -159,22 +159,3 @@ def join_audit(facts: DataFrame, dim: DataFrame, left_key: str, right_key: str,
     return out.select("rows_before", "rows_after", "rows_unmatched",
                       (F.col("rows_after") - (F.col("rows_before") - lost)).alias("rows_added"),
                       (F.col("rows_before") == F.col("rows_after")).alias("same_count"))
-
-
-def cleaning_steps(df: DataFrame, steps: Sequence[tuple[str, object]]) -> DataFrame:
-    """Rows left and removed after each cumulative step, in one aggregation.
-
-    ``steps`` lists (name, predicate Column) pairs applied on top of each
-    other; the first output row is the raw count.
-    """
-    cond, aggs = F.lit(True), [F.count(F.lit(1)).alias("left_0")]
-    for i, (_, predicate) in enumerate(steps, start=1):
-        cond = cond & F.coalesce(predicate, F.lit(False))
-        aggs.append(F.count_if(cond).alias(f"left_{i}"))
-    names = ["raw", *[name for name, _ in steps]]
-    rows = [F.struct(F.lit(i + 1).alias("step_no"), F.lit(name).alias("step"),
-                     F.col(f"left_{i}").alias("rows_left"),
-                     (F.col(f"left_{i - 1}") - F.col(f"left_{i}") if i else F.lit(0).cast("long"))
-                     .alias("rows_removed"))
-            for i, name in enumerate(names)]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))

@@ -39,15 +39,6 @@ def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = (),
     return fits.select(*cols, *MOMENT_COLUMNS) if keep_moments else fits.select(*cols)
 
 
-def predict(fits: DataFrame, x_values: Sequence[float | int], x_name: str = "x",
-            y_name: str = "y") -> DataFrame:
-    """Value of each fitted line (from ``linear_trend(keep_moments=True)``)
-    at each of ``x_values``; unrounded, unclamped, NULL without a fit."""
-    xs = F.array(*[F.lit(v) for v in x_values])
-    return (fits.withColumn(x_name, F.explode(xs))
-            .withColumn(y_name, line_value(F.col(x_name).cast("double"))))
-
-
 def month_sequence(first: str | dt.date, count: int) -> list[dt.date]:
     """``count`` consecutive month starts from the month of ``first``."""
     start = as_date(first).replace(day=1)

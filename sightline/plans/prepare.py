@@ -28,6 +28,7 @@ from sightline.functions.text import label_or_id
 from sightline.operators.filters import all_present
 from sightline.operators.lookup import (broadcast_if_bounded, dedupe_lookup,
                                         key_multiplicity)
+from sightline.operators.quality import join_audit, lookup_coverage
 from sightline.plans.params import STUDY_START
 from sightline.sources.tables import read_table
 
@@ -218,9 +219,7 @@ def name_coverage(raw: DataFrame, taxon_names: DataFrame,
                   start: dt.date = STUDY_START) -> DataFrame:
     """Screened rows that find a species name against those that fall back
     to the taxon id."""
-    joined = screened(raw, start).join(name_table(taxon_names), "taxon_id", "left")
-    return joined.agg(F.count("taxon_name").alias("n_named"),
-                      F.count_if(F.col("taxon_name").isNull()).alias("n_unnamed"))
+    return lookup_coverage(screened(raw, start), taxon_names, "taxon_id", "taxon_name")
 
 
 def unnamed_taxa(raw: DataFrame, taxon_names: DataFrame,
@@ -236,13 +235,7 @@ def unnamed_taxa(raw: DataFrame, taxon_names: DataFrame,
 def area_join_audit(raw: DataFrame, areas: DataFrame,
                     start: dt.date = STUDY_START) -> DataFrame:
     """Rows before and after the exact area match, with lost and added rows."""
-    matches = area_matches(areas)
-    rows = screened(raw, start)
-    joined = rows.join(matches, rows["area"] == matches["area_name"], "left")
-    out = joined.agg(F.count(F.lit(1)).alias("rows_before"),
-                     F.coalesce(F.sum("_matches"), F.lit(0)).cast("long").alias("left_6"),
-                     F.count_if(F.col("_matches").isNull()).alias("unmatched"))
-    return area_audit_from_summary(out.withColumnRenamed("rows_before", "left_5"))
+    return join_audit(screened(raw, start), areas, "area", "area_name")
 
 
 def unmatched_area_values(raw: DataFrame, areas: DataFrame,

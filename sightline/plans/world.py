@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from sightline.functions.dates import period_label, repair_dates
 from sightline.operators.aggregate import count_by, sum_by, with_group_scale_joined
-from sightline.operators.lookup import broadcast_if_bounded, key_multiplicity
-from sightline.operators.quality import repeated_cells
+from sightline.operators.lookup import broadcast_if_bounded
+from sightline.operators.quality import join_audit, repeated_cells
 from sightline.operators.ranking import top_k, top_k_per_group
 from sightline.plans.params import WORLD_FOCUS_TAXON, WORLD_TAXA
 from sightline.sources.tables import read_table
@@ -33,17 +33,8 @@ def prepare_monthly_counts(counts: DataFrame, countries: DataFrame) -> DataFrame
 
 
 def country_join_audit(counts: DataFrame, countries: DataFrame) -> DataFrame:
-    """Rows before and after attaching countries, from per-code multiplicity:
-    no fan-out is materialised to count it."""
-    matches = broadcast_if_bounded(key_multiplicity(countries, "iso2"), bound=countries)
-    joined = counts.join(matches, counts["country_code"] == matches["iso2"], "left")
-    out = joined.agg(F.count(F.lit(1)).alias("rows_before"),
-                     F.coalesce(F.sum(F.coalesce("_matches", F.lit(1))), F.lit(0))
-                     .cast("long").alias("rows_after"),
-                     F.count_if(F.col("_matches").isNull()).alias("rows_unmatched"))
-    return out.select("rows_before", "rows_after", "rows_unmatched",
-                      (F.col("rows_after") - F.col("rows_before")).alias("rows_added"),
-                      (F.col("rows_before") == F.col("rows_after")).alias("same_count"))
+    """Rows before and after attaching countries; unknown countries stay."""
+    return join_audit(counts, countries, "country_code", "iso2", "left")
 
 
 def home_country(sightings: DataFrame) -> DataFrame:

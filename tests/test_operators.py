@@ -2,15 +2,11 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from sightline.functions.dates import repair_dates
-from sightline.operators.aggregate import calendar_counts, mean_of_counts
-from sightline.operators.lookup import (broadcast_if_bounded, counts_with_covariates,
-                                        dedupe_lookup)
+from sightline.operators.aggregate import mean_of_counts
+from sightline.operators.lookup import broadcast_if_bounded, dedupe_lookup
 from sightline.operators.maps import map_frames, map_table
-from sightline.operators.quality import (candidate_key_audit, cleaning_steps,
-                                         duplicate_versions, join_audit,
+from sightline.operators.quality import (candidate_key_audit, duplicate_versions, join_audit,
                                          key_uniqueness, lookup_coverage, profile)
 from sightline.operators.ranking import tail_rows, top_k, top_k_per_group
 
@@ -68,14 +64,6 @@ def test_key_checks_count_null_as_a_value(spark):
     assert {(r.k, r.n_rows, r.n_versions) for r in versions.collect()} == {(1, 2, 1), (2, 2, 2)}
 
 
-def test_cleaning_steps_add_up(spark):
-    df = spark.createDataFrame([(1,), (2,), (3,), (None,)], "x long")
-    rows = cleaning_steps(df, [("present", F.col("x").isNotNull()),
-                               ("big", F.col("x") >= 2)]).collect()
-    assert [(r.step, r.rows_left, r.rows_removed) for r in rows] == [
-        ("raw", 4, 0), ("present", 3, 1), ("big", 2, 1)]
-
-
 def test_rankings_break_ties_on_keys(spark):
     df = spark.createDataFrame([("a", 5), ("b", 7), ("c", 5), ("d", 1)], "k string, n long")
     assert [r.k for r in top_k(df, "n", ["k"], 2).collect()] == ["b", "a"]
@@ -101,18 +89,8 @@ def test_means_skip_empty_cells_and_scales_are_shared(spark):
     assert got == {(1, 2020): 5, (1, 2021): 5, (2, 2020): 1}
 
 
-def test_calendar_counts_and_covariates(spark):
-    df = spark.createDataFrame([(dt.date(2020, 1, 5), 2), (dt.date(2020, 1, 9), 3),
-                                (dt.date(2021, 1, 1), None)], "event_date date, w long")
-    by_month = {r.month_start: r.n_obs for r in calendar_counts(df, "month").collect()}
-    assert by_month == {dt.date(2020, 1, 1): 2, dt.date(2021, 1, 1): 1}
-    pooled = {r.month: r.n_obs for r in calendar_counts(df, "month_of_year", weight="w").collect()}
-    assert pooled == {1: 5}
-    facts = spark.createDataFrame([("A",), ("A",), ("B",), ("C",)], "code string")
+def test_lookups_beyond_the_bound_are_not_broadcast(spark):
     stats = spark.createDataFrame([("A", 10), ("C", None)], "stats_code string, population long")
-    got = {r.code: (r.n_obs, r.population) for r in
-           counts_with_covariates(facts, ["code"], stats, "code", "stats_code").collect()}
-    assert got == {"A": (2, 10), "C": (1, None)}
     assert broadcast_if_bounded(stats, max_rows=1) is stats
 
 

@@ -5,9 +5,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from sightline.functions.stats import student_t_two_sided_p
+from sightline.functions.stats import line_value, student_t_two_sided_p
 from sightline.operators.summary import box_stats, summarize
-from sightline.operators.trends import linear_trend, predict, seasonal_forecast
+from sightline.operators.trends import linear_trend, seasonal_forecast
 
 
 def t_two_sided_p(t: float, dof: int, steps: int = 20000) -> float:
@@ -95,8 +95,8 @@ def test_empty_input_gives_one_null_fit(spark):
 
 def test_prediction_is_unrounded_and_unclamped(spark):
     fits = fit(spark, [(2017, 10.0), (2018, 6.0), (2019, 2.0)])
-    rows = predict(fits, [2023]).collect()
-    assert rows[0].y == pytest.approx(-14.0)
+    row = fits.select(line_value(F.lit(2023.0)).alias("y")).first()
+    assert row.y == pytest.approx(-14.0)
 
 
 def test_seasonal_forecast_crosses_new_year(spark):
