@@ -32,6 +32,8 @@ FARTHEST = 28.5
 LEAST_DOCUMENTS = 50
 _N = range(len(STATISTICS))
 _PAIRS = [(i, j) for i in _N for j in range(i + 1)]
+_FIT = ["group", "start"]
+_FIT_VALUES = [*(f"m{i}" for i in _N), *(f"r{i}{j}" for i, j in _PAIRS)]
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def _grouped(stats: DataFrame) -> DataFrame:
     names = (counts.join(spare.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")), "left")
              .select(F.col("lang").alias("l"), F.col("source").alias("s"),
                      F.when(~small, F.to_json(F.array("lang", "source"))).when(F.col("spare") >= LEAST_DOCUMENTS, F.to_json(F.array("lang"))).otherwise("all").alias("group")))
-    return stats.join(names, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left").drop("l", "s")
+    return stats.join(stored(names, "groups"), F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left").drop("l", "s")
 
 
 def _factored(fits: DataFrame) -> DataFrame:
@@ -80,11 +82,11 @@ def _factored(fits: DataFrame) -> DataFrame:
         for k in range(j):
             rest = rest - F.col(f"r{i}{k}") * F.col(f"r{j}{k}")
         fits = fits.withColumn(f"r{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"r{j}{j}"))
-    return fits.select("group", *(f"m{i}" for i in _N), *(f"r{i}{j}" for i, j in _PAIRS))
+    return fits.select(*_FIT, *_FIT_VALUES)
 
 
 def _distance(rows: DataFrame, fits: DataFrame) -> DataFrame:
-    """Add the squared Mahalanobis distance, by forward substitution."""
+    """Add the squared Mahalanobis distance from each fit of a row's group, by forward substitution."""
     rows = rows.join(fits, "group", "left")
     for i in _N:
         rest = F.col(STATISTICS[i][0]) - F.col(f"m{i}")
@@ -92,32 +94,47 @@ def _distance(rows: DataFrame, fits: DataFrame) -> DataFrame:
             rest = rest - F.col(f"r{i}{k}") * F.col(f"z{k}")
         rows = rows.withColumn(f"z{i}", rest / F.col(f"r{i}{i}"))
     distance: Column = sum((F.col(f"z{i}") * F.col(f"z{i}") for i in _N), F.lit(0.0))
-    return rows.withColumn("distance", distance).drop(*fits.columns[1:], *(f"z{i}" for i in _N))
+    return rows.withColumn("distance", distance).drop(*_FIT_VALUES, *(f"z{i}" for i in _N))
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """Two first fits per group: medians with quartile distances, and means with covariances."""
+    names = [s[0] for s in STATISTICS]
+    found = rows.groupBy("group").agg(
+        *(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, n in enumerate(names)),
+        *(F.avg(n).alias(f"a{i}") for i, n in enumerate(names)), *(F.covar_pop(names[i], names[j]).alias(f"v{i}{j}") for i, j in _PAIRS))
+    spread = lambda i: F.pow((F.get(f"q{i}", F.lit(2)) - F.get(f"q{i}", F.lit(0))) / 1.349, 2)
+    middle = F.struct(F.lit(0).alias("start"), *(F.get(f"q{i}", F.lit(1)).cast("double").alias(f"m{i}") for i in _N),
+                      *((spread(i) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in _PAIRS))
+    plain = F.struct(F.lit(1).alias("start"), *(F.col(f"a{i}").alias(f"m{i}") for i in _N), *(F.col(f"v{i}{j}").alias(f"c{i}{j}") for i, j in _PAIRS))
+    return _factored(found.select("group", F.inline(F.array(middle, plain))))
 
 
 def robust_fits(rows: DataFrame) -> DataFrame:
     """Mean and factored covariance of each group's closest documents.
 
-    Starts from medians and repeats concentration steps.  A step adds up sums
-    per group and distance class, then joins the nearest classes, so no
-    group's documents ever meet in one task.
+    Concentration steps shrink the determinant from two starts, and the fit
+    with the smaller one stays.  A step adds up sums per group and distance
+    class, then joins the nearest classes, so no group's documents ever meet
+    in one task.  Fits are stored, so that Spark knows how small they are and
+    brings them to the documents.
     """
     names = [s[0] for s in STATISTICS]
-    middle = rows.groupBy("group").agg(*(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, n in enumerate(names)))
-    fits = _factored(middle.select("group", *(F.get(f"q{i}", F.lit(1)).alias(f"m{i}") for i in _N),
-                                   *((F.pow((F.get(f"q{i}", F.lit(2)) - F.get(f"q{i}", F.lit(0))) / 1.349, 2) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in _PAIRS)))
+    fits = stored(_starts(rows), "fits")
     for _ in range(STEPS):
-        classes = (_distance(rows, fits).groupBy("group", F.floor(20 * F.log1p("distance")).alias("class"))
+        classes = (_distance(rows, fits).groupBy(*_FIT, F.floor(20 * F.log1p("distance")).alias("class"))
                    .agg(F.count("*").alias("n"), *(F.sum(n).alias(f"s{i}") for i, n in enumerate(names)),
                         *(F.sum(F.col(names[i]) * F.col(names[j])).alias(f"p{i}{j}") for i, j in _PAIRS)))
-        own = Window.partitionBy("group")
+        own = Window.partitionBy(*_FIT)
         near = (classes.withColumns({"all": F.sum("n").over(own), "before": F.sum("n").over(own.orderBy("class")) - F.col("n")})
-                .where(F.col("before") < CLOSE_SHARE * F.col("all")).groupBy("group")
+                .where(F.col("before") < CLOSE_SHARE * F.col("all")).groupBy(*_FIT)
                 .agg(F.sum("n").alias("n"), *(F.sum(f"s{i}").alias(f"s{i}") for i in _N), *(F.sum(f"p{i}{j}").alias(f"p{i}{j}") for i, j in _PAIRS)))
         mean = lambda i: F.col(f"s{i}") / F.col("n")
-        fits = stored(_factored(near.select("group", *(mean(i).alias(f"m{i}") for i in _N), *(
+        fits = stored(_factored(near.select(*_FIT, *(mean(i).alias(f"m{i}") for i in _N), *(
             (CLOSE_FACTOR * (F.col(f"p{i}{j}") / F.col("n") - mean(i) * mean(j))).alias(f"c{i}{j}") for i, j in _PAIRS))), "fits")
-    return fits
+    determinant = sum((F.ln(f"r{i}{i}") for i in _N), F.lit(0.0))
+    best = fits.groupBy("group").agg(F.min_by(F.struct(*_FIT_VALUES), F.struct(determinant, "start")).alias("fit"))
+    return stored(best.select("group", "fit.*"), "fits")
 
 
 def judged(docs: DataFrame) -> DataFrame:

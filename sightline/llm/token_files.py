@@ -29,6 +29,7 @@ from sightline.session import scratch_folder
 HEAD = struct.Struct("<QI")
 TAIL = struct.Struct("<I")
 _READ_BYTES = 16 << 20
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _INDEX = "shard int, file string, doc_id long, position long, bytes long, start_in_shard long, n_tokens long, width int"
 
 
@@ -52,10 +53,16 @@ def unframed(record: bytes) -> bytes:
     return data
 
 
+def arrow_uri(folder: str) -> str:
+    """The folder under the name that Arrow gives its store; Spark's differ for S3."""
+    scheme, colon, rest = folder.partition("://")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}{colon}{rest}"
+
+
 def _file_system(folder: str):
     from pyarrow.fs import FileSystem
 
-    return FileSystem.from_uri(folder)
+    return FileSystem.from_uri(arrow_uri(folder))
 
 
 def _written(vocabulary, folder: str):
@@ -91,8 +98,8 @@ def _written(vocabulary, folder: str):
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Write all texts in ascending order of doc_id and return the offset index.
 
-    ``folder`` is a path or URI that every executor can reach.  A null text
-    counts as empty; every sequence is closed by an end id.  Null ids come
+    ``folder`` is a path or URI that every executor can reach; object stores take
+    their credentials from the executors' environment.  A null text counts as empty; every sequence is closed by an end id.  Null ids come
     first, repeated ids lie next to each other.  Other columns are ignored.
     The index has, per record: file, doc_id, position, bytes, n_tokens, width
     and start (ids of all records before it).

@@ -132,6 +132,39 @@ def test_quality_rejects_outliers_only(spark):
     assert kept == set(range(200))
 
 
+def _least_determinant(x, rng):
+    """Squared distances from the closest three quarters with the smallest determinant found from many random starts."""
+    spread, best = np.diag([s[2] ** 2 for s in quality.STATISTICS]), (np.inf, None)
+    for _ in range(60):
+        near = rng.choice(len(x), 6, replace=False)
+        for _ in range(30):
+            mean, cov = x[near].mean(0), quality.CLOSE_FACTOR * np.cov(x[near].T, bias=True) + spread
+            far = np.einsum("ij,jk,ik->i", x - mean, np.linalg.inv(cov), x - mean)
+            near = np.argsort(far)[:int(np.ceil(quality.CLOSE_SHARE * len(x)))]
+        best = min(best, (np.linalg.det(cov), far), key=lambda b: b[0])
+    return best[1]
+
+
+def test_quality_verdicts_equal_a_search_for_the_smallest_determinant(spark):
+    rng = random.Random(5)
+    texts = []
+    for i in range(360):
+        lang = "en" if i % 3 else "fr"
+        marks = rng.randint(4, 8) * (1 if lang == "en" else 5) + (rng.choice([40, 900, 2000]) if i % 10 < 2 else 0)
+        lines = [_words(rng, 12) for _ in range(12)]
+        lines += rng.choices(lines, k=rng.choice([0, 0, 0, 1, 2]))
+        texts.append((i, "\n".join(lines) + " " + "#" * marks, lang, "s"))
+    got = quality.judged(spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")).toPandas().set_index("doc_id")
+    for lang in ("en", "fr"):
+        own = got.loc[[i for i, _, lg, _ in texts if lg == lang]].query("not base_failed")
+        part = lambda c: np.log1p(100 * own[c] / own.n_words)
+        x = np.column_stack([np.log(own.word_chars / own.n_words), part("n_symbols"), part("n_dup_lines"), part("n_repeat_words")])
+        want = _least_determinant(x, np.random.default_rng(1))
+        clear = np.abs(want / quality.FARTHEST - 1) > 0.15
+        assert clear.mean() > 0.9 and 0 < (want > quality.FARTHEST).sum() < len(want) / 4
+        assert (own.kept[clear] == (want <= quality.FARTHEST)[clear]).all()
+
+
 def test_benchmark_overlaps(spark):
     rng = random.Random(5)
     items = [(i, _words(rng, 30)) for i in range(20)] + [(90, None), (91, "not there"), (92, "")]
@@ -287,6 +320,7 @@ def test_token_files_round_trip(spark, docs, rows, tmp_path):
         want.append((r[0], start, len(ids), _crc(ids)))
         start += len(ids)
     assert sorted(map(tuple, got), key=lambda r: r[1]) == want
+    assert [token_files.arrow_uri(f) for f in ("s3a://store/a", "file:///a", "/a")] == ["s3://store/a", "file:///a", "/a"]
     record = token_files.framed(b"abc")
     assert token_files.unframed(record) == b"abc"
     with pytest.raises(ValueError):
