@@ -1,6 +1,7 @@
 """Page archive, address verdicts and chat formatting over small rows made up for the tests."""
 
 import hashlib
+import random
 import re
 
 from sightline.llm import archive, chat, url_templates
@@ -94,3 +95,18 @@ def test_chat_round_trip(spark):
     assert got[2].first_bad_turn == 1 and got[3].first_bad_turn == 0 and got[None].first_bad_turn == 0
     assert len(got[2].turns) == 3 and tuple(got[3].turns[0]) == ("", "")
     assert chat.conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_chat_digests_equal_hashes_of_the_original_turns(spark):
+    # Made-up turns: pieces of the template's own marks, escapes and odd characters in every order.
+    rng = random.Random(2)
+    pieces = ["<|turn|>", "<|says|>", "<|end|>", "<\\|", "<|", "|>", "\\", "<", "é", "\U0001f426", "\n", " ", "ok"]
+    talks = {c: [(role, "".join(rng.choices(pieces, k=rng.randrange(12)))) for role in ["user", "assistant"] * rng.randint(1, 4)] for c in range(60)}
+    turns = spark.createDataFrame([(c, t, *turn) for c, own in talks.items() for t, turn in enumerate(own)], "conv_id long, turn long, role string, text string")
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    want = set()
+    for c, own in talks.items():
+        learnt = "".join(text for role, text in own if role == "assistant")
+        want.add((c, len(own), sha("".join(f"{role}\n{text}\n" for role, text in own)), len(learnt), sha(learnt)))
+    got = chat.conversation_digests(turns.repartition(4)).select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256").collect()
+    assert len(got) == 60 and {tuple(r) for r in got} == want
