@@ -20,10 +20,18 @@ from sightline.sources.schemas import SIGHTINGS_SCHEMA
 from sightline.streaming.sinks import read_batches, write_batch
 
 
-def read_sighting_stream(spark: SparkSession, landing_dir: str,
-                         files_per_batch: int | None = None) -> DataFrame:
-    """Stream of sightings from Parquet files arriving in ``landing_dir``."""
+def read_sighting_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
+                         backlog_batches: int | None = None) -> DataFrame:
+    """Stream of sightings from Parquet files arriving in ``landing_dir``.
+
+    ``backlog_batches`` sets the files per batch so that the files there now make
+    at most that many batches.  A large export has many files: one batch each
+    would leave most cores idle and open the whole state once per file.
+    """
     reader = spark.readStream.schema(SIGHTINGS_SCHEMA)
+    if backlog_batches:
+        landed = spark.read.schema(SIGHTINGS_SCHEMA).parquet(landing_dir).inputFiles()
+        files_per_batch = max(1, -(-len(landed) // backlog_batches))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)

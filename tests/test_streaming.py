@@ -150,3 +150,23 @@ def test_first_records_are_emitted_when_they_change(spark, tmp_path):
     assert emitted() == 2
     assert arrive(2, (20, "2018-01-01", 1), (2, "2019-03-03", 2)) == {1: ("2018-01-01", 20), 2: ("2019-03-03", 2)}
     assert emitted() == 4
+
+
+def backlog(spark, tables, landing):
+    """A backlog of twelve files, read in at most three batches."""
+    tables[0].repartition(12).write.parquet(f"{landing}/arrival-0")
+    return preparation.read_sighting_stream(spark, f"{landing}/*", backlog_batches=3)
+
+
+def batches(updates):
+    return len(list(updates.glob("batch_id=*")))
+
+
+def test_first_records_take_a_backlog_in_few_batches(spark, tables, tmp_path):
+    raw, names, areas = tables
+    stream = backlog(spark, tables, tmp_path / "landing")
+    first_records.start_first_records(stream, names, areas, f"{tmp_path}/updates", f"{tmp_path}/checkpoint").awaitTermination()
+    assert batches(tmp_path / "updates") == 3
+    firsts = prepare_sightings(raw, names, areas).groupBy("taxon_id", "area").agg(
+        F.min(F.struct("event_date", "obs_id")).alias("first")).select("taxon_id", "area", "first.*")
+    assert same_rows(first_records.current_first_records(spark, f"{tmp_path}/updates"), firsts)
