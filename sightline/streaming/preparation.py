@@ -1,21 +1,15 @@
 """Streaming preparation: clean sightings as they arrive.
 
 Kept rows are appended to the prepared table and rejected rows, with the
-first rule they fail, to a quarantine table beside it.  Lookups are static
-and broadcast once when the query starts.
+first rule they fail, to a quarantine table beside it.  Lookups are static.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sightline.functions.dates import repair_dates
-from sightline.functions.text import label_or_id
-from sightline.operators.lookup import broadcast_if_bounded
 from sightline.plans import prepare as pr
-from sightline.plans.params import STUDY_START
 from sightline.sources.schemas import SIGHTINGS_SCHEMA
 from sightline.streaming.sinks import read_batches, write_batch
 
@@ -37,34 +31,15 @@ def read_sighting_stream(spark: SparkSession, landing_dir: str, files_per_batch:
     return reader.parquet(landing_dir)
 
 
-def flag_rows(rows: DataFrame, names: DataFrame, area_codes: DataFrame,
-              start=STUDY_START) -> DataFrame:
-    """Each row once, with its first failed step (``reason``) and, for kept
-    rows, the area codes it matches (more than one if a name repeats)."""
-    repaired = repair_dates(rows).join(names, "taxon_id", "left")
-    joined = repaired.join(area_codes, repaired["area"] == area_codes["area_name"], "left")
-    return joined.withColumn("reason", pr.first_failed_step(start, F.col("_codes").isNotNull()))
-
-
 def start_preparation_stream(stream: DataFrame, taxon_names: DataFrame, areas: DataFrame,
                              prepared_dir: str, quarantine_dir: str, checkpoint_dir: str,
                              available_now: bool = True) -> StreamingQuery:
     """Start the stream; each micro-batch appends its kept rows to
     ``prepared_dir`` and its rejected rows to ``quarantine_dir``."""
-    names = pr.name_table(taxon_names)
-    codes = areas.where(F.col("area_name").isNotNull()).groupBy("area_name") \
-        .agg(F.collect_list("area_code").alias("_codes"))
-    codes = broadcast_if_bounded(codes, bound=areas)
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_rows(batch, names, codes).persist()
-        kept = (flagged.where(F.col("reason").isNull())
-                .withColumn("area_code", F.explode("_codes"))
-                .withColumn("taxon_name", label_or_id(F.col("taxon_name"), F.col("taxon_id"))))
-        write_batch(kept.select(*pr.PREPARED_COLUMNS), prepared_dir, batch_id)
-        write_batch(flagged.where(F.col("reason").isNotNull()).select(*pr.REJECTED_COLUMNS),
-                    quarantine_dir, batch_id)
-        flagged.unpersist()
+        # Two narrow passes cost less than keeping every flagged row for a second one.
+        write_batch(pr.prepare_sightings(batch, taxon_names, areas), prepared_dir, batch_id)
+        write_batch(pr.rejected_sightings(batch, areas), quarantine_dir, batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer

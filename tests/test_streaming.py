@@ -170,3 +170,14 @@ def test_first_records_take_a_backlog_in_few_batches(spark, tables, tmp_path):
     firsts = prepare_sightings(raw, names, areas).groupBy("taxon_id", "area").agg(
         F.min(F.struct("event_date", "obs_id")).alias("first")).select("taxon_id", "area", "first.*")
     assert same_rows(first_records.current_first_records(spark, f"{tmp_path}/updates"), firsts)
+
+
+def test_preparation_takes_a_backlog_in_few_batches(spark, tables, tmp_path):
+    raw, names, areas = tables
+    stream = backlog(spark, tables, tmp_path / "landing")
+    # An area listed without a code keeps its sightings, as in the prepared table (a row made up for the test).
+    areas = areas.withColumn("area_code", F.when(F.col("area_name") != areas.first().area_name, F.col("area_code")))
+    preparation.start_preparation_stream(stream, names, areas, f"{tmp_path}/prepared", f"{tmp_path}/quarantine",
+                                         f"{tmp_path}/checkpoint").awaitTermination()
+    assert batches(tmp_path / "prepared") == batches(tmp_path / "quarantine") == 3
+    assert same_rows(preparation.read_prepared_stream_output(spark, f"{tmp_path}/prepared"), prepare_sightings(raw, names, areas))
