@@ -8,47 +8,34 @@ however many rows arrive, and lives in the stream's checkpoint.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sightline.streaming.counts import prepared_stream
-from sightline.streaming.sinks import latest_per_key, write_batch
+from sightline.streaming.sinks import BATCH_COLUMN, latest_per_key, write_batch
 
 PAIR = ["taxon_id", "area"]
 _RECORD = ["first_date", "first_obs_id"]
-_STATE = "first_date date, first_obs_id long"
-_ROWS = f"taxon_id long, area string, {_STATE}"
-
-
-def _earliest(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per pair and batch, so that a frequent pair reaches its task as few rows."""
-    for batch in batches:
-        yield batch.sort_values(_RECORD).drop_duplicates(PAIR)
 
 
-def _changed(pair: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the earliest record of a pair; emit it if it's new."""
-    known: tuple[dt.date, int] | None = tuple(state.get) if state.exists else None
-    best = min([*([known] if known else []), *(
-        (row.first_date, int(row.first_obs_id)) for batch in batches for row in batch.itertuples())])
-    if best != known:
-        state.update(best)
-        yield pd.DataFrame([(*pair, *best)], columns=[*PAIR, *_RECORD])
+def _write_changed(records: DataFrame, updates_dir: str, batch_id: int) -> None:
+    """Write the records that no earlier batch wrote.  A record only ever moves
+    back in time, so one that was written before hasn't changed since."""
+    if batch_id:
+        log = records.sparkSession.read.parquet(updates_dir).where(F.col(BATCH_COLUMN).cast("long") < batch_id)
+        records = records.join(log.select(*PAIR, *_RECORD), [*PAIR, *_RECORD], "left_anti")
+    write_batch(records, updates_dir, batch_id)
 
 
 def start_first_records(stream: DataFrame, taxon_names: DataFrame, areas: DataFrame, updates_dir: str,
                         checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start the watch over arriving sightings; each micro-batch writes the records that changed."""
-    rows = prepared_stream(stream, taxon_names, areas).selectExpr(*PAIR, "event_date AS first_date", "obs_id AS first_obs_id")
-    records = (rows.mapInPandas(_earliest, _ROWS).groupBy(*PAIR)
-               .applyInPandasWithState(_changed, _ROWS, _STATE, "update", GroupStateTimeout.NoTimeout))
+    records = (prepared_stream(stream, taxon_names, areas).groupBy(*PAIR)
+               .agg(F.min(F.struct(F.col("event_date").alias("first_date"), F.col("obs_id").alias("first_obs_id"))).alias("first"))
+               .select(*PAIR, "first.*"))
     writer = (records.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda batch, batch_id: write_batch(batch, updates_dir, batch_id)))
+              .foreachBatch(lambda batch, batch_id: _write_changed(batch, updates_dir, batch_id)))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
