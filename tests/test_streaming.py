@@ -181,3 +181,13 @@ def test_preparation_takes_a_backlog_in_few_batches(spark, tables, tmp_path):
                                          f"{tmp_path}/checkpoint").awaitTermination()
     assert batches(tmp_path / "prepared") == batches(tmp_path / "quarantine") == 3
     assert same_rows(preparation.read_prepared_stream_output(spark, f"{tmp_path}/prepared"), prepare_sightings(raw, names, areas))
+
+
+def test_area_day_counts_take_a_backlog_in_few_batches(spark, tables, tmp_path):
+    raw, names, areas = tables
+    stream = backlog(spark, tables, tmp_path / "landing")
+    counts.start_area_day_counts(stream, names, areas, f"{tmp_path}/updates", f"{tmp_path}/checkpoint").awaitTermination()
+    assert batches(tmp_path / "updates") == 3
+    want = prepare_sightings(raw, names, areas).groupBy("area_code", "event_date").agg(
+        F.count(F.lit(1)).alias("n_obs"), F.count_distinct("taxon_id").alias("n_taxa"))
+    assert same_rows(counts.current_area_day_counts(spark, f"{tmp_path}/updates"), want)
