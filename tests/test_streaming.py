@@ -191,3 +191,11 @@ def test_area_day_counts_take_a_backlog_in_few_batches(spark, tables, tmp_path):
     want = prepare_sightings(raw, names, areas).groupBy("area_code", "event_date").agg(
         F.count(F.lit(1)).alias("n_obs"), F.count_distinct("taxon_id").alias("n_taxa"))
     assert same_rows(counts.current_area_day_counts(spark, f"{tmp_path}/updates"), want)
+
+
+def test_taxon_month_counts_take_a_backlog_in_few_batches(spark, tables, tmp_path):
+    stream = backlog(spark, tables, tmp_path / "landing")
+    counts.start_taxon_month_counts(stream, *tables[1:], f"{tmp_path}/updates", f"{tmp_path}/checkpoint").awaitTermination()
+    assert batches(tmp_path / "updates") == 3
+    want = count_by(prepare_sightings(*tables), ["taxon_id", "month_start"])
+    assert same_rows(counts.current_taxon_month_counts(spark, f"{tmp_path}/updates"), want)
