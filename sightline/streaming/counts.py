@@ -1,19 +1,19 @@
 """Streaming counts over cleaned sightings, kept current as rows arrive.
 
 The aggregation state lives in the checkpoint and is keyed by the report's
-cells (taxon and month, or area, day and taxon), so its size is bounded by
-the number of cells, not by the number of rows.  There is no watermark:
-late rows update counts already emitted.  Each micro-batch writes the cells
-it changed (update mode) into its own batch folder; the current table is
-the latest value of each cell.  A periodic compaction writes the current
-values as a snapshot, after which readers only scan newer batches.
+cells (taxon and month, or area and day with the set of taxa seen), so it has
+one entry per cell, however many rows arrive.  There is no watermark: late
+rows update counts already emitted.  Each micro-batch writes the cells it
+changed (update mode) into its own batch folder; the current table is the
+latest value of each cell.  A periodic compaction writes the current values
+as a snapshot, after which readers only scan newer batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,8 @@ from sightline.plans import prepare as pr
 from sightline.streaming.sinks import compact_updates, latest_per_key, write_batch
 
 TAXON_MONTH_CELL = ["taxon_id", "month_start"]
-AREA_DAY_CELL = ["area_code", "event_date", "taxon_id"]
+AREA_DAY_CELL = ["area_code", "event_date"]
+_AREA_DAY_VALUES = ["n_obs", "n_taxa"]
 
 
 def compact_taxon_month_counts(spark: SparkSession, updates_dir: str, snapshot: str) -> None:
@@ -30,8 +31,8 @@ def compact_taxon_month_counts(spark: SparkSession, updates_dir: str, snapshot:
 
 
 def compact_area_day_counts(spark: SparkSession, updates_dir: str, snapshot: str) -> None:
-    """Snapshot the current area-day-taxon counts so readers skip old batches."""
-    compact_updates(spark, updates_dir, AREA_DAY_CELL, ["n_obs"], snapshot)
+    """Snapshot the current area-day counts so readers skip old batches."""
+    compact_updates(spark, updates_dir, AREA_DAY_CELL, _AREA_DAY_VALUES, snapshot)
 
 
 def prepared_stream(stream: DataFrame, taxon_names: DataFrame, areas: DataFrame) -> DataFrame:
@@ -40,9 +41,11 @@ def prepared_stream(stream: DataFrame, taxon_names: DataFrame, areas: DataFrame)
 
 
 def start_cell_counts(prepared: DataFrame, cell: Sequence[str], updates_dir: str,
-                      checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Running row count per cell of a streaming frame, written as updates."""
-    counts = prepared.groupBy(*cell).agg(F.count(F.lit(1)).alias("n_obs"))
+                      checkpoint_dir: str, available_now: bool = True,
+                      measures: Sequence[Column] = ()) -> StreamingQuery:
+    """Running row count per cell of a streaming frame, and any further
+    aggregates in ``measures``, written as updates."""
+    counts = prepared.groupBy(*cell).agg(F.count(F.lit(1)).alias("n_obs"), *measures)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, updates_dir, batch_id)
@@ -71,18 +74,16 @@ def current_taxon_month_counts(spark: SparkSession, updates_dir: str,
 def start_area_day_counts(stream: DataFrame, taxon_names: DataFrame, areas: DataFrame,
                           updates_dir: str, checkpoint_dir: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Counts per (area code, day, taxon): finer than the report so that
-    distinct taxa per area and day stay exact under streaming."""
-    return start_cell_counts(prepared_stream(stream, taxon_names, areas),
-                             ["area_code", "event_date", "taxon_id"], updates_dir,
-                             checkpoint_dir, available_now)
+    """Start the running sightings and distinct taxa per area code and day.
+
+    The state of an area's day is one entry with the taxa seen.  An entry per
+    taxon would make the state nearly as long as the sightings themselves."""
+    n_taxa = F.size(F.collect_set("taxon_id")).cast("long").alias("n_taxa")
+    return start_cell_counts(prepared_stream(stream, taxon_names, areas), AREA_DAY_CELL,
+                             updates_dir, checkpoint_dir, available_now, [n_taxa])
 
 
 def current_area_day_counts(spark: SparkSession, updates_dir: str,
                             snapshot: str | None = None) -> DataFrame:
     """Current sightings and distinct taxa per area code and day."""
-    cells = latest_per_key(spark, updates_dir, ["area_code", "event_date", "taxon_id"],
-                           ["n_obs"], snapshot)
-    return cells.groupBy("area_code", "event_date").agg(
-        F.sum("n_obs").cast("long").alias("n_obs"),
-        F.count(F.lit(1)).alias("n_taxa"))
+    return latest_per_key(spark, updates_dir, AREA_DAY_CELL, _AREA_DAY_VALUES, snapshot)

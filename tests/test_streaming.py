@@ -199,3 +199,16 @@ def test_taxon_month_counts_take_a_backlog_in_few_batches(spark, tables, tmp_pat
     assert batches(tmp_path / "updates") == 3
     want = count_by(prepare_sightings(*tables), ["taxon_id", "month_start"])
     assert same_rows(counts.current_taxon_month_counts(spark, f"{tmp_path}/updates"), want)
+
+
+def test_area_day_state_has_one_entry_per_area_and_day(spark, tables, tmp_path):
+    raw, names, areas = tables
+    updates, snapshot = f"{tmp_path}/updates", f"{tmp_path}/snapshot"
+    query = counts.start_area_day_counts(backlog(spark, tables, tmp_path / "landing"), names, areas, updates, f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    want = prepare_sightings(raw, names, areas).groupBy("area_code", "event_date").agg(
+        F.count(F.lit(1)).alias("n_obs"), F.count_distinct("taxon_id").alias("n_taxa"))
+    assert want.where("n_taxa > 1").count() > 0
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == want.count()
+    counts.compact_area_day_counts(spark, updates, snapshot)
+    assert same_rows(counts.current_area_day_counts(spark, updates, snapshot), want)
