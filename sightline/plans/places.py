locate_unmatched_areas: sightings without a known area are screened once

Symptom: The query screened the sightings again for every use of the unmatched rows, and read all area texts once more to look up their spellings.
Evidence: Over 3.07 million sightings it read 27.8 million rows; three full scans of the sightings stood in the plan that locates them.
Fix: Sightings without a known area are stored after one screening, and their spellings are looked up among them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1252 -> 791 s, shuffle 9.89 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 2.32 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 271 -> 268 MB; at 6 GB of input CPU 5505 -> 3310 s, shuffle 62.46 -> 31.83 GB, spill 0.00 -> 0.00 GB, read 27.86 -> 14.51 GB, longest task 44 -> 30 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 1168 -> 951 s, shuffle 9.91 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 2.31 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 271 -> 268 MB.

@@ -20,11 +20,12 @@ from sightline.plans.params import STUDY_START
 from sightline.plans.prepare import area_table, prepare_sightings, prepared_from, screened
 from sightline.session import scratch_folder
 from sightline.sources.delimited import write_table
-from sightline.sources.tables import read_table, table_path
+from sightline.sources.tables import read_table, stored, table_path
 
 MISPLACED_COLUMNS = ["obs_id", "event_date", "taxon_id", "area", "area_code", "lat", "lon",
                      "lat_low", "lat_high", "lon_low", "lon_high"]
-LOCATED_COLUMNS = ["obs_id", "event_date", "taxon_id", "lat", "lon", "area_text", "area", "area_code", "distance_km"]
+UNMATCHED_COLUMNS = ["obs_id", "event_date", "taxon_id", "lat", "lon", "area_text"]
+LOCATED_COLUMNS = [*UNMATCHED_COLUMNS, "area", "area_code", "distance_km"]
 _OUTER_SPACE = " \t\n\v\f\r\u00a0"
 
 
@@ -67,11 +68,15 @@ def recover_unmatched_areas(raw: DataFrame, taxon_names: DataFrame, areas: DataF
 
 def unmatched_sightings(raw: DataFrame, areas: DataFrame, start: dt.date = STUDY_START) -> DataFrame:
     """Sightings that preparation drops only for an area that is missing or
-    unknown in every spelling, with the area as typed in ``area_text``."""
-    rows = screened(raw, start).withColumnRenamed("area", "area_text")
+    unknown in every spelling, with the area as typed in ``area_text``.
+
+    Sightings without a known area are stored, because their spellings are
+    looked up first and the sightings would else be screened again.
+    """
+    rows = screened(raw, start).withColumnRenamed("area", "area_text").select(*UNMATCHED_COLUMNS)
     known = area_table(areas).select(F.col("area_name").alias("area_text"))
-    return (rows.join(known, "area_text", "left_anti")
-            .join(area_spellings(raw.select("area"), areas).select("area_text"), "area_text", "left_anti"))
+    unknown = stored(rows.join(known, "area_text", "left_anti").select(*UNMATCHED_COLUMNS), "unknown-areas")
+    return unknown.join(area_spellings(unknown.select("area_text"), areas).select("area_text"), "area_text", "left_anti")
 
 
 def known_places(prepared: DataFrame) -> DataFrame:

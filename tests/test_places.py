@@ -100,3 +100,15 @@ def test_nearest_place_is_found_at_any_distance(spark):
         assert row.place == min(range(len(spots)), key=lambda i: km(point, spots[i]))
         assert math.isclose(row.distance_km, km(point, spots[row.place]), rel_tol=1e-9, abs_tol=1e-9)
     assert nearest_places(places, places.where("false"), ["place"]).count() == 0
+
+
+def test_unmatched_sightings_are_screened_once(spark, tmp_path):
+    rows = [(1, "2020-05-01", 1, 48.0, 11.0, "North"), (2, "2020-05-01", 1, 48.0, 11.0, "north "), (3, "2020-05-01", 1, 48.0, 11.0, "Nowhere"),
+            (3, "2020-05-01", 1, 48.0, 11.0, "Nowhere"), (4, "2020-05-01", 1, 0.0, 0.0, None), (5, "2020-05-01", None, 48.0, 11.0, None),
+            (6, "no date", 1, 48.0, 11.0, ""), (7, "2020-05-01", 1, 48.0, 11.0, "")]
+    path = str(tmp_path / "sightings")
+    spark.createDataFrame(rows, "obs_id long, event_text string, taxon_id long, lat double, lon double, area string").write.parquet(path)
+    raw = spark.read.parquet(path)
+    unmatched = places.unmatched_sightings(raw, spark.createDataFrame([("North", "NO")], "area_name string, area_code string"))
+    assert not set(unmatched.inputFiles()) & set(raw.inputFiles())
+    assert sorted((r.obs_id, r.area_text) for r in unmatched.collect()) == [(3, "Nowhere"), (3, "Nowhere"), (4, None), (7, "")]
