@@ -102,6 +102,27 @@ def test_nearest_place_is_found_at_any_distance(spark):
     assert nearest_places(places, places.where("false"), ["place"]).count() == 0
 
 
+def test_equally_near_places_on_a_grid_give_the_smallest_label(spark, tmp_path):
+    grid = [(lat / 4, lon / 4) for lat in range(160, 184) for lon in range(-12, 12)]
+    labels = random.Random(3).sample(range(len(grid)), len(grid))
+    path = str(tmp_path / "grid")
+    spark.createDataFrame([(*p, i) for p, i in zip(grid, labels)], "lat double, lon double, place long").write.parquet(path)
+    spots = spark.read.parquet(path)
+    points = [(lat, lon + 0.125) for lat, lon in grid[::5]] + [(0.0, -0.125), (60.0, 100.0), (None, None)]
+    found = nearest_places(spark.createDataFrame(points, "lat double, lon double"), spots, ["place"])
+    assert not set(found.inputFiles()) & set(spots.inputFiles()), "far places are left behind before the smallest boxes"
+
+    def space(lat, lon):
+        a, b = math.radians(lat), math.radians(lon)
+        return math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a)
+
+    def nearest(point):
+        far = {i: 12742 * math.asin(math.dist(space(*point), space(*p)) / 2) for p, i in zip(grid, labels)}
+        return min(i for i, km in far.items() if km < min(far.values()) + 1e-8)
+
+    assert {(r.lat, r.lon): r.place for r in found.collect()} == {p: nearest(p) for p in points[:-1]}
+
+
 def test_unmatched_sightings_are_screened_once(spark, tmp_path):
     rows = [(1, "2020-05-01", 1, 48.0, 11.0, "North"), (2, "2020-05-01", 1, 48.0, 11.0, "north "), (3, "2020-05-01", 1, 48.0, 11.0, "Nowhere"),
             (3, "2020-05-01", 1, 48.0, 11.0, "Nowhere"), (4, "2020-05-01", 1, 0.0, 0.0, None), (5, "2020-05-01", None, 48.0, 11.0, None),
